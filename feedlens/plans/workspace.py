@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import checkpoint_root, output_path
+from feedlens.session import checkpoint_root, output_path, output_root
 from feedlens.sources.logs import read_experiments, read_feed, read_messages
 from feedlens.sources.tables import LogTables
 
@@ -34,8 +34,13 @@ class Workspace:
         return output_path(self.spark, "sources", self.key, *parts)
 
     def checkpoint(self, *parts: str) -> str:
-        """Path in the shared checkpoint folder, for stream progress of this source."""
-        return "/".join([checkpoint_root(self.spark), "feedlens", self.key, *parts])
+        """Path in the shared checkpoint folder for stream progress of this source.
+
+        The path is also keyed by the output root, so progress always belongs
+        to the sink it was recorded for.
+        """
+        sink = hashlib.sha1(output_root(self.spark).encode()).hexdigest()[:12]
+        return "/".join([checkpoint_root(self.spark), "feedlens", self.key, sink, *parts])
 
     def feed(self) -> DataFrame:
         return read_feed(self.spark, self.tables.feed)
