@@ -92,6 +92,27 @@ def messenger_user_daily_by_user(messages: DataFrame) -> DataFrame:
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
+def messenger_user_slots(messages: DataFrame, as_of: TimeLike, minutes: int = 15, since: TimeLike | None = None) -> DataFrame:
+    """Per closed slot and user: messages sent and received, distinct recipients and senders.
+
+    Sent and received activity are joined on slot and user, the slot-level form
+    of :func:`messenger_user_daily`.
+    """
+    rows = closed_slots(messages, as_of, minutes, since).withColumn("slot", slot_start("time", minutes))
+    sent = rows.groupBy("slot", "user_id").agg(
+        F.count(F.lit(1)).alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")
+    )
+    received = (
+        rows.where(F.col("receiver_id").isNotNull())
+        .groupBy("slot", F.col("receiver_id").alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("messages_received"), F.count_distinct("user_id").alias("users_received"))
+    )
+    joined = sent.join(received, ["slot", "user_id"], "full")
+    return joined.select(
+        "slot", "user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSENGER_COUNTS]
+    )
+
+
 def messenger_slots(messages: DataFrame, as_of: TimeLike, minutes: int = 15, since: TimeLike | None = None) -> DataFrame:
     """Per closed slot: distinct participants (senders and receivers), messages sent and received."""
     rows = closed_slots(messages, as_of, minutes, since)

@@ -35,6 +35,53 @@ def messenger_slots(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT
     return msg_ops.messenger_slots(Workspace(spark, data_dir).messages(), as_of, minutes)
 
 
+MESSENGER_USER_SLOTS_SQL = """
+WITH m AS (SELECT * FROM message_actions
+           WHERE time >= TIMESTAMP '2026-03-07 00:00:00' AND time < TIMESTAMP '2026-03-08 11:00:00'),
+s AS (SELECT time_bucket(INTERVAL '15 minutes', time) AS slot, user_id,
+             count(*) AS messages_sent, count(DISTINCT reciever_id) AS users_sent FROM m GROUP BY 1, 2),
+r AS (SELECT time_bucket(INTERVAL '15 minutes', time) AS slot, reciever_id AS user_id,
+             count(*) AS messages_received, count(DISTINCT user_id) AS users_received
+      FROM m WHERE reciever_id IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(s.slot, r.slot) AS slot, coalesce(s.user_id, r.user_id) AS user_id,
+       CAST(coalesce(messages_sent, 0) AS BIGINT) AS messages_sent, CAST(coalesce(users_sent, 0) AS BIGINT) AS users_sent,
+       CAST(coalesce(messages_received, 0) AS BIGINT) AS messages_received,
+       CAST(coalesce(users_received, 0) AS BIGINT) AS users_received
+FROM s FULL JOIN r ON s.slot = r.slot AND s.user_id = r.user_id
+"""
+
+
+def messenger_user_slots(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, minutes: int = 15) -> DataFrame:
+    """Messages sent and received per closed slot and user since yesterday, joined on slot and user."""
+    return msg_ops.messenger_user_slots(Workspace(spark, data_dir).messages(), as_of, minutes)
+
+
+PRODUCT_SLOTS_OUTER_SQL = """
+WITH f AS (
+  SELECT time_bucket(INTERVAL '15 minutes', time) AS slot, count(DISTINCT user_id) AS feed_users,
+         count_if(action = 'view') AS views, count_if(action = 'like') AS likes
+  FROM feed_actions WHERE time >= TIMESTAMP '2026-03-07 00:00:00' AND time < TIMESTAMP '2026-03-08 11:00:00'
+  GROUP BY 1
+), m AS (
+  SELECT * FROM message_actions WHERE time >= TIMESTAMP '2026-03-07 00:00:00' AND time < TIMESTAMP '2026-03-08 11:00:00'
+), p AS (
+  SELECT time_bucket(INTERVAL '15 minutes', time) AS slot, user_id AS uid FROM m
+  UNION ALL SELECT time_bucket(INTERVAL '15 minutes', time), reciever_id FROM m WHERE reciever_id IS NOT NULL
+), mu AS (SELECT slot, count(DISTINCT uid) AS messenger_users FROM p GROUP BY slot),
+mc AS (SELECT time_bucket(INTERVAL '15 minutes', time) AS slot, count(*) AS messages_sent, count(reciever_id) AS messages_received
+       FROM m GROUP BY 1),
+ms AS (SELECT mc.slot, messenger_users, messages_sent, messages_received FROM mc JOIN mu ON mc.slot = mu.slot),
+j AS (SELECT coalesce(f.slot, ms.slot) AS slot, coalesce(feed_users, 0) AS feed_users, coalesce(views, 0) AS views,
+             coalesce(likes, 0) AS likes, coalesce(messenger_users, 0) AS messenger_users,
+             coalesce(messages_sent, 0) AS messages_sent, coalesce(messages_received, 0) AS messages_received
+      FROM f FULL JOIN ms ON f.slot = ms.slot)
+SELECT slot, CAST(slot AS DATE) AS date, strftime(slot, '%H:%M') AS hm,
+       CAST(feed_users AS BIGINT) AS feed_users, CAST(views AS BIGINT) AS views, CAST(likes AS BIGINT) AS likes,
+       likes::DOUBLE / NULLIF(views, 0) AS ctr, CAST(messenger_users AS BIGINT) AS messenger_users,
+       CAST(messages_sent AS BIGINT) AS messages_sent, CAST(messages_received AS BIGINT) AS messages_received
+FROM j
+"""
+
 def build_product_slots(ws: Workspace, as_of: TimeLike, how: str = "inner", since: TimeLike | None = None, minutes: int = 15) -> DataFrame:
     """Feed and messenger slot metrics side by side from ``since`` (yesterday 00:00) to the open slot."""
     feed = feed_ops.feed_slots(ws.feed(), as_of, minutes, since)
@@ -65,6 +112,23 @@ WHERE views > 0
 """
 
 
+SLOT_DEVIATION_SQL = f"""
+WITH s AS ({PRODUCT_SLOTS_SQL.strip()}),
+l AS (
+  SELECT 'users' AS metric, slot, feed_users::DOUBLE AS value FROM s
+  UNION ALL SELECT 'views', slot, views::DOUBLE FROM s
+  UNION ALL SELECT 'likes', slot, likes::DOUBLE FROM s
+  UNION ALL SELECT 'ctr', slot, ctr FROM s
+  UNION ALL SELECT 'messages_sent', slot, messages_sent::DOUBLE FROM s
+  UNION ALL SELECT 'messages_received', slot, messages_received::DOUBLE FROM s
+), p AS (SELECT *, lag(value) OVER (PARTITION BY metric ORDER BY slot) AS previous_value FROM l)
+SELECT metric, slot, value, previous_value,
+       CASE WHEN previous_value IS NULL THEN NULL WHEN previous_value = 0 THEN 0.0
+            ELSE abs(value - previous_value) / previous_value * 100 END AS deviation
+FROM p
+"""
+
+
 def product_slots(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF) -> DataFrame:
     """Slots present in both services with a defined CTR, metrics side by side."""
     return build_product_slots(Workspace(spark, data_dir), as_of, "inner")

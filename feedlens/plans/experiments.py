@@ -106,6 +106,25 @@ def _pair_units(ws: Workspace, experiment_ids: Sequence[int]) -> DataFrame:
     return exp_ops.registry_units(ws.feed(), registry)
 
 
+LINEARIZED_LIKES_SQL = """
+WITH e AS (SELECT * FROM experiments WHERE experiment_id IN (4103, 4102)),
+a AS (SELECT experiment_id, control_group, start_date, end_date, control_group AS exp_group FROM e
+      UNION SELECT experiment_id, control_group, start_date, end_date, treatment_group FROM e),
+u AS (
+  SELECT a.experiment_id, a.control_group, f.exp_group, f.user_id,
+         count_if(f.action = 'like') AS likes, count_if(f.action = 'view') AS views
+  FROM feed_actions f JOIN a ON f.exp_group = a.exp_group
+  WHERE CAST(f.time AS DATE) BETWEEN a.start_date AND a.end_date
+  GROUP BY ALL
+), g AS (
+  SELECT experiment_id, sum(likes)::DOUBLE / NULLIF(sum(views), 0) AS g FROM u WHERE exp_group = control_group GROUP BY 1
+)
+SELECT u.experiment_id, u.exp_group, u.user_id, CAST(likes AS BIGINT) AS likes, CAST(views AS BIGINT) AS views,
+       likes - g.g * views AS linearized
+FROM u LEFT JOIN g ON u.experiment_id = g.experiment_id
+"""
+
+
 def linearized_likes(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS) -> DataFrame:
     """likes - g views per user of both arms, g being the control arm's pooled CTR in that experiment."""
     units = _pair_units(Workspace(spark, data_dir), experiment_ids)
@@ -113,6 +132,16 @@ def linearized_likes(spark: SparkSession, data_dir: str, experiment_ids: Sequenc
     return lin.select("experiment_id", ARM, "user_id", "likes", "views", "linearized")
 
 
+CTR_DESCRIBE_SQL = f"""
+SELECT exp_group, CAST(count(ctr) AS BIGINT) AS n, avg(ctr) AS mean, stddev_samp(ctr) AS std,
+       min(ctr) AS min, quantile_cont(ctr, 0.25) AS q25, quantile_cont(ctr, 0.5) AS median,
+       quantile_cont(ctr, 0.75) AS q75, max(ctr) AS max
+FROM ({USER_METRICS_SQL.strip()}) u
+WHERE ctr IS NOT NULL
+GROUP BY exp_group
+"""
+
+
 def ctr_describe(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Count, mean, deviation, minimum, quartiles and maximum of user CTR per arm."""
     return dist.describe_metric(_units(Workspace(spark, data_dir), experiment_id), "ctr", [ARM])

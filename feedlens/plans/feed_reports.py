@@ -169,7 +169,7 @@ def feed_daily_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPO
     ws = Workspace(spark, data_dir)
     outbox = ws.out("outbox")
     publish(feed_report_parts(ws.feed(), as_of, days), outbox)
-    return read_outbox(spark, outbox).where((F.col("report") == "feed") & (F.col("as_of") == ntz(as_of)))
+    return read_outbox(spark, outbox, "feed", as_of)
 
 
 def _days(first: TimeLike, last: TimeLike) -> list[dt.date]:
@@ -191,6 +191,22 @@ def report_calendar(spark: SparkSession, first: TimeLike, last: TimeLike, days:
     return spark.createDataFrame(rows, schema)
 
 
+FEED_REPORT_BACKFILL_SQL = """
+WITH d AS (
+  SELECT CAST(time AS DATE) AS date,
+         CAST(count(DISTINCT user_id) AS BIGINT) AS dau,
+         CAST(count_if(action = 'view') AS BIGINT) AS views,
+         CAST(count_if(action = 'like') AS BIGINT) AS likes,
+         count_if(action = 'like')::DOUBLE / NULLIF(count_if(action = 'view'), 0) AS ctr
+  FROM feed_actions GROUP BY 1
+), r AS (
+  SELECT CAST(day AS DATE) AS report_day FROM range(DATE '2026-02-09', DATE '2026-03-10', INTERVAL 1 DAY) t(day)
+)
+SELECT CAST(r.report_day AS TIMESTAMP) + INTERVAL 11 HOUR AS as_of, d.date, d.dau, d.views, d.likes, d.ctr
+FROM r JOIN d ON d.date >= r.report_day - 7 AND d.date <= r.report_day - 1
+"""
+
+
 def feed_report_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -273,6 +289,19 @@ def replay_user_day_store(feed: DataFrame, store_path: str, first: TimeLike, las
     write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"])
 
 
+USER_DAY_STORE_MERGE_SQL = """
+WITH c AS (
+  SELECT CAST(day AS DATE) AS date,
+         CAST(least(CAST(day AS DATE) + 8, DATE '2026-03-09') AS TIMESTAMP) + INTERVAL 11 HOUR AS cutoff
+  FROM range(DATE '2026-01-26', DATE '2026-03-09', INTERVAL 1 DAY) t(day)
+)
+SELECT c.date, f.user_id, f.gender, f.age, f.os,
+       CAST(count_if(f.action = 'view') AS BIGINT) AS views, CAST(count_if(f.action = 'like') AS BIGINT) AS likes
+FROM feed_actions f JOIN c ON CAST(f.time AS DATE) = c.date AND f.insert_time <= c.cutoff
+GROUP BY ALL
+"""
+
+
 def user_day_store_merge(
     spark: SparkSession,
     data_dir: str,

@@ -141,6 +141,64 @@ LEFT JOIN r ON f.date = r.date AND f.user_id = r.user_id
 """
 
 
+PRODUCT_USER_DAILY_ANY_SQL = f"""
+WITH f AS (
+  SELECT CAST(time AS DATE) AS date, user_id, count_if(action = 'view') AS views, count_if(action = 'like') AS likes
+  FROM feed_actions WHERE {_WINDOW} GROUP BY 1, 2
+), m AS ({MESSENGER_USER_DAILY_SQL.strip()})
+SELECT coalesce(f.date, m.date) AS date, coalesce(f.user_id, m.user_id) AS user_id,
+       CAST(coalesce(views, 0) AS BIGINT) AS views, CAST(coalesce(likes, 0) AS BIGINT) AS likes,
+       CAST(coalesce(messages_sent, 0) AS BIGINT) AS messages_sent, CAST(coalesce(users_sent, 0) AS BIGINT) AS users_sent,
+       CAST(coalesce(messages_received, 0) AS BIGINT) AS messages_received,
+       CAST(coalesce(users_received, 0) AS BIGINT) AS users_received,
+       coalesce(likes, 0)::DOUBLE / NULLIF(coalesce(views, 0), 0) AS ctr
+FROM f FULL JOIN m ON f.date = m.date AND f.user_id = m.user_id
+"""
+
+PRODUCT_DAY_KPIS_SQL = f"""
+SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS dau, CAST(coalesce(sum(views), 0) AS BIGINT) AS views,
+       CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes, sum(likes)::DOUBLE / NULLIF(sum(views), 0) AS ctr,
+       CAST(coalesce(sum(messages_sent), 0) AS BIGINT) AS messages_sent
+FROM ({PRODUCT_USER_DAILY_SQL.strip()}) u
+WHERE date = DATE '2026-03-07'
+"""
+
+PRODUCT_DAILY_KPIS_SQL = f"""
+SELECT date, CAST(count(DISTINCT user_id) AS BIGINT) AS dau, CAST(sum(views) AS BIGINT) AS views,
+       CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(messages_sent) AS BIGINT) AS messages_sent,
+       CAST(sum(users_received) AS BIGINT) AS users_received, CAST(sum(users_sent) AS BIGINT) AS users_sent,
+       sum(likes)::DOUBLE / NULLIF(sum(views), 0) AS ctr,
+       sum(views)::DOUBLE / count(DISTINCT user_id) AS views_per_user,
+       sum(likes)::DOUBLE / count(DISTINCT user_id) AS likes_per_user,
+       sum(messages_sent)::DOUBLE / count(DISTINCT user_id) AS messages_per_user
+FROM ({PRODUCT_USER_DAILY_SQL.strip()}) u
+GROUP BY date
+"""
+
+TOP_USERS_SQL = f"""
+WITH p AS (
+  SELECT user_id, CAST(sum(views) AS BIGINT) AS views, CAST(sum(likes) AS BIGINT) AS likes,
+         CAST(sum(messages_sent) AS BIGINT) AS messages_sent, CAST(sum(users_received) AS BIGINT) AS users_received,
+         CAST(sum(users_sent) AS BIGINT) AS users_sent, avg(ctr) AS ctr
+  FROM ({PRODUCT_USER_DAILY_SQL.strip()}) u GROUP BY user_id
+)
+SELECT CAST(row_number() OVER (ORDER BY ctr DESC NULLS LAST, user_id) - 1 AS INTEGER) AS rank, *
+FROM p ORDER BY ctr DESC NULLS LAST, user_id LIMIT 30
+"""
+
+PRODUCT_TREND_SQL = f"""
+WITH d AS ({PRODUCT_DAILY_KPIS_SQL.strip()})
+SELECT 'dau' AS panel, 'dau' AS series, date, dau::DOUBLE AS value FROM d
+UNION ALL SELECT 'ctr', 'ctr', date, ctr FROM d
+UNION ALL SELECT 'totals', 'views', date, views::DOUBLE FROM d
+UNION ALL SELECT 'totals', 'likes', date, likes::DOUBLE FROM d
+UNION ALL SELECT 'totals', 'messages_sent', date, messages_sent::DOUBLE FROM d
+UNION ALL SELECT 'per_user', 'views_per_user', date, views_per_user FROM d
+UNION ALL SELECT 'per_user', 'likes_per_user', date, likes_per_user FROM d
+UNION ALL SELECT 'per_user', 'messages_per_user', date, messages_per_user FROM d
+"""
+
+
 def product_user_daily(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS) -> DataFrame:
     """User-days active on both services: feed counts joined to messages sent and received."""
     ws = Workspace(spark, data_dir)
@@ -246,8 +304,7 @@ def report_outbox(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_A
     ws = Workspace(spark, data_dir)
     for _ in range(2):
         _publish_product(ws, as_of, days, k).release()
-    outbox = read_outbox(spark, ws.out("outbox"))
-    return outbox.where((F.col("report") == "product") & (F.col("as_of") == ntz(as_of)))
+    return read_outbox(spark, ws.out("outbox"), "product", as_of)
 
 
 def product_daily_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS, k: int = 30) -> DataFrame:

@@ -101,6 +101,14 @@ def publish(parts: DataFrame, outbox_path: str) -> None:
     write_partitions(rows.select("report", "run", "as_of", "seq", "kind", "name", "body"), outbox_path, ["report", "run"])
 
 
-def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    """All outbox rows."""
-    return read_partitions(spark, outbox_path, schemas.OUTBOX)
+def read_outbox(spark: SparkSession, outbox_path: str, report: str | None = None, as_of=None) -> DataFrame:
+    """Outbox rows, optionally of one report and run; the filters prune partitions."""
+    df = spark.read.parquet(outbox_path)
+    if report is not None:
+        df = df.where(F.col("report") == F.lit(report))
+    if as_of is not None:
+        from feedlens.functions.columns import to_datetime
+
+        run = to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
+        df = df.where(F.col("run") == F.lit(run))
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.OUTBOX.fields])

@@ -31,6 +31,18 @@ CASES = {
     "messenger_slots": (alerts.messenger_slots, alerts.MESSENGER_SLOTS_SQL),
     "product_slots": (alerts.product_slots, alerts.PRODUCT_SLOTS_SQL),
     "stream_slots": (streams.stream_slots, streams.STREAM_SLOTS_SQL),
+    "product_slots_outer": (alerts.product_slots_outer, alerts.PRODUCT_SLOTS_OUTER_SQL),
+    "slot_deviation": (alerts.slot_deviation, alerts.SLOT_DEVIATION_SQL),
+    "messenger_user_slots": (alerts.messenger_user_slots, alerts.MESSENGER_USER_SLOTS_SQL),
+    "product_user_daily_any": (product_reports.product_user_daily_any, product_reports.PRODUCT_USER_DAILY_ANY_SQL),
+    "product_day_kpis": (product_reports.product_day_kpis, product_reports.PRODUCT_DAY_KPIS_SQL),
+    "product_daily_kpis": (product_reports.product_daily_kpis, product_reports.PRODUCT_DAILY_KPIS_SQL),
+    "top_users": (product_reports.top_users, product_reports.TOP_USERS_SQL),
+    "product_trend": (product_reports.product_trend, product_reports.PRODUCT_TREND_SQL),
+    "ctr_describe": (experiments.ctr_describe, experiments.CTR_DESCRIBE_SQL),
+    "linearized_likes": (experiments.linearized_likes, experiments.LINEARIZED_LIKES_SQL),
+    "feed_report_backfill": (feed_reports.feed_report_backfill, feed_reports.FEED_REPORT_BACKFILL_SQL),
+    "user_day_store_merge": (feed_reports.user_day_store_merge, feed_reports.USER_DAY_STORE_MERGE_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
