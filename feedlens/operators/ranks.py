@@ -29,9 +29,14 @@ def cumulative_before(
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over rows of the same group with a smaller ``order``.
 
-    ``counts`` holds one row per (group, order value).
+    ``counts`` holds one row per (group, order value).  ``ranges=1`` uses one
+    window per group, for inputs whose size a parameter bounds (replicates).
     """
     by = list(by)
+    if ranges <= 1:
+        whole = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+        upto_row = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn(name, F.coalesce(F.sum(weight).over(upto_row), F.lit(0)))
     probs = [i / ranges for i in range(1, ranges)]
     grouped = counts.groupBy(*by) if by else counts.groupBy()
     bounds = grouped.agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))

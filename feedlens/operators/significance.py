@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import as_column
 from feedlens.functions.distributions import ALTERNATIVES, normal_upper_tail, t_pvalue
-from feedlens.operators.ranks import cumulative_before
+from feedlens.operators.ranks import DEFAULT_RANGES, cumulative_before
 
 
 def _alternatives(df: DataFrame, alternatives: Sequence[str]) -> DataFrame:
@@ -73,10 +73,12 @@ def mann_whitney(
     arm: str = "exp_group",
     by: Sequence[str] = (),
     alternatives: Sequence[str] = ALTERNATIVES,
+    ranges: int = DEFAULT_RANGES,
 ) -> DataFrame:
     """Mann-Whitney U test per ``by`` group and alternative, in its tie-corrected normal form.
 
-    Values are pooled and given mid-ranks; U1 is the treatment's rank sum
+    Values are pooled and given mid-ranks (see :mod:`feedlens.operators.ranks`;
+    ``ranges=1`` ranks each group in one window, for parameter-bounded inputs); U1 is the treatment's rank sum
     minus n1 (n1 + 1) / 2, and z carries a 0.5 continuity correction.  p is
     NULL when an arm is empty or the deviation is 0.
     """
@@ -87,7 +89,7 @@ def mann_whitney(
     counts = rows.groupBy(*by, F.col(value).cast("double").alias("_v")).agg(
         F.count_if(is_t).alias("_nt"), F.count_if(is_c).alias("_nc")
     ).withColumn("_n", F.col("_nt") + F.col("_nc"))
-    ranked = cumulative_before(counts, by, "_v", "_n", name="_before")
+    ranked = cumulative_before(counts, by, "_v", "_n", ranges=ranges, name="_before")
     midrank = F.col("_before") + (F.col("_n") + 1) / 2.0
     tie = F.pow(F.col("_n").cast("double"), 3) - F.col("_n").cast("double")
     grouped = ranked.groupBy(*by) if by else ranked.groupBy()

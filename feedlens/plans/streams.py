@@ -88,6 +88,6 @@ def stream_alerts(
     table = _run_slots(ws, since, "15 minutes", "50 minutes", trigger)
     scores = ws.out("stream", "scores")
     run_alert_stream(
-        spark, table, ws.out("stream", "slot_store"), scores, ws.out("outbox"), ws.checkpoint("stream_alerts"), n, trees, seed, trigger
+        spark, table, ws.out("stream", "slot_store"), scores, ws.out("stream", "alert_outbox"), ws.checkpoint("stream_alerts"), n, trees, seed, trigger
     )
     return read_partitions(spark, scores, SCORES_SCHEMA)

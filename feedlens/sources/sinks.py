@@ -102,13 +102,17 @@ def publish(parts: DataFrame, outbox_path: str) -> None:
 
 
 def read_outbox(spark: SparkSession, outbox_path: str, report: str | None = None, as_of=None) -> DataFrame:
-    """Outbox rows, optionally of one report and run; the filters prune partitions."""
-    df = spark.read.parquet(outbox_path)
-    if report is not None:
-        df = df.where(F.col("report") == F.lit(report))
-    if as_of is not None:
+    """Outbox rows, optionally of one report and run.
+
+    With both given, only that partition's folder is listed and read.
+    """
+    if report is not None and as_of is not None:
         from feedlens.functions.columns import to_datetime
 
         run = to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
-        df = df.where(F.col("run") == F.lit(run))
+        df = spark.read.option("basePath", outbox_path).parquet(f"{outbox_path}/report={report}/run={run}")
+    else:
+        df = spark.read.parquet(outbox_path)
+        if report is not None:
+            df = df.where(F.col("report") == F.lit(report))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.OUTBOX.fields])

@@ -3,7 +3,8 @@
 The slot table written by the slot stream is itself read as a stream.  Each
 micro-batch (``foreachBatch``) upserts its slots into a slot store, scores the
 new series rows against the ``n - 1`` stored rows before them, upserts the
-scores and publishes an alert message per flagged metric and slot.  Every
+scores and publishes an alert message per flagged metric and slot to an
+alert outbox partitioned by date (one row per slot and metric).  Every
 write replaces whole partitions, so a batch replayed after a failure writes
 the same rows again and nothing is duplicated.
 """
@@ -75,12 +76,14 @@ def alert_batch(spark: SparkSession, batch: DataFrame, store_path: str, scores_p
     flagged = messages.select(
         F.lit("stream_alerts").alias("report"),
         (F.col("slot") + F.expr("INTERVAL 15 MINUTES")).alias("as_of"),
-        order[F.col("metric")].alias("seq"),
+        order[F.col("metric")].cast("int").alias("seq"),
         F.lit("text").alias("kind"),
         F.col("metric").alias("name"),
         F.col("text").alias("body"),
+        "slot",
     )
-    sinks.publish(flagged, outbox_path)
+    if not flagged.isEmpty():
+        upsert_by_slot(spark, flagged, outbox_path, ["slot", "name"])
 
 
 def run_alert_stream(
