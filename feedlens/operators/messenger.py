@@ -32,14 +32,14 @@ def messages_received_daily(messages: DataFrame) -> DataFrame:
     )
 
 
-def _sent_per_user_day(messages: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def _sent_per_user_day(messages: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
     return messages.groupBy(event_date().alias("date"), "user_id").agg(
         F.count(F.lit(1)).alias("messages_sent"), distinct("receiver_id").alias("users_sent")
     )
 
 
-def _received_per_user_day(messages: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def _received_per_user_day(messages: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
     return (
         messages.where(F.col("receiver_id").isNotNull())
@@ -51,7 +51,7 @@ def _received_per_user_day(messages: DataFrame, approx: bool = False, rsd: float
 MESSENGER_COUNTS = ["messages_sent", "users_sent", "messages_received", "users_received"]
 
 
-def messenger_user_daily(messages: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def messenger_user_daily(messages: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per (date, user): messages sent and received, distinct recipients and senders.
 
     Sent and received activity are joined on date and user, so counts never

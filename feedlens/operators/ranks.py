@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    The distinct-value tables below feed several branches (range bounds,
+    per-range totals, running sums).  Column pruning makes those branches
+    differ, so Spark cannot share their exchanges; without this each branch
+    would rescan the events.
+    """
+    from feedlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _join_small(df: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join a table with one row per group (bounded by the number of groups) by broadcast."""
     if on:
@@ -37,6 +51,7 @@ def cumulative_before(
         whole = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
         upto_row = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return counts.withColumn(name, F.coalesce(F.sum(weight).over(upto_row), F.lit(0)))
+    counts = materialize(counts)
     probs = [i / ranges for i in range(1, ranges)]
     grouped = counts.groupBy(*by) if by else counts.groupBy()
     bounds = grouped.agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))

@@ -20,6 +20,7 @@ from feedlens.operators import feed as feed_ops
 from feedlens.operators import resampling as rs
 from feedlens.operators import significance as sig
 from feedlens.operators.experiments import ExperimentSpec
+from feedlens.operators.ranks import materialize
 from feedlens.plans.config import AA_EXPERIMENT, AB_EXPERIMENT, LINEARIZATION_EXPERIMENTS, SECOND_AA_EXPERIMENT, SEED
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.sinks import write_partitions
@@ -40,8 +41,13 @@ def _spec(ws: Workspace, experiment_id: int) -> ExperimentSpec:
     return exp_ops.experiment_spec(ws.experiments(), experiment_id)
 
 
+def _spec_units(ws: Workspace, spec: ExperimentSpec) -> DataFrame:
+    """The experiment's per-user units, materialized once so every branch reads one scan."""
+    return materialize(exp_ops.experiment_units(ws.feed(), spec))
+
+
 def _units(ws: Workspace, experiment_id: int) -> DataFrame:
-    return exp_ops.experiment_units(ws.feed(), _spec(ws, experiment_id))
+    return _spec_units(ws, _spec(ws, experiment_id))
 
 
 USER_METRICS_SQL = """
@@ -103,7 +109,7 @@ def smoothed_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXP
 
 def _pair_units(ws: Workspace, experiment_ids: Sequence[int]) -> DataFrame:
     registry = ws.experiments().where(F.col("experiment_id").isin([int(e) for e in experiment_ids]))
-    return exp_ops.registry_units(ws.feed(), registry)
+    return materialize(exp_ops.registry_units(ws.feed(), registry))
 
 
 LINEARIZED_LIKES_SQL = """
@@ -172,21 +178,21 @@ def welch_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERI
     """Welch t-test of user CTR, treatment against control, in three alternatives."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    return _welch(exp_ops.experiment_units(ws.feed(), spec), "ctr", spec)
+    return _welch(_spec_units(ws, spec), "ctr", spec)
 
 
 def welch_smoothed(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, alpha: float = 5.0) -> DataFrame:
     """Welch t-test of smoothed user CTR."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    return _welch(exp_ops.smoothed_ratio(exp_ops.experiment_units(ws.feed(), spec), [], alpha), "smoothed_ctr", spec)
+    return _welch(exp_ops.smoothed_ratio(_spec_units(ws, spec), [], alpha), "smoothed_ctr", spec)
 
 
 def welch_bucketed(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, buckets: int = 50) -> DataFrame:
     """Welch t-test of bucket CTR (hash buckets per arm)."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    return _welch(exp_ops.bucket_ratio(exp_ops.experiment_units(ws.feed(), spec), [], buckets), "bucket_ctr", spec)
+    return _welch(exp_ops.bucket_ratio(_spec_units(ws, spec), [], buckets), "bucket_ctr", spec)
 
 
 def welch_linearized(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS) -> DataFrame:
@@ -208,14 +214,14 @@ def mann_whitney_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB
     """Mann-Whitney rank-sum test of user CTR in three alternatives."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    return _mann_whitney(exp_ops.experiment_units(ws.feed(), spec), "ctr", spec)
+    return _mann_whitney(_spec_units(ws, spec), "ctr", spec)
 
 
 def mann_whitney_bucketed(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, buckets: int = 50) -> DataFrame:
     """Mann-Whitney rank-sum test of bucket CTR in three alternatives."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    return _mann_whitney(exp_ops.bucket_ratio(exp_ops.experiment_units(ws.feed(), spec), [], buckets), "bucket_ctr", spec)
+    return _mann_whitney(exp_ops.bucket_ratio(_spec_units(ws, spec), [], buckets), "bucket_ctr", spec)
 
 
 def poisson_bootstrap(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, replicates: int = 2000, seed: int = SEED) -> DataFrame:
@@ -228,7 +234,7 @@ def bootstrap_difference(spark: SparkSession, data_dir: str, experiment_id: int
     """Bootstrap distribution of treatment minus control pooled CTR: mean, 95% interval, share above 0."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    reps = rs.poisson_bootstrap(exp_ops.experiment_units(ws.feed(), spec), [], replicates, seed)
+    reps = rs.poisson_bootstrap(_spec_units(ws, spec), [], replicates, seed)
     return rs.bootstrap_difference(reps, spec.treatment, spec.control)
 
 
@@ -236,7 +242,7 @@ def bootstrap_tests(spark: SparkSession, data_dir: str, experiment_id: int = AB_
     """Welch and Mann-Whitney tests over bootstrap replicate CTRs (descriptive only)."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    reps = rs.poisson_bootstrap(exp_ops.experiment_units(ws.feed(), spec), [], replicates, seed)
+    reps = rs.poisson_bootstrap(_spec_units(ws, spec), [], replicates, seed)
     return rs.replicate_tests(reps, spec.treatment, spec.control)
 
 
@@ -330,7 +336,7 @@ def linearization_report(spark: SparkSession, data_dir: str, experiment_ids: Seq
 
 def _aa_draws(ws: Workspace, experiment_id: int, size: int, replicates: int, seed: int) -> tuple[ExperimentSpec, DataFrame, DataFrame]:
     spec = _spec(ws, experiment_id)
-    units = exp_ops.experiment_units(ws.feed(), spec)
+    units = _spec_units(ws, spec)
     draws = rs.draw_users(units, [spec.control, spec.treatment], size, replicates, seed)
     return spec, units, draws
 

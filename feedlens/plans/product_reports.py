@@ -102,8 +102,12 @@ def messenger_user_daily_by_user(spark: SparkSession, data_dir: str, as_of: Time
     return msg_ops.messenger_user_daily_by_user(_messages(Workspace(spark, data_dir), as_of, days))
 
 
-def contacts_approx(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS, rsd: float = 0.01) -> DataFrame:
-    """Messenger user-days with HyperLogLog++ counts of recipients and senders; message counts exact."""
+def contacts_approx(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS, rsd: float = 0.02) -> DataFrame:
+    """Messenger user-days with HyperLogLog++ counts of recipients and senders; message counts exact.
+
+    A sketch holds a full register array per (date, user) group, about 5 KB at
+    ``rsd=0.02``; three standard deviations stay near 6%.
+    """
     out = msg_ops.messenger_user_daily(_messages(Workspace(spark, data_dir), as_of, days), approx=True, rsd=rsd)
     return out.select("date", "user_id", "messages_sent", "users_sent", "messages_received", "users_received")
 
@@ -274,8 +278,9 @@ class ProductReport:
         self.daily = product_ops.product_daily_kpis(self.user_daily)
         self.text = reports.product_report_text(product_ops.product_day_kpis(self.user_daily, as_of))
         self.trend = reports.trend_series(self.daily, reports.PRODUCT_PANELS)
+        self.posts = feed_ops.post_metrics(feed, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         self.top_users = product_ops.top_users(self.user_daily, k)
-        self.top_posts = product_ops.top_posts(feed_ops.post_metrics(feed, as_of), k)
+        self.top_posts = product_ops.top_posts(self.posts, k)
 
     def parts(self) -> DataFrame:
         """Outbox parts in delivery order: summary, trend, top users CSV, top posts CSV."""
@@ -289,6 +294,7 @@ class ProductReport:
 
     def release(self) -> None:
         self.user_daily.unpersist()
+        self.posts.unpersist()
 
 
 def _publish_product(ws: Workspace, as_of: TimeLike, days: int, k: int) -> ProductReport:
