@@ -127,6 +127,29 @@ def latest(series: DataFrame, k: int = 1, name: str = "position") -> DataFrame:
     return ranked.withColumn(name, (F.lit(k + 1) - F.col("_rn")).cast("int")).drop("_rn")
 
 
+def detect_alerts(
+    slots: DataFrame,
+    metrics: Sequence[tuple[str, str]] = SLOT_METRICS,
+    latest_only: bool = True,
+    n: int = 20,
+    trees: int = 10,
+    threshold: float = 0.5,
+    seed: int = 42,
+) -> DataFrame:
+    """Score the slot table's metrics: the latest slot of each (``latest_only``) or every slot.
+
+    Returns (metric, slot, value, previous_value, deviation, score, is_alert).
+    """
+    series = metric_series(slots, metrics)
+    scored = isolation_scores(series, n, trees, threshold, seed)
+    dev = deviation(series).select("metric", "slot", "previous_value", "deviation")
+    if latest_only:
+        scored = latest(scored, 1).drop("position")
+    return scored.join(dev, ["metric", "slot"], "left").select(
+        "metric", "slot", "value", "previous_value", "deviation", "score", "is_alert"
+    )
+
+
 def alert_messages(alerts: DataFrame, keep_slot: bool = False) -> DataFrame:
     """Alert text for flagged rows: metric, current value, deviation in percent and slot time."""
     flagged = alerts.where(F.col("is_alert"))

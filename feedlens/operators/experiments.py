@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_column, day_literal, ntz, ratio
+from feedlens.functions.columns import as_column, ntz, ratio
 from feedlens.functions.hashing import hash_bucket
 from feedlens.operators.feed import ARM, unit_metrics, user_metrics
 from feedlens.operators.periods import day_bounds
@@ -124,7 +124,3 @@ def bucket_ratio(units: DataFrame, by: Sequence[str] = (), buckets: int = 50, nu
         .withColumn(name, ratio(num, den))
     )
 
-
-def period_literal(spec: ExperimentSpec):
-    """The experiment's first and last day as DATE literals."""
-    return day_literal(spec.start), day_literal(spec.end)

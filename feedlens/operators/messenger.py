@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import TimeLike, event_date, hour_minute, slot_start
-from feedlens.operators.periods import closed_slots, trailing_days
+from feedlens.operators.periods import closed_slots
 
 SENT_KEYS = ["date", "user_id", "gender", "age", "os"]
 
@@ -51,13 +51,18 @@ def _received_per_user_day(messages: DataFrame, approx: bool = False, rsd: float
 MESSENGER_COUNTS = ["messages_sent", "users_sent", "messages_received", "users_received"]
 
 
-def messenger_user_daily(messages: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
+def messenger_user_daily(messages: DataFrame, approx: bool = False, rsd: float = 0.02, join_on: str = "period_user") -> DataFrame:
     """Per (date, user): messages sent and received, distinct recipients and senders.
 
     Sent and received activity are joined on date and user, so counts never
-    pair across days.  ``approx=True`` replaces the distinct counts by
+    pair across days.  ``join_on='user'`` returns the join on user alone
+    (:func:`messenger_user_daily_by_user`) instead.  ``approx=True`` replaces the distinct counts by
     HyperLogLog++ estimates with relative standard deviation ``rsd``.
     """
+    if join_on == "user":
+        return messenger_user_daily_by_user(messages)
+    if join_on != "period_user":
+        raise ValueError(f"join_on must be 'period_user' or 'user', not {join_on!r}")
     sent = _sent_per_user_day(messages, approx, rsd)
     received = _received_per_user_day(messages, approx, rsd)
     joined = sent.join(received, ["date", "user_id"], "full")
@@ -92,11 +97,16 @@ def messenger_user_daily_by_user(messages: DataFrame) -> DataFrame:
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
-def messenger_user_slots(messages: DataFrame, as_of: TimeLike, minutes: int = 15, since: TimeLike | None = None) -> DataFrame:
+def messenger_user_slots(
+    messages: DataFrame, as_of: TimeLike, minutes: int = 15, since: TimeLike | None = None, join_on: str = "period_user"
+) -> DataFrame:
     """Per closed slot and user: messages sent and received, distinct recipients and senders.
 
     Sent and received activity are joined on slot and user, the slot-level form
-    of :func:`messenger_user_daily`.
+    of :func:`messenger_user_daily`.  ``join_on='user'`` pairs every sent slot
+    group with every received slot group of the same user, whatever the slots
+    (inner join plus anti join, so a hot user can be split), keeping the sent
+    slot and zero received counts when there is none.
     """
     rows = closed_slots(messages, as_of, minutes, since).withColumn("slot", slot_start("time", minutes))
     sent = rows.groupBy("slot", "user_id").agg(
@@ -107,7 +117,14 @@ def messenger_user_slots(messages: DataFrame, as_of: TimeLike, minutes: int = 15
         .groupBy("slot", F.col("receiver_id").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("messages_received"), F.count_distinct("user_id").alias("users_received"))
     )
-    joined = sent.join(received, ["slot", "user_id"], "full")
+    if join_on == "user":
+        pairs = sent.join(received.drop("slot"), "user_id", "inner")
+        alone = sent.join(received.select("user_id").distinct(), "user_id", "left_anti")
+        joined = pairs.unionByName(alone, allowMissingColumns=True)
+    elif join_on == "period_user":
+        joined = sent.join(received, ["slot", "user_id"], "full")
+    else:
+        raise ValueError(f"join_on must be 'period_user' or 'user', not {join_on!r}")
     return joined.select(
         "slot", "user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSENGER_COUNTS]
     )
@@ -141,7 +158,3 @@ def slot_participants(rows: DataFrame, minutes: int = 15) -> DataFrame:
         .select("slot", F.to_date("slot").alias("date"), hour_minute("slot").alias("hm"), "users", "messages_sent", "messages_received")
     )
 
-
-def messages_in_report_window(messages: DataFrame, as_of: TimeLike, days: int = 8) -> DataFrame:
-    """Messages of the ``days`` complete days before ``as_of``."""
-    return trailing_days(messages, as_of, days)

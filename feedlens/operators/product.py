@@ -35,6 +35,23 @@ def product_user_daily(feed_days: DataFrame, sent_daily: DataFrame, received_dai
     )
 
 
+def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
+    """Rows without any NULL (in ``subset`` when given)."""
+    return df.na.drop(how="any", subset=subset)
+
+
+def user_daily(feed_rows: DataFrame, message_rows: DataFrame, audience: str = "both") -> DataFrame:
+    """User-days over the given rows: ``'both'`` services (attribute-matched) or ``'any'`` service."""
+    from feedlens.operators.feed import user_day_counts
+    from feedlens.operators.messenger import messages_received_daily, messages_sent_daily
+
+    if audience == "both":
+        return product_user_daily(user_day_counts(feed_rows), messages_sent_daily(message_rows), messages_received_daily(message_rows))
+    if audience == "any":
+        return product_user_daily_any(feed_rows, message_rows)
+    raise ValueError(f"audience must be 'both' or 'any', not {audience!r}")
+
+
 def product_user_daily_any(feed_rows: DataFrame, message_rows: DataFrame) -> DataFrame:
     """User-days active on the feed or the messenger, attributes ignored, counts zero-filled."""
     feed = feed_rows.groupBy(event_date().alias("date"), "user_id").agg(views().alias("views"), likes().alias("likes"))

@@ -67,12 +67,6 @@ def cumulative_before(
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_range", "_offset", "_local")
 
 
-def dense_index(rows: DataFrame, by: Sequence[str], order: str, name: str = "idx", ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Number the distinct ``order`` values of each group 0, 1, 2, ... in ascending order."""
-    distinct = rows.select(*by, order).distinct().withColumn("_one", F.lit(1))
-    return cumulative_before(distinct, by, order, "_one", ranges, name).drop("_one")
-
-
 def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Mapping[str, float], ranges: int = DEFAULT_RANGES) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position p x (n - 1) of the sorted values.
 

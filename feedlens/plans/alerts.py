@@ -171,7 +171,7 @@ def slot_deviation(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_
 
 
 def latest_alerts(series: DataFrame, n: int = 20, trees: int = 10, seed: int = SEED) -> DataFrame:
-    """Scores, previous values and deviations of each metric's latest slot."""
+    """Scores, previous values and deviations of each metric's latest slot, from a long series."""
     scored = anomaly.isolation_scores(series, n, trees, seed=seed)
     dev = anomaly.deviation(series).select("metric", "slot", "previous_value", "deviation")
     last = anomaly.latest(scored, 1).drop("position")

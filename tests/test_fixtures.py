@@ -4,8 +4,9 @@ import datetime as dt
 import math
 
 import pytest
-import xxhash
 import struct
+
+import xxhash
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import t_two_sided
@@ -26,6 +27,7 @@ TREATMENT = [(0, 5), (1, 10), (2, 10), (1, 4), (3, 20)]
 
 @pytest.fixture(scope="module")
 def units(spark):
+    # Made-up (likes, views) per user for two arms, with tied CTRs.
     rows = [(1, 10 + i, l, v) for i, (l, v) in enumerate(CONTROL)] + [(2, 20 + i, l, v) for i, (l, v) in enumerate(TREATMENT)]
     df = spark.createDataFrame(rows, "exp_group int, user_id long, likes long, views long")
     return df.withColumn("ctr", ratio("likes", "views"))
@@ -147,6 +149,7 @@ def test_forest_normalizer():
 
 
 def messages_df(spark, rows):
+    """Made-up messages for the test: (sender, receiver, day of March 2026)."""
     data = [(s, r, dt.datetime(2026, 3, d, 12, 0), 1, 20 + s, "Android", dt.datetime(2026, 3, d, 12, 1)) for s, r, d in rows]
     return spark.createDataFrame(data, schemas.MESSAGE_LOG).withColumnRenamed("reciever_id", "receiver_id")
 
@@ -161,6 +164,7 @@ def test_messenger_fan_out(spark):
 
 
 def feed_df(spark, rows):
+    """Made-up feed rows for the test: (user, post, action, time)."""
     data = [(u, p, a, t, 0, 30, "iOS", 1, t) for u, p, a, t in rows]
     return spark.createDataFrame(data, schemas.FEED_LOG)
 

@@ -37,6 +37,7 @@ CASES = {
     "product_user_daily_any": (product_reports.product_user_daily_any, product_reports.PRODUCT_USER_DAILY_ANY_SQL),
     "product_day_kpis": (product_reports.product_day_kpis, product_reports.PRODUCT_DAY_KPIS_SQL),
     "product_daily_kpis": (product_reports.product_daily_kpis, product_reports.PRODUCT_DAILY_KPIS_SQL),
+    "product_daily_report": (product_reports.product_daily_report, product_reports.PRODUCT_DAILY_KPIS_SQL),
     "top_users": (product_reports.top_users, product_reports.TOP_USERS_SQL),
     "product_trend": (product_reports.product_trend, product_reports.PRODUCT_TREND_SQL),
     "ctr_describe": (experiments.ctr_describe, experiments.CTR_DESCRIBE_SQL),
