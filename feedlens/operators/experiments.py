@@ -14,10 +14,19 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_column, ntz, ratio
+from feedlens.functions.columns import as_column, ratio
 from feedlens.functions.hashing import hash_bucket
 from feedlens.operators.feed import ARM, unit_metrics, user_metrics
-from feedlens.operators.periods import day_bounds
+from feedlens.operators.periods import between_dates
+
+# Registry arms are broadcast to the events only up to this many rows.
+MAX_BROADCAST_ARMS = 100_000
+
+
+def broadcast_bounded(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast after checking its row count; larger tables join by shuffle."""
+    return F.broadcast(small) if small.count() <= max_rows else small
+
 
 REGISTRY_KEYS = ["experiment_id", "control_group", "treatment_group"]
 
@@ -78,10 +87,9 @@ def registry_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     ).distinct()
     rows = feed
     if span["lo"] is not None:
-        lo, hi = day_bounds(span["lo"], span["hi"])
-        rows = feed.where((F.col("time") >= ntz(lo)) & (F.col("time") < ntz(hi)))
+        rows = between_dates(feed, span["lo"], span["hi"])
     date = F.to_date("time")
-    joined = rows.join(F.broadcast(arms), ARM, "inner").where(date.between(F.col("start_date"), F.col("end_date")))
+    joined = rows.join(broadcast_bounded(arms, MAX_BROADCAST_ARMS), ARM, "inner").where(date.between(F.col("start_date"), F.col("end_date")))
     return unit_metrics(joined, [*REGISTRY_KEYS, ARM])
 
 

@@ -20,10 +20,21 @@ def day_bounds(start: TimeLike, end: TimeLike) -> tuple[dt.datetime, dt.datetime
     )
 
 
+LOG_DATE = "log_date"
+
+
+def _prune(df: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+    """Also filter a date-partitioned log's ``log_date`` so whole partitions are skipped."""
+    if LOG_DATE not in df.columns:
+        return df
+    last = (hi - dt.timedelta(microseconds=1)).date()
+    return df.where(F.col(LOG_DATE).between(F.lit(lo.date().isoformat()).cast("date"), F.lit(last.isoformat()).cast("date")))
+
+
 def between_dates(df: DataFrame, start: TimeLike, end: TimeLike, time: str = "time") -> DataFrame:
     """Rows whose calendar date lies in [start, end], both ends included."""
     lo, hi = day_bounds(start, end)
-    return df.where((F.col(time) >= ntz(lo)) & (F.col(time) < ntz(hi)))
+    return _prune(df, lo, hi).where((F.col(time) >= ntz(lo)) & (F.col(time) < ntz(hi)))
 
 
 def yesterday(as_of: TimeLike) -> dt.date:
@@ -59,7 +70,7 @@ def closed_slot_bounds(as_of: TimeLike, minutes: int = 15, since: TimeLike | Non
 def closed_slots(df: DataFrame, as_of: TimeLike, minutes: int = 15, since: TimeLike | None = None, time: str = "time") -> DataFrame:
     """Rows from ``since`` (yesterday 00:00 by default) up to, not including, the open slot."""
     lo, hi = closed_slot_bounds(as_of, minutes, since)
-    return df.where((F.col(time) >= ntz(lo)) & (F.col(time) < ntz(hi)))
+    return _prune(df, lo, hi).where((F.col(time) >= ntz(lo)) & (F.col(time) < ntz(hi)))
 
 
 def select_arms(df: DataFrame, arms, column: str = "exp_group") -> DataFrame:

@@ -266,7 +266,7 @@ def update_user_day_store(feed: DataFrame, store_path: str, as_of: TimeLike, day
     """
     arrived = feed.where(F.col("insert_time") <= ntz(as_of))
     fresh = feed_ops.feed_user_daily(arrived, as_of, days)
-    write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"])
+    write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"], compact=False)
 
 
 def replay_user_day_store(feed: DataFrame, store_path: str, first: TimeLike, last: TimeLike, days: int = PRODUCT_REPORT_DAYS, at: dt.time = dt.time(11)) -> None:
@@ -286,7 +286,7 @@ def replay_user_day_store(feed: DataFrame, store_path: str, first: TimeLike, las
     rows = between_dates(feed, cutoffs[0][0], cutoffs[-1][0]).withColumn("date", F.to_date("time"))
     arrived = rows.join(F.broadcast(cutoff), "date").where(F.col("insert_time") <= F.col("cutoff"))
     fresh = feed_ops.user_day_counts(arrived.drop("date"))
-    write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"])
+    write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"], compact=False)
 
 
 USER_DAY_STORE_MERGE_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.plans.workspace import Workspace
-from feedlens.sources.logs import ScanResult, scan_feed, scan_messages
+from feedlens.sources.logs import LOG_DATE, ScanResult, scan_feed, scan_messages
 from feedlens.sources.sinks import write_partitions
 from feedlens.sources.sql import read_query, register_logs
 
@@ -23,7 +23,7 @@ WHERE time >= TIMESTAMP '2000-01-01 00:00:00' AND reciever_id IS NOT NULL
 
 def record_scan(ws: Workspace, table: str, result: ScanResult) -> None:
     """Write the quarantined rows and the per-outcome counts of one scan, replacing earlier runs."""
-    write_partitions(result.quarantine.withColumn("source", F.lit(table)), ws.out("quarantine"), ["source"])
+    write_partitions(result.quarantine.withColumn("source", F.lit(table)), ws.out("quarantine"), ["source"], compact=False)
     write_partitions(result.counts.withColumn("source", F.lit(table)), ws.out("scan_counts"), ["source"])
 
 
@@ -32,7 +32,7 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     result = scan_feed(spark, ws.tables.feed)
     record_scan(ws, "feed_actions", result)
-    return result.valid
+    return result.valid.drop(LOG_DATE) if LOG_DATE in result.valid.columns else result.valid
 
 
 def message_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def message_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     result = scan_messages(spark, ws.tables.messages)
     record_scan(ws, "message_actions", result)
-    return result.valid
+    return result.valid.drop(LOG_DATE) if LOG_DATE in result.valid.columns else result.valid
 
 
 DAILY_ACTIVITY_SQL = """

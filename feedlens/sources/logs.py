@@ -55,11 +55,26 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str = "tab
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# A log stored in date partitions (folders like date=2026-03-07) keeps that
+# column as ``log_date``; period filters then also prune partitions.
+LOG_DATE = "log_date"
+DATE_PARTITION_NAMES = ("date", "dt", "event_date")
+
+
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, table: str = "table") -> DataFrame:
-    """Read a parquet table, check it against ``declared`` and return exactly those columns."""
+    """Read a parquet table, check it against ``declared`` and return those columns.
+
+    A date partition column of the stored table is kept as ``log_date``.
+    """
     df = spark.read.parquet(path)
     check_schema(df.schema, declared, table)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
+    declared_names = set(declared.fieldNames())
+    for name in DATE_PARTITION_NAMES:
+        if name in df.columns and name not in declared_names:
+            cols.append(F.col(name).cast("date").alias(LOG_DATE))
+            break
+    return df.select(cols)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

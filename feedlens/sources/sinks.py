@@ -17,12 +17,19 @@ from feedlens.sources import schemas
 RUN_KEY_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], compact: bool = True, max_records_per_file: int = 5_000_000) -> None:
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    ``compact=True`` gathers each partition into one file, for tables whose
+    partitions are small by design (report runs, experiments, metrics).  For
+    data-sized tables pass ``compact=False``: every task then writes its own
+    files, so no partition value is funnelled through a single task.
+    """
+    out = df.repartition(*partition_cols) if compact else df
     (
-        df.repartition(*partition_cols)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", int(max_records_per_file))
         .partitionBy(*partition_cols)
         .parquet(path)
     )

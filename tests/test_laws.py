@@ -1,6 +1,7 @@
 """Laws and bounds of queries whose output has no fixed SQL form."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,3 +194,23 @@ def test_feed_scan_plan_pushes_filters(spark, sf001):
     plan = feed_reports.feed_daily_kpis(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in plan
     assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp_ntz>" in plan
+
+
+def test_date_partitioned_logs_are_pruned(spark, sf0001, tmp_path):
+    import shutil
+
+    folder = tmp_path / "partitioned"
+    folder.mkdir()
+    feed = spark.read.parquet(f"{sf0001}/feed_actions.parquet")
+    feed.withColumn("date", F.to_date("time")).write.partitionBy("date").parquet(str(folder / "feed_actions.parquet"))
+    for name in ("message_actions", "experiments"):
+        source = f"{sf0001}/{name}.parquet"
+        copy = shutil.copytree if os.path.isdir(source) else shutil.copyfile
+        copy(source, folder / f"{name}.parquet")
+    got = feed_reports.feed_daily_kpis(spark, str(folder))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feed_reports.feed_daily_kpis(spark, sf0001).collect()))
+    assert ingest.feed_scan(spark, str(folder)).columns == ingest.feed_scan(spark, sf0001).columns
+    units = experiments.user_metrics(spark, str(folder))
+    assert sorted(map(tuple, units.collect())) == sorted(map(tuple, experiments.user_metrics(spark, sf0001).collect()))
