@@ -238,3 +238,42 @@ def test_percent_text_rounds_half_up(spark):
     assert tuple(got[0]) == ("0.13", "21.35%")
     assert tuple(got[1]) == ("n/a", "n/a")
     assert math.isfinite(0.125)
+
+
+def test_slot_join_on_user_pairs_across_slots(spark):
+    # Made-up messages: user 1 sends in slot 12:00, receives in slot 12:30.
+    data = [
+        (1, 2, dt.datetime(2026, 3, 7, 12, 1), 1, 20, "iOS", dt.datetime(2026, 3, 7, 12, 2)),
+        (2, 1, dt.datetime(2026, 3, 7, 12, 31), 1, 21, "iOS", dt.datetime(2026, 3, 7, 12, 32)),
+    ]
+    msgs = spark.createDataFrame(data, schemas.MESSAGE_LOG).withColumnRenamed("reciever_id", "receiver_id")
+    dated = sorted(tuple(r) for r in msg_ops.messenger_user_slots(msgs, "2026-03-08 11:00:00").collect())
+    assert len(dated) == 4
+    by_user = sorted(tuple(r) for r in msg_ops.messenger_user_slots(msgs, "2026-03-08 11:00:00", join_on="user").collect())
+    assert [(r[1], r[2], r[4]) for r in by_user] == [(1, 1, 1), (2, 1, 1)]
+
+
+def test_user_daily_audiences(spark):
+    t = dt.datetime(2026, 3, 7, 9)
+    feed = feed_df(spark, [(1, 1, "view", t), (2, 1, "view", t)])
+    # Made-up messages: user 1 (same attributes as in the feed) writes to user 3.
+    msgs = spark.createDataFrame([(1, 3, t, 0, 30, "iOS", t)], schemas.MESSAGE_LOG).withColumnRenamed("reciever_id", "receiver_id")
+    both = product_ops.user_daily(feed, msgs, "both").collect()
+    assert [(r["user_id"], r["messages_sent"]) for r in both] == [(1, 1)]
+    anyone = sorted((r["user_id"], r["views"], r["messages_received"]) for r in product_ops.user_daily(feed, msgs, "any").collect())
+    assert anyone == [(1, 1, 0), (2, 1, 0), (3, 0, 1)]
+    with pytest.raises(ValueError):
+        product_ops.user_daily(feed, msgs, "neither")
+
+
+def test_detect_alerts_backfill_and_latest(spark):
+    start = dt.datetime(2026, 3, 7)
+    rows = [(start + dt.timedelta(minutes=15 * i), 10 + i % 3, 20 + (i * 7) % 5, 3, 4, 2, 2) for i in range(30)]
+    slots = spark.createDataFrame(rows, "slot timestamp_ntz, feed_users int, views int, likes int, messages_sent int, messages_received int, ignored int")
+    slots = slots.withColumn("ctr", F.col("likes") / F.col("views"))
+    every = anomaly.detect_alerts(slots, latest_only=False)
+    assert every.count() == 30 * 6
+    last = {r["metric"]: r for r in anomaly.detect_alerts(slots).collect()}
+    assert set(last) == {m for m, _ in anomaly.SLOT_METRICS}
+    assert all(r["slot"] == start + dt.timedelta(minutes=15 * 29) for r in last.values())
+    assert last["likes"]["score"] == 0.5 and last["likes"]["deviation"] == 0.0
