@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import TimeLike, ntz
+from feedlens.functions.columns import TimeLike, ntz, to_datetime
 from feedlens.operators import anomaly
 from feedlens.operators import feed as feed_ops
 from feedlens.operators import messenger as msg_ops
@@ -185,7 +185,7 @@ def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS
 
     The outbox partition (``alerts``, as_of) receives, for each flagged metric,
     its message text and its recent points as CSV.  Nothing is published when
-    no metric is flagged.
+    no metric is flagged.  The check itself is stored per run and replaced on rerun.
     """
     ws = Workspace(spark, data_dir)
     series = anomaly.metric_series(build_product_slots(ws, as_of)).persist()
@@ -211,9 +211,13 @@ def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS
             F.lit("table").alias("kind"), F.concat(F.col("metric"), F.lit("_recent")).alias("name"), "body",
         )
         publish(texts.unionByName(tables), ws.out("outbox"))
-        return alerts
+        run = to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
+        write_partitions(alerts.withColumn("run", F.lit(run)), ws.out("alert_checks"), ["run"])
     finally:
+        alerts.unpersist()
         series.unpersist()
+    stored = spark.read.option("basePath", ws.out("alert_checks")).parquet(ws.out("alert_checks", f"run={run}"))
+    return stored.select("metric", "slot", "value", "previous_value", "deviation", "score", "is_alert")
 
 
 def alert_messages(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED) -> DataFrame:

@@ -15,7 +15,7 @@ from feedlens.operators import reports
 from feedlens.operators.periods import trailing_days
 from feedlens.plans.config import PRODUCT_REPORT_DAYS, REPORT_AS_OF
 from feedlens.plans.workspace import Workspace
-from feedlens.sources.sinks import publish, read_csv, read_outbox, write_csv
+from feedlens.sources.sinks import publish, read_csv, read_outbox, write_csv, write_partitions
 
 _WINDOW = "CAST(time AS DATE) BETWEEN DATE '2026-02-28' AND DATE '2026-03-07'"
 
@@ -314,7 +314,28 @@ def report_outbox(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_A
 
 
 def product_daily_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS, k: int = 30) -> DataFrame:
-    """Publish the daily product report and return its KPI rows per day."""
+    """Publish the daily product report and its KPI table; return the KPI rows per day.
+
+    The KPI table is partitioned by report run and replaced on rerun.
+    """
     ws = Workspace(spark, data_dir)
     report = _publish_product(ws, as_of, days, k)
-    return report.daily
+    try:
+        kpis = report.daily.withColumn("run", F.lit(_run_key(as_of)))
+        write_partitions(kpis, ws.out("product_daily_kpis"), ["run"])
+    finally:
+        report.release()
+    stored = spark.read.option("basePath", ws.out("product_daily_kpis")).parquet(ws.out("product_daily_kpis", f"run={_run_key(as_of)}"))
+    return stored.select(*PRODUCT_KPI_COLUMNS)
+
+
+PRODUCT_KPI_COLUMNS = [
+    "date", "dau", "views", "likes", "messages_sent", "users_received", "users_sent",
+    "ctr", "views_per_user", "likes_per_user", "messages_per_user",
+]
+
+
+def _run_key(as_of: TimeLike) -> str:
+    from feedlens.functions.columns import to_datetime
+
+    return to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
