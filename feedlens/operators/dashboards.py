@@ -44,6 +44,20 @@ def service_overlap(feed: DataFrame, messages: DataFrame, start: TimeLike, end:
     )
 
 
+def messenger_overview(messages: DataFrame, start: TimeLike, end: TimeLike) -> DataFrame:
+    """Per day: senders, receivers (non-NULL), messages and messages per sender."""
+    rows = between_dates(messages, start, end)
+    return (
+        rows.groupBy(event_date().alias("date"))
+        .agg(
+            F.count_distinct("user_id").alias("senders"),
+            F.count_distinct("receiver_id").alias("receivers"),
+            F.count(F.lit(1)).alias("messages"),
+        )
+        .withColumn("messages_per_sender", ratio("messages", "senders"))
+    )
+
+
 def feed_today(feed: DataFrame, as_of: TimeLike, minutes: int = 15) -> DataFrame:
     """Closed slots of the day of ``as_of``: users, views, likes and CTR."""
     t = to_datetime(as_of)

@@ -63,3 +63,20 @@ GROUP BY 1, 2
 def dashboard_today(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF) -> DataFrame:
     """Today's closed 15-minute slots: users, views, likes and CTR."""
     return dash.feed_today(Workspace(spark, data_dir).feed(), as_of)
+
+
+DASHBOARD_MESSENGER_SQL = """
+SELECT CAST(time AS DATE) AS date,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS senders,
+       CAST(count(DISTINCT reciever_id) AS BIGINT) AS receivers,
+       CAST(count(*) AS BIGINT) AS messages,
+       count(*)::DOUBLE / count(DISTINCT user_id) AS messages_per_sender
+FROM message_actions
+WHERE CAST(time AS DATE) BETWEEN DATE '2026-02-02' AND DATE '2026-03-08'
+GROUP BY 1
+"""
+
+
+def dashboard_messenger(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1]) -> DataFrame:
+    """Messenger overview per day: senders, receivers, messages and messages per sender."""
+    return dash.messenger_overview(Workspace(spark, data_dir).messages(), start, end)
