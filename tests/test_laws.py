@@ -214,3 +214,29 @@ def test_date_partitioned_logs_are_pruned(spark, sf0001, tmp_path):
     assert ingest.feed_scan(spark, str(folder)).columns == ingest.feed_scan(spark, sf0001).columns
     units = experiments.user_metrics(spark, str(folder))
     assert sorted(map(tuple, units.collect())) == sorted(map(tuple, experiments.user_metrics(spark, sf0001).collect()))
+
+
+def test_scan_refuses_a_mismatched_schema(spark, tmp_path):
+    import datetime as dt
+
+    from feedlens.sources.logs import SchemaMismatch, scan_feed
+
+    # Made-up rows for the test: the action column is missing, and user_id is a string.
+    t = dt.datetime(2026, 3, 7, 9)
+    bad = spark.createDataFrame([("u1", 1, t, 0, 30, "iOS", 1, t)], "user_id string, post_id long, time timestamp_ntz, gender int, age int, os string, exp_group int, insert_time timestamp_ntz")
+    path = str(tmp_path / "feed_actions.parquet")
+    bad.write.parquet(path)
+    with pytest.raises(SchemaMismatch) as err:
+        scan_feed(spark, path)
+    assert "missing column action" in str(err.value) and "column user_id is string" in str(err.value)
+
+
+def test_sql_source_runs_caller_sql(spark, sf001):
+    default = ingest.sql_source(spark, sf001)
+    assert {"date", "feed_users", "feed_rows", "senders", "messages"} == set(default.columns)
+    total = ingest.sql_source(spark, sf001, "SELECT count(*) AS n FROM feed_actions").collect()[0]["n"]
+    assert total == sum(r["feed_rows"] for r in default.collect())
+    joined = ingest.sql_source(
+        spark, sf001, "SELECT e.experiment_id, count(*) AS n FROM feed_actions f JOIN experiments e ON f.exp_group = e.control_group GROUP BY 1"
+    )
+    assert {r["experiment_id"] for r in joined.collect()} == {4101, 4102, 4103, 4104, 4105, 4106}
