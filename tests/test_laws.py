@@ -240,3 +240,22 @@ def test_sql_source_runs_caller_sql(spark, sf001):
         spark, sf001, "SELECT e.experiment_id, count(*) AS n FROM feed_actions f JOIN experiments e ON f.exp_group = e.control_group GROUP BY 1"
     )
     assert {r["experiment_id"] for r in joined.collect()} == {4101, 4102, 4103, 4104, 4105, 4106}
+
+
+@pytest.mark.parametrize(
+    "job, scans_logs",
+    [
+        (feed_reports.post_metrics, True),
+        (feed_reports.feed_user_daily, True),
+        (product_reports.product_user_daily, True),
+        (product_reports.messenger_user_daily_by_user, True),
+        (product_reports.product_user_daily_any, True),
+        (experiments.user_metrics, False),
+        (experiments.bucket_ctr, False),
+    ],
+)
+def test_data_sized_plans_never_use_one_partition(spark, sf001, job, scans_logs):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    if scans_logs:
+        assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in plan
