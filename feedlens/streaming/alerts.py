@@ -44,16 +44,21 @@ def upsert_by_slot(spark: SparkSession, new_rows: DataFrame, path: str, keys: li
     sinks.write_partitions(merged, path, ["date"])
 
 
-def score_new_slots(store: DataFrame, new_slots: DataFrame, n: int, trees: int, seed: int) -> DataFrame:
-    """Scores of the new slots' series rows against the ``n - 1`` series rows before the first of them."""
+def score_new_slots(store: DataFrame, new_slots: DataFrame, n: int, trees: int, seed: int) -> DataFrame | None:
+    """Scores of the new slots' series rows against the ``n - 1`` series rows before the first of them.
+
+    None when the new slots hold no series row (no views or no messages sent).
+    """
     def series_rows(df: DataFrame) -> DataFrame:
         return df.where((F.col("views") > 0) & (F.col("messages_sent") > 0)).withColumn(
             "ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))
         )
 
     fresh = series_rows(new_slots)
-    first = fresh.agg(F.min("slot").alias("first"))
-    history = series_rows(store).join(F.broadcast(first), F.col("slot") < F.col("first")).drop("first")
+    first = fresh.agg(F.min("slot")).collect()[0][0]
+    if first is None:
+        return None
+    history = series_rows(store).where(F.col("slot") < F.lit(first).cast("timestamp_ntz"))
     history = history.orderBy(F.col("slot").desc()).limit(n - 1)
     slots = history.select(*fresh.columns).unionByName(fresh)
     series = anomaly.metric_series(slots)
@@ -69,7 +74,10 @@ def alert_batch(spark: SparkSession, batch: DataFrame, store_path: str, scores_p
         return
     upsert_by_slot(spark, new_slots, store_path, ["slot"])
     store = spark.read.parquet(store_path).drop("date")
-    scores = score_new_slots(store, new_slots, n, trees, seed).checkpoint(eager=True)
+    scored = score_new_slots(store, new_slots, n, trees, seed)
+    if scored is None:
+        return
+    scores = scored.checkpoint(eager=True)
     upsert_by_slot(spark, scores.select("metric", "slot", "value", "score", "is_alert"), scores_path, ["metric", "slot"])
     messages = anomaly.alert_messages(scores, keep_slot=True)
     order = F.create_map(*[x for i, (m, _) in enumerate(anomaly.SLOT_METRICS) for x in (F.lit(m), F.lit(i))])

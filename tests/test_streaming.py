@@ -59,6 +59,11 @@ def test_slot_stream_restart_matches_batch(spark, sf001, landing):
     first = read_slot_table(spark, out).count()
     run_slot_stream(spark, *args)
     assert read_slot_table(spark, out).count() == first
+    store, scores, outbox = str(base / "store"), str(base / "scores"), str(base / "outbox")
+    alert_args = (out, store, scores, outbox, str(base / "cp_alerts"))
+    run_alert_stream(spark, *alert_args)
+    early = spark.read.parquet(scores).count()
+    assert 0 < early
     for table in ("feed_actions", "message_actions"):
         _move_in(staged, live, table, names[2:])
     run_slot_stream(spark, *args)
@@ -67,8 +72,7 @@ def test_slot_stream_restart_matches_batch(spark, sf001, landing):
     assert got.columns == cols
     assert rows_of(got) == expected
 
-    store, scores, outbox = str(base / "store"), str(base / "scores"), str(base / "outbox")
-    run_alert_stream(spark, out, store, scores, outbox, str(base / "cp_alerts"))
+    run_alert_stream(spark, *alert_args)
     streamed = spark.read.parquet(scores).select("metric", "slot", "value", "score", "is_alert")
     series_slots = got.where((F.col("views") > 0) & (F.col("messages_sent") > 0)).withColumn(
         "ctr", F.col("likes").cast("double") / F.col("views")
