@@ -168,6 +168,30 @@ def engagement_profile(spark: SparkSession, data_dir: str, experiment_id: int =
     return dist.engagement_profile(_units(Workspace(spark, data_dir), experiment_id), ARM, bins=bins)
 
 
+def smoothed_ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, bins: int = 20, alpha: float = 5.0) -> DataFrame:
+    """Histogram of smoothed user CTR per arm on equal-width bins shared by both arms."""
+    units = exp_ops.smoothed_ratio(_units(Workspace(spark, data_dir), experiment_id), [], alpha)
+    return dist.histogram(units, "smoothed_ctr", by=[ARM], bins=bins)
+
+
+def bucket_ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, buckets: int = 50, bins: int = 30) -> DataFrame:
+    """Histogram of bucket CTR per arm (30 shared bins by default)."""
+    values = exp_ops.bucket_ratio(_units(Workspace(spark, data_dir), experiment_id), [], buckets)
+    return dist.histogram(values, "bucket_ctr", by=[ARM], bins=bins)
+
+
+def linearized_histogram(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS, bins: int = 20) -> DataFrame:
+    """Histogram of linearized likes per experiment and arm, on bins shared within each experiment."""
+    lin = exp_ops.linearize(_pair_units(Workspace(spark, data_dir), experiment_ids), _control(), ["experiment_id"])
+    return dist.histogram(lin, "linearized", by=["experiment_id", ARM], edges_by=["experiment_id"], bins=bins)
+
+
+def bootstrap_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, replicates: int = 2000, seed: int = SEED, bins: int = 20) -> DataFrame:
+    """Histogram of the bootstrap replicate CTRs per arm on bins shared by both arms."""
+    reps = rs.poisson_bootstrap(_units(Workspace(spark, data_dir), experiment_id), [], replicates, seed)
+    return dist.histogram(reps, "ctr", by=[ARM], bins=bins)
+
+
 def _welch(values: DataFrame, value: str, spec: ExperimentSpec) -> DataFrame:
     return sig.welch_test(values, value, spec.treatment, spec.control, ARM).select(
         "alternative", "n_treatment", "n_control", "mean_treatment", "mean_control", "t", "df", "p_value"

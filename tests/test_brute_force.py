@@ -232,3 +232,21 @@ def test_odd_rows(spark):
     assert set(got) == {0, 5}
     assert (got[5]["views"], got[5]["likes"], got[5]["posts"]) == (2, 1, 1)
     assert got[0]["views"] == 0 and got[0]["ctr"] is None
+
+
+def test_added_histograms_brute_force(spark, sf001):
+    s = experiments.smoothed_ctr(spark, sf001).toPandas()
+    edges, counts = shared_histogram({a: arm_values(s, "smoothed_ctr", a) for a in (1, 2)}, 20)
+    check_histogram(experiments.smoothed_ctr_histogram(spark, sf001).toPandas(), edges, counts)
+    b = experiments.bucket_ctr(spark, sf001).toPandas()
+    edges, counts = shared_histogram({a: arm_values(b, "bucket_ctr", a) for a in (1, 2)}, 30)
+    check_histogram(experiments.bucket_ctr_histogram(spark, sf001).toPandas(), edges, counts)
+    reps = experiments.poisson_bootstrap(spark, sf001).toPandas()
+    edges, counts = shared_histogram({a: arm_values(reps, "ctr", a) for a in (1, 2)}, 20)
+    check_histogram(experiments.bootstrap_histogram(spark, sf001).toPandas(), edges, counts)
+    lin = experiments.linearized_likes(spark, sf001).toPandas()
+    got = experiments.linearized_histogram(spark, sf001).toPandas()
+    for exp_id, arms in ((4103, (0, 3)), (4102, (1, 2))):
+        part = lin[lin.experiment_id == exp_id]
+        edges, counts = shared_histogram({a: arm_values(part, "linearized", a) for a in arms}, 20)
+        check_histogram(got[got.experiment_id == exp_id], edges, counts)
