@@ -45,14 +45,32 @@ FROM u GROUP BY slot
 """
 
 
+def stream_layout(*parts: str) -> str:
+    """A digest of the streaming code and the stream's parameters.
+
+    Stream state and file-sink logs are only valid for the query that wrote
+    them, so sinks and checkpoints live under this key; changing the code or
+    a parameter starts a fresh stream instead of resuming incompatible state.
+    """
+    import hashlib
+    import inspect
+
+    from feedlens.streaming import alerts as alert_code
+    from feedlens.streaming import slots as slot_code
+
+    text = inspect.getsource(slot_code) + inspect.getsource(alert_code) + "|".join(parts)
+    return hashlib.sha1(text.encode()).hexdigest()[:10]
+
+
 def _run_slots(ws: Workspace, since: TimeLike, lateness: str, watermark_delay: str, trigger: dict | None) -> str:
-    table = ws.out("stream", "slots")
+    layout = stream_layout(str(since), lateness, watermark_delay)
+    table = ws.out("stream", layout, "slots")
     run_slot_stream(
         ws.spark,
         ws.tables.stream_path(FEED),
         ws.tables.stream_path(MESSAGES),
         table,
-        ws.checkpoint("stream_slots"),
+        ws.checkpoint(layout, "stream_slots"),
         since,
         lateness,
         watermark_delay,
@@ -86,8 +104,18 @@ def stream_alerts(
     """Run the slot stream, then score its newly closed slots live; return the stored scores."""
     ws = Workspace(spark, data_dir)
     table = _run_slots(ws, since, "15 minutes", "50 minutes", trigger)
-    scores = ws.out("stream", "scores")
+    layout = stream_layout(str(since), "15 minutes", "50 minutes", str(n), str(trees), str(seed))
+    scores = ws.out("stream", layout, "scores")
     run_alert_stream(
-        spark, table, ws.out("stream", "slot_store"), scores, ws.out("stream", "alert_outbox"), ws.checkpoint("stream_alerts"), n, trees, seed, trigger
+        spark,
+        table,
+        ws.out("stream", layout, "slot_store"),
+        scores,
+        ws.out("stream", layout, "alert_outbox"),
+        ws.checkpoint(layout, "stream_alerts"),
+        n,
+        trees,
+        seed,
+        trigger,
     )
     return read_partitions(spark, scores, SCORES_SCHEMA)
