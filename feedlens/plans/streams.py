@@ -7,7 +7,6 @@ data that arrived since the last call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.functions.columns import TimeLike
 from feedlens.plans.alerts import SCORES_SCHEMA

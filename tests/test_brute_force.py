@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from feedlens.plans import alerts, experiments, feed_reports, product_reports
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import anomaly
 from feedlens.plans.streams import STREAM_SLOTS_SQL
-from feedlens.sources import schemas
 from feedlens.streaming.alerts import run_alert_stream
 from feedlens.streaming.slots import read_slot_table, run_slot_stream
 from tests.conftest import duck_rows, rows_of
