@@ -86,7 +86,8 @@ def csv_body(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (
     keyed = df.select(*group_by, F.struct(*[F.col(c) for c in order_by], line.alias("line")).alias("entry"))
     grouped = keyed.groupBy(*group_by) if group_by else keyed.groupBy()
     lines = F.transform(F.array_sort(F.collect_list("entry")), lambda e: e["line"])
-    body = F.concat(F.lit(header + "\n"), F.array_join(lines, "\n"), F.lit("\n"))
+    rows = F.when(F.size(lines) > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise(F.lit(""))
+    body = F.concat(F.lit(header + "\n"), rows)
     out = grouped.agg(F.coalesce(body, F.lit(header + "\n")).alias("body"))
     if not group_by:
         # An empty input still yields the header-only body.
