@@ -59,6 +59,17 @@ def metric_series(slots: DataFrame, metrics: Sequence[tuple[str, str]] = SLOT_ME
     return wide.unpivot(["slot"], [m for m, _ in metrics], "metric", "value").select("metric", "slot", "value")
 
 
+def history(series: DataFrame, n: int = 20, name: str = "history") -> DataFrame:
+    """Adds ``name``: the values of the ``n - 1`` rows before each row of its metric, oldest first."""
+    w = Window.partitionBy("metric").orderBy("slot").rowsBetween(-(n - 1), -1)
+    return series.withColumn(name, F.collect_list("value").over(w))
+
+
+def previous(series: DataFrame, name: str = "previous_value") -> DataFrame:
+    """Adds ``name``: the value of the row before, whatever the time gap; NULL for the first row."""
+    return series.withColumn(name, F.lag("value").over(Window.partitionBy("metric").orderBy("slot")))
+
+
 def isolation_scores(series: DataFrame, n: int = 20, trees: int = 10, threshold: float = 0.5, seed: int = 42) -> DataFrame:
     """Score each row of (metric, slot, value) against the ``n - 1`` rows before it.
 
@@ -69,9 +80,7 @@ def isolation_scores(series: DataFrame, n: int = 20, trees: int = 10, threshold:
     points = n - 1
     max_depth = max(int(math.ceil(math.log2(points))), 1) if points > 1 else 1
     norm = average_path_length_value(points)
-    rows = series.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    w = Window.partitionBy("metric").orderBy("slot").rowsBetween(-points, -1)
-    rows = rows.withColumn("_hist", F.collect_list("value").over(w))
+    rows = history(series.where(F.col("value").isNotNull() & ~F.isnan("value")), n, "_hist")
     full = F.size("_hist") == points
     rows = rows.withColumn("_const", full & (F.array_min("_hist") == F.array_max("_hist")))
 
@@ -109,9 +118,7 @@ def deviation(series: DataFrame) -> DataFrame:
 
     The deviation is 0 when the previous value is 0 and NULL for the first row.
     """
-    w = Window.partitionBy("metric").orderBy("slot")
-    prev = F.lag("value").over(w)
-    out = series.withColumn("previous_value", prev)
+    out = previous(series)
     dev = (
         F.when(F.col("previous_value").isNull(), F.lit(None).cast("double"))
         .when(F.col("previous_value") == 0, F.lit(0.0))

@@ -342,9 +342,13 @@ def multi_experiment_ab_report(spark: SparkSession, data_dir: str, replicates: i
     return run_ab_reports(ws, registry, replicates, seed)
 
 
-def linearization_report(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS) -> DataFrame:
-    """Two-sided Welch p-values of raw user CTR and of linearized likes, per experiment."""
-    units = _pair_units(Workspace(spark, data_dir), experiment_ids)
+def compare_sensitivity(units: DataFrame) -> DataFrame:
+    """Two-sided Welch p-values of raw user CTR and of linearized likes, per experiment.
+
+    ``units`` are registry-keyed units of one or more experiments; the
+    linearization uses each experiment's control arm.  Arm sizes count every
+    user, NULL CTR included.
+    """
     lin = exp_ops.linearize(units, _control(), ["experiment_id"])
     both = ("two-sided",)
     p_ctr = sig.welch_test(lin, "ctr", _treatment(), _control(), ARM, KEYS, both).select(*KEYS, F.col("p_value").alias("p_ctr"))
@@ -356,6 +360,11 @@ def linearization_report(spark: SparkSession, data_dir: str, experiment_ids: Seq
     return out.select("experiment_id", "control_group", "treatment_group", "n_control", "n_treatment", "p_ctr", "p_linearized")
 
 
+def linearization_report(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS) -> DataFrame:
+    """Two-sided Welch p-values of raw user CTR and of linearized likes, per experiment."""
+    return compare_sensitivity(_pair_units(Workspace(spark, data_dir), experiment_ids))
+
+
 # ---------------------------------------------------------------- A/A simulation
 
 def _aa_draws(ws: Workspace, experiment_id: int, size: int, replicates: int, seed: int) -> tuple[ExperimentSpec, DataFrame, DataFrame]:
