@@ -1,8 +1,9 @@
 """Run a job from the command line, for example under spark-submit or a scheduler.
 
-    spark-submit -m feedlens run feed_daily_report s3a://bucket/logs --param as_of="2026-03-08 11:00:00"
-    python -m feedlens run ab_test_report /data/logs --param experiment_id=4102 --show 20
     python -m feedlens list
+    python -m feedlens run ab_test_report /data/logs --param experiment_id=4102 --show 20
+    spark-submit --py-files feedlens.zip feedlens/__main__.py run feed_daily_report s3a://bucket/logs \
+        --param as_of="2026-03-08 11:00:00"
 """
 
 from __future__ import annotations
