@@ -259,3 +259,14 @@ def test_data_sized_plans_never_use_one_partition(spark, sf001, job, scans_logs)
     assert "SinglePartition" not in plan
     if scans_logs:
         assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in plan
+
+
+def test_backfill_and_daily_report_publish_the_same_partition(spark, sf001):
+    from feedlens.sources.sinks import read_outbox
+
+    daily = sorted(map(tuple, feed_reports.feed_daily_report(spark, sf001).collect()))
+    feed_reports.feed_report_backfill(spark, sf001).count()
+    stored = read_outbox(spark, Workspace(spark, sf001).out("outbox"), "feed", "2026-03-08 11:00:00")
+    assert sorted(map(tuple, stored.collect())) == daily
+    runs = read_outbox(spark, Workspace(spark, sf001).out("outbox"), "feed").select("as_of").distinct().count()
+    assert runs == 29
