@@ -27,6 +27,24 @@ def dashboard_feed(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_S
     return dash.feed_overview(Workspace(spark, data_dir).feed(), start, end)
 
 
+DASHBOARD_FEED_WEEKLY_SQL = """
+SELECT CAST(date_trunc('week', time) AS DATE) AS date,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT post_id) AS BIGINT) AS posts,
+       CAST(count_if(action = 'view') AS BIGINT) AS views,
+       CAST(count_if(action = 'like') AS BIGINT) AS likes,
+       count_if(action = 'like')::DOUBLE / NULLIF(count_if(action = 'view'), 0) AS ctr
+FROM feed_actions
+WHERE CAST(time AS DATE) BETWEEN DATE '2026-02-02' AND DATE '2026-03-08'
+GROUP BY 1
+"""
+
+
+def dashboard_feed_weekly(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1]) -> DataFrame:
+    """Feed overview per week (weeks start on Monday; ``date`` is the Monday): distinct counts over the week."""
+    return dash.feed_overview(Workspace(spark, data_dir).feed(), start, end, grain="week")
+
+
 DASHBOARD_OVERLAP_SQL = """
 WITH f AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id FROM feed_actions
            WHERE CAST(time AS DATE) BETWEEN DATE '2026-02-02' AND DATE '2026-03-08'),

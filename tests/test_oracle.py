@@ -24,6 +24,7 @@ CASES = {
     "dashboard_overlap": (dashboards.dashboard_overlap, dashboards.DASHBOARD_OVERLAP_SQL),
     "dashboard_today": (dashboards.dashboard_today, dashboards.DASHBOARD_TODAY_SQL),
     "dashboard_messenger": (dashboards.dashboard_messenger, dashboards.DASHBOARD_MESSENGER_SQL),
+    "dashboard_feed_weekly": (dashboards.dashboard_feed_weekly, dashboards.DASHBOARD_FEED_WEEKLY_SQL),
     "messages_sent_daily": (product_reports.messages_sent_daily, product_reports.MESSAGES_SENT_DAILY_SQL),
     "messages_received_daily": (product_reports.messages_received_daily, product_reports.MESSAGES_RECEIVED_DAILY_SQL),
     "messenger_user_daily": (product_reports.messenger_user_daily, product_reports.MESSENGER_USER_DAILY_SQL),
