@@ -96,3 +96,26 @@ def floor_to_slot(value: TimeLike, minutes: int = 15) -> dt.datetime:
 def hour_minute(slot: str = "slot") -> Column:
     """24-hour ``HH:mm`` label of a slot start."""
     return F.date_format(F.col(slot), "HH:mm")
+
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(c) -> Column:
+    """A TIMESTAMP_NTZ wall-clock time as the TIMESTAMP instant with the same UTC reading.
+
+    Epoch arithmetic instead of a cast, so the result does not depend on the
+    session time zone (a cast would shift times, or fold them at daylight-saving
+    changes).  Watermarks need TIMESTAMP columns.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    micros = ((c - F.expr(_EPOCH)).cast("decimal(20,6)") * F.lit(1000000)).cast("long")
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(c) -> Column:
+    """The inverse of :func:`wall_clock_instant`: the UTC reading of an instant as TIMESTAMP_NTZ."""
+    c = F.col(c) if isinstance(c, str) else c
+    seconds = (F.unix_micros(c) / F.lit(1000000)).cast("decimal(18,6)")
+    return F.expr(_EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

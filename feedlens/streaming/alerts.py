@@ -58,7 +58,7 @@ def score_new_slots(store: DataFrame, new_slots: DataFrame, n: int, trees: int,
     first = fresh.agg(F.min("slot")).collect()[0][0]
     if first is None:
         return None
-    history = series_rows(store).where(F.col("slot") < F.lit(first).cast("timestamp_ntz"))
+    history = series_rows(store).where(F.col("slot") < F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz"))
     history = history.orderBy(F.col("slot").desc()).limit(n - 1)
     slots = history.select(*fresh.columns).unionByName(fresh)
     series = anomaly.metric_series(slots)

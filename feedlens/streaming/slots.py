@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import TimeLike, is_like, is_view, ntz
+from feedlens.functions.columns import TimeLike, instant_wall_clock, is_like, is_view, ntz, wall_clock_instant
 from feedlens.sources import schemas
 
 SLOT_TABLE = T.StructType(
@@ -42,8 +42,8 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType, max_fi
 def _entries(feed: DataFrame, messages: DataFrame) -> DataFrame:
     zero = F.lit(0)
     feed_rows = feed.select(
-        F.col("time").cast("timestamp").alias("ts"),
-        F.col("insert_time").cast("timestamp").alias("arrived"),
+        wall_clock_instant("time").alias("ts"),
+        wall_clock_instant("insert_time").alias("arrived"),
         F.col("user_id").alias("uid"),
         F.lit(1).alias("on_feed"),
         is_view().cast("int").alias("views"),
@@ -55,8 +55,8 @@ def _entries(feed: DataFrame, messages: DataFrame) -> DataFrame:
     receiver = "reciever_id" if "reciever_id" in messages.columns else "receiver_id"
     has_receiver = F.col(receiver).isNotNull()
     message_rows = messages.select(
-        F.col("time").cast("timestamp").alias("ts"),
-        F.col("insert_time").cast("timestamp").alias("arrived"),
+        wall_clock_instant("time").alias("ts"),
+        wall_clock_instant("insert_time").alias("arrived"),
         F.explode(
             F.array(
                 F.struct(F.col("user_id").alias("uid"), F.lit(1).alias("sent"), has_receiver.cast("int").alias("received")),
@@ -85,7 +85,7 @@ def slot_stream(
     """
     width = f"{minutes} minutes"
     entries = _entries(feed, messages).withWatermark("ts", watermark_delay)
-    entries = entries.where(F.col("ts") >= ntz(since).cast("timestamp"))
+    entries = entries.where(F.col("ts") >= wall_clock_instant(ntz(since)))
     slotted = entries.select("*", F.window("ts", width).alias("w"))
     counted = slotted.where(F.col("arrived") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
     per_user = counted.groupBy("w", "uid").agg(
@@ -104,7 +104,7 @@ def slot_stream(
         F.sum("sent").cast("long").alias("messages_sent"),
         F.sum("received").cast("long").alias("messages_received"),
     )
-    return per_slot.select(F.col("w.start").cast("timestamp_ntz").alias("slot"), *SLOT_TABLE.fieldNames()[1:])
+    return per_slot.select(instant_wall_clock(F.col("w.start")).alias("slot"), *SLOT_TABLE.fieldNames()[1:])
 
 
 def run_slot_stream(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import anomaly
 from feedlens.plans.streams import STREAM_SLOTS_SQL
+from feedlens.sources import schemas
 from feedlens.streaming.alerts import run_alert_stream
 from feedlens.streaming.slots import read_slot_table, run_slot_stream
 from tests.conftest import duck_rows, rows_of
@@ -80,3 +81,23 @@ def test_slot_stream_restart_matches_batch(spark, sf001, landing):
     assert rows_of(streamed) == rows_of(batch)
     flagged = streamed.where("is_alert").count()
     assert spark.read.parquet(outbox).where("report = 'stream_alerts'").count() == flagged
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu"])
+def test_slots_do_not_depend_on_the_session_time_zone(spark, sf001, zone):
+    from feedlens.sources.logs import read_declared
+    from feedlens.streaming.slots import slot_stream
+
+    feed = read_declared(spark, f"{sf001}/feed_actions.parquet", schemas.FEED_LOG)
+    messages = read_declared(spark, f"{sf001}/message_actions.parquet", schemas.MESSAGE_LOG)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = slot_stream(feed, messages, "2026-02-02 00:00:00").where(
+            F.col("slot") + F.expr("INTERVAL 15 MINUTES") <= F.lit("2026-03-08 23:00:00").cast("timestamp_ntz")
+        )
+        rows = rows_of(got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    _, expected = duck_rows(sf001, STREAM_SLOTS_SQL)
+    assert rows == expected
