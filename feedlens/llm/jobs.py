@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedlens.llm import bpe
 from feedlens.llm.chat import format_chats
 from feedlens.llm.common import read_table
 from feedlens.llm.exact_dedup import exact_duplicates
 from feedlens.llm.mixing import mix_sources
+from feedlens.llm.quality import score_quality
+
+#: A text scoring at least this much is good enough to train on.
+GOOD_SCORE = 0.7
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept out of training: a fixed share of ids, chosen by checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The byte-level BPE vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +41,18 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every maximal conversation of ``conversations`` as one chat text."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each of ``documents``, learnt from three quarters of ``labels``."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scores = score_quality(docs, labels.where(~held_out(4)))
+    return scores.select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    vocabulary = bpe.read_vocabulary(tokenizer_path())
+    tokens = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    count, digest = (F.length("ids") / 4).cast("long"), F.sha2("decoded", 256)
+    return tokens.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), digest.alias("decoded_sha256"))
