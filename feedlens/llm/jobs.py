@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import bpe
+from feedlens.llm import bpe, token_store
 from feedlens.llm.chat import format_chats
-from feedlens.llm.common import read_table
+from feedlens.llm.common import read_table, scratch_path
 from feedlens.llm.exact_dedup import exact_duplicates
 from feedlens.llm.mixing import mix_sources
+from feedlens.llm.neighbours import nearest_neighbours
 from feedlens.llm.quality import score_quality
 
 #: A text scoring at least this much is good enough to train on.
@@ -56,3 +57,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
     count, digest = (F.length("ids") / 4).cast("long"), F.sha2("decoded", 256)
     return tokens.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), digest.alias("decoded_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one of ``embeddings``."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of ``documents`` to ORC, each document ended by id 2, and check what the files hold."""
+    path = scratch_path(spark, "tokens")
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        token_store.write_tokens(read_table(spark, data_dir, "documents"), path, file.read(), end_id=2)
+    return token_store.checksums(token_store.read_tokens(spark, path))
