@@ -1,3 +1,58 @@
-"""The corpus pipeline: from raw documents to token ids, one Spark job per stage."""
+"""The corpus pipeline: from raw documents to token ids.
+
+Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written as Parquet
+and read back as the next stage's ``docs``.  All stages but the last keep the columns of
+``documents``.
+"""
 
 from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlens.llm import jobs
+from feedlens.llm.common import read_table, written
+from feedlens.llm.exact_dedup import drop_exact_duplicates
+from feedlens.llm.jaccard_join import drop_near_duplicates
+from feedlens.llm.mixing import mix_sources
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    return jobs.good_documents(docs, read_table(spark, data_dir, "labels"))
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each exact text."""
+    return drop_exact_duplicates(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return drop_near_duplicates(docs)
+
+
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents so that small sources gain weight, in random order."""
+    return mix_sources(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The token ids of each document, and the number of characters they decode to."""
+    return jobs.checked_tokens(docs)
+
+
+STAGES = [
+    ("quality", keep_good_texts),
+    ("exact copies", drop_copies),
+    ("near copies", drop_near_copies),
+    ("source mix", mix),
+    ("token ids", encode),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over ``documents``, each written to the shared checkpoint folder before the next."""
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs

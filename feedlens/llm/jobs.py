@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import bpe, token_store
 from feedlens.llm.chat import format_chats
-from feedlens.llm.common import read_table, scratch_path
+from feedlens.llm.common import fresh, read_table, scratch_path
 from feedlens.llm.exact_dedup import exact_duplicates
+from feedlens.llm.jaccard_join import near_duplicates
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.neighbours import nearest_neighbours
 from feedlens.llm.quality import score_quality
@@ -51,6 +52,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose quality score is too low; rows with a NULL id stay."""
+    bad = fresh(docs, "bad_id")
+    rejected = score_quality(docs, labels.where(~held_out(4))).where(F.col("score") < GOOD_SCORE)
+    rejected = rejected.select(F.col("doc_id").alias(bad)).distinct()
+    return docs.join(rejected, docs["doc_id"] == rejected[bad], "left_anti")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each of ``documents`` belongs to."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def checked_tokens(docs: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, ids, and the characters that they decode to, for each of ``docs``."""
+    vocabulary = bpe.read_vocabulary(tokenizer_path())
+    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.length("decoded").alias("n_chars"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     vocabulary = bpe.read_vocabulary(tokenizer_path())
