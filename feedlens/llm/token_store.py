@@ -7,6 +7,7 @@ a few documents skips almost every stripe.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import re
@@ -27,35 +28,63 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 #: Texts whose distinct words a task tokenizes together, and words given to the tokenizer at a time.
 BLOCK_BYTES = 12_000_000
 WORDS_AT_ONCE = 10_000
+#: Distinct words a worker remembers before it starts anew.
+WORDS_KEPT = 700_000
 
 
-def tokenize(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
-    """The ids of each text, from one call of the tokenizer for each distinct word.
+class WordTokens:
+    """The ids of every distinct word met so far, from one call of the tokenizer for each.
 
     Byte-level vocabularies always start a new piece at a space between two words, so words
     cut there, each with its space, give the ids of the whole text.  A text with a space
     before other white space goes to the tokenizer as one word.
     """
-    numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-    unsplittable = re.compile(r" \s").search
-    listed = []
-    for text in texts:
-        first, *rest = [text] if unsplittable(text) else text.split(" ")
-        listed.append(np.fromiter(map(numbers.__getitem__, itertools.chain([first], map(" ".__add__, rest))), np.int64))
-    words = list(numbers)
-    ids = [
-        np.array(encoded.ids, np.int32)
-        for start in range(0, len(words), WORDS_AT_ONCE)
-        for encoded in tokenizer.encode_batch_fast(words[start : start + WORDS_AT_ONCE], add_special_tokens=False)
-    ]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    starts = np.cumsum(lengths) - lengths
-    tokens = np.concatenate([*ids, np.zeros(0, np.int32)])
-    found = []
-    for words_of_text in listed:
-        sizes = lengths[words_of_text]
-        found.append(tokens[np.repeat(starts[words_of_text] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())])
-    return found
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.tokens, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def learn(self) -> None:
+        """Tokenize the words numbered since the last call."""
+        words = list(itertools.islice(self.numbers, len(self.lengths), None))
+        encoded = itertools.chain.from_iterable(
+            self.tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False) for at in range(0, len(words), WORDS_AT_ONCE)
+        )
+        ids = [x.ids for x in encoded]
+        self.lengths = np.append(self.lengths, np.fromiter(map(len, ids), np.int32, len(ids)))
+        self.tokens = np.append(self.tokens, np.fromiter(itertools.chain.from_iterable(ids), np.int32))
+        self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+
+    def tokenize(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.numbers) > WORDS_KEPT:
+            self.forget()
+        unsplittable = re.compile(r" \s").search
+        listed = []
+        for text in texts:
+            first, *rest = [text] if unsplittable(text) else text.split(" ")
+            listed.append(np.fromiter(map(self.numbers.__getitem__, itertools.chain([first], map(" ".__add__, rest))), np.int32))
+        self.learn()
+        found = []
+        for words in listed:
+            sizes = self.lengths[words]
+            ends = np.cumsum(sizes, dtype=np.int32)
+            found.append(self.tokens[np.repeat(self.starts[words] - ends + sizes, sizes) + np.arange(ends[-1], dtype=np.int32)])
+        return found
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The words of this worker process; later tasks of a job find them again."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return WordTokens(tokenizer)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -66,13 +95,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_co
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        words = word_tokens(vocabulary)
         part, before = TaskContext.get().partitionId(), 0
         for block, _, _ in text_blocks(batches, rows=100_000, size=BLOCK_BYTES):
-            ids = [np.append(x, np.int32(end_id)) for x in tokenize(tokenizer, block.column("text").to_pylist())]
+            ids = [np.append(x, np.int32(end_id)) for x in words.tokenize(block.column("text").to_pylist())]
             ends = np.cumsum([len(x) for x in ids])
             tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
             starts = pa.array(before + np.append(0, ends[:-1]), pa.int64())

@@ -5,14 +5,16 @@ from tokenizers import Tokenizer
 
 from feedlens.llm.common import scratch_path
 from feedlens.llm.jobs import tokenizer_path
-from feedlens.llm.token_store import checksums, read_tokens, tokenize, write_tokens
+from feedlens.llm.token_store import WordTokens, checksums, read_tokens, write_tokens
 
 ODD = ["", " ", "a  b   c", "a \n\n b\n c \t d ", " x", "x ", "it's we'll", "é 中文 😀　z", "a <|endoftext|> b<|endoftext|>c", "long " * 30_000]  # made-up odd texts
 
 
 def test_words_give_the_ids_of_the_whole_text():
     library = Tokenizer.from_file(tokenizer_path())
-    assert [x.tolist() for x in tokenize(library, ODD)] == [library.encode(x, add_special_tokens=False).ids for x in ODD]
+    words = WordTokens(library)
+    words.tokenize(ODD[2:5])
+    assert [x.tolist() for x in words.tokenize(ODD)] == [library.encode(x, add_special_tokens=False).ids for x in ODD]
 
 
 def test_files_hold_all_documents_in_order(spark):
