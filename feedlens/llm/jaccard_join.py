@@ -5,7 +5,8 @@ The Jaccard distance obeys the triangle inequality, which drives the join:
 1. Texts without a common shingle are all at distance 1, where pivots can't separate them.  So
    the space is first cut exactly: two sets at or above the threshold share one of their
    first shingles in any fixed order, and each such shingle's smallest set is a pivot.
-2. A pivot's region holds every set that shares such a shingle with it.  Sets near the pivot
+2. A pivot's region holds every set that shares such a shingle with it.  Small sketches, whose
+   distance is never above the true one, first leave out sets that can't link there.  Sets near the pivot
    are linked through it.  A set beyond the threshold can only link to near sets in a window
    of distances to the pivot, so only boundary sets are compared with those.
 3. What is left of the region is joined in the same way, around its own next pivot.
@@ -123,6 +124,40 @@ def unpacked(table: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls in each of at least twice as many bins, as packed bits.
+
+    Two sketches differ in no more bits than their sets differ in shingles.  XOR-ing the
+    halves of a sketch gives the one with half as many bins.
+    """
+    bins = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1)
+
+
+def possible_partners(sizes: np.ndarray, sketches: list[np.ndarray]) -> np.ndarray:
+    """Which sets of a region may link with another: no set that does is ever left out."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, sketches = sizes[order], [sketches[i] for i in order]
+    folded = [np.bitwise_xor(*np.split(x, 2)) for x in sketches]
+    possible = np.zeros(len(sizes), bool)
+    for i, size in enumerate(sizes[:-1]):
+        end = int(np.searchsorted(sizes, size * 100 // THRESHOLD, "right"))
+        width = len(sketches[i])
+        if end > i + 1:
+            others = np.stack([sketches[j] if len(sketches[j]) == width else folded[j] for j in range(i + 1, end)])
+            differing = np.bitwise_count(others ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            # Similarity s allows a difference of at most (1 - s) / (1 + s) of both sizes together.
+            close = differing * (100 + THRESHOLD) <= (100 - THRESHOLD) * (size + sizes[i + 1 : end])
+            possible[i + 1 : end] |= close
+            possible[i] |= close.any()
+    return order[possible]
+
+
+def filter_region(table: pa.Table) -> pa.Table:
+    sketches = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
+    return table.select(["pivot", "class"]).take(np.sort(possible_partners(table["n_shingles"].to_numpy(), sketches)))
+
+
 def join_region(table: pa.Table) -> pa.Table:
     return link_table(table["class"].to_numpy(), list(region_links(unpacked(table))))
 
@@ -190,7 +225,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for block, data, ends in text_blocks(batches):
             sets = shingle_sets(data, ends)
             classes = pa.array([class_of(x) if len(x) else None for x in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), classes], ["doc_id", "n_shingles", "class"])
+            sketches = pa.array([parity_sketch(x).tobytes() if len(x) else None for x in sets], pa.binary())
+            columns = [block.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), classes, sketches]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "sketch"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_common = np.unpackbits(common.value).astype(bool)
@@ -208,12 +245,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(classes))], ["token", "class"])
 
-    summary = written(texts.mapInArrow(summarize, "doc_id long, n_shingles long, class long"), "summary")
+    summary = written(texts.mapInArrow(summarize, "doc_id long, n_shingles long, class long, sketch binary"), "summary")
     tokens = texts.mapInArrow(prefixes, "token long, class long")
     pivots = tokens.groupBy("token").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).where("pivot < last").drop("last")
     members = written(tokens.join(pivots, "token").where("class <> pivot").select("pivot", "class").distinct(), "members")
 
-    involved = members.select("class").unionAll(members.select("pivot")).distinct()
+    sizes = members.groupBy("pivot").agg((F.count(F.lit(1)) >= CHUNK).alias("is_large"))
+    sized = written(members.join(sizes, "pivot"), "regions")
+    small = sized.where("NOT is_large").select("pivot", "class")
+    large = sized.where("is_large").select("pivot", "class")
+    whole = small.unionAll(small.select("pivot", F.col("pivot").alias("class")).distinct())
+    sketches = summary.where("class IS NOT NULL").dropDuplicates(["class"]).select("class", "n_shingles", "sketch")
+    possible = written(whole.join(sketches, "class").groupBy("pivot").applyInArrow(filter_region, "pivot long, class long"), "possible")
+
+    involved = possible.select("class").unionAll(large.select("class")).unionAll(large.select("pivot")).distinct()
     owners = summary.join(involved, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,17 +268,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     packed = texts.join(owners.select("doc_id"), "doc_id", "left_semi").mapInArrow(pack, "class long, shingles binary")
     sets = written(packed.dropDuplicates(["class"]), "sets")
-    sizes = members.groupBy("pivot").agg((F.count(F.lit(1)) >= CHUNK).alias("is_large"))
-    sized = written(members.join(sizes, "pivot"), "regions")
-    small = sized.where("NOT is_large").select("pivot", "class")
-    whole = small.unionAll(small.select("pivot", F.col("pivot").alias("class")).distinct())
-    links = whole.join(sets, "class").groupBy("pivot").applyInArrow(join_region, "a long, b long")
-    large = sized.where("is_large").select("pivot", "class")
+    links = possible.join(sets, "class").groupBy("pivot").applyInArrow(join_region, "a long, b long")
     if not large.isEmpty():
         links = links.unionAll(large_region_links(large, sets))
 
     groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
-    grouped = written(summary.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped")
+    grouped = written(summary.drop("sketch").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped")
     names = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "group", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

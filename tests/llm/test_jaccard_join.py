@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from feedlens.llm import jaccard_join
-from feedlens.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from feedlens.llm.jaccard_join import drop_near_duplicates, near_duplicates, parity_sketch, possible_partners
 
 SCHEMA = "doc_id long, text string, class string, dropped int"
 
@@ -76,3 +77,15 @@ def test_odd_rows(spark):
     found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in near_duplicates(docs).collect()))
     assert found == [(0, 0, 0), (0, 1, 1), (1, 1, 1), (1, 1, 1), (2, 0, 2)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_sketches_never_lose_a_link():
+    draw = np.random.default_rng(3)
+    for size in (1, 5, 31, 32, 33, 64, 500, 513):
+        for _ in range(30):
+            base = draw.integers(0, 2**63, size, dtype=np.uint64)
+            kept = base[: max(1, int(np.ceil(0.8 * size)))]
+            pair = [np.unique(base), np.unique(kept)]
+            if 100 * len(pair[1]) >= 80 * len(pair[0]):
+                sizes = np.array([len(x) for x in pair])
+                assert len(possible_partners(sizes, [parity_sketch(x) for x in pair])) == 2
