@@ -12,6 +12,8 @@ from feedlens.llm.chat import format_chats
 from feedlens.llm.common import fresh, read_table, scratch_path
 from feedlens.llm.exact_dedup import exact_duplicates
 from feedlens.llm.jaccard_join import near_duplicates
+from feedlens.llm.language_model import score_texts
+from feedlens.llm.line_dedup import repeated_lines
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.neighbours import nearest_neighbours
 from feedlens.llm.quality import score_quality
@@ -91,3 +93,14 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(tokenizer_path(), encoding="utf-8") as file:
         token_store.write_tokens(read_table(spark, data_dir, "documents"), path, file.read(), end_id=2)
     return token_store.checksums(token_store.read_tokens(spark, path))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each of ``documents`` is under a language model of six sevenths of them."""
+    scores = score_texts(read_table(spark, data_dir, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 7 <> 2")
+    return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of ``documents`` that repeats an earlier one, up to one edit."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))
