@@ -1,10 +1,8 @@
 """Log probabilities of texts under an interpolated modified Kneser-Ney n-gram model.
 
-The model predicts each byte of the lower-cased words from the five before it, so that it
-also knows unseen words by their spelling.  Half of a word's probability comes from there, half
-from how often the word occurs.  Spark counts the n-grams and joins the orders into
-final probabilities.  These are stored as arrays sorted by a hash of the n-gram, which
-workers map into memory: only the pages that they touch are loaded.
+Spark counts the words and word pairs of all training texts and joins the orders into final
+probabilities.  These are stored as arrays sorted by a hash of the n-gram, which workers map
+into memory: only the pages that they touch are loaded.
 """
 
 from __future__ import annotations
@@ -22,8 +20,10 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common import mixed, scratch_path, text_blocks, words, written
 
-#: Bytes of the longest n-gram (6 at most fit a key with room to spare), and entries of one array file.
-ORDER = 6
+#: Words of the longest n-gram, and the bits that stand for each of them in its key.
+ORDER = 2
+WORD_BITS = 31
+#: Entries of one array file.
 FILE_ROWS = 8_000_000
 #: Distinct keys a task gathers before it passes their counts on.
 TALLY_KEYS = 3_000_000
@@ -31,25 +31,6 @@ END_WORD = mixed(np.array([2**40 + 1], np.uint64))[0]
 WORD_COUNTS = 0
 
 
-def normalized(text: str) -> bytes:
-    """The text's words with A-Z as a-z, each with a space after it, and a newline as the end."""
-    return b" ".join([*text.encode().lower().split(), b"\n"])
-
-
-def ngram_keys(texts: list[str]) -> np.ndarray:
-    """The n-gram that ends at each byte of the normalized texts."""
-    padded = [b"\n" * (ORDER - 1) + normalized(text) for text in texts]
-    data, ends = np.frombuffer(b"".join(padded), np.uint8), np.cumsum(list(map(len, padded)))
-    keys = np.zeros(len(data), np.int64)
-    for back in range(ORDER):
-        keys[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
-    own = np.ones(len(data), bool)
-    begins = np.append(0, ends[:-1])
-    for lead in range(ORDER - 1):
-        own[begins + lead] = False
-    return keys[own]
-
-
 def word_keys(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of each text's words and its end, and where each text starts."""
     starts, _, fingerprints = words(data, ends)
@@ -57,13 +38,23 @@ def word_keys(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(fingerprints, last, END_WORD).view(np.int64), np.append(0, last[:-1]) + np.arange(len(ends))
 
 
+def ngram_keys(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each token; before a text's first token stand ends."""
+    short = (tokens.view(np.uint64) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
+    keys, end = short.copy(), int(END_WORD >> np.uint64(64 - WORD_BITS))
+    for back in range(1, ORDER):
+        keys |= np.where(place >= back, np.roll(short, back), end) << (WORD_BITS * back)
+    return keys
+
+
 def tally(texts: DataFrame, keys_of: Callable) -> DataFrame:
     """key and c: how often each key occurs in all texts, counted in tasks before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for block, data, ends in text_blocks(batches):
-            new, times = np.unique(keys_of(block, data, ends), return_counts=True)
+        for _, data, ends in text_blocks(batches):
+            new, times = np.unique(keys_of(data, ends), return_counts=True)
             merged = np.concatenate([keys, new])
             keys, place = np.unique(merged, return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, times]), len(keys)).astype(np.int64)
@@ -75,12 +66,12 @@ def tally(texts: DataFrame, keys_of: Callable) -> DataFrame:
     return texts.mapInArrow(run, "key long, c long").groupBy("key").agg(F.sum("c").alias("c"))
 
 
-def model_entries(counts: DataFrame) -> DataFrame:
+def model_entries(counts: DataFrame, distinct: int) -> DataFrame:
     """kind, key and value: log10 probability of n-grams (kind n) and log10 back-off of contexts (kind -n)."""
     orders = {ORDER: written(counts, "ngrams")}
     for n in range(ORDER - 1, 0, -1):
         # Lower orders count in how many contexts an n-gram occurs, not how often.
-        shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * n) - 1))
+        shorter = F.col("key").bitwiseAND(F.lit((1 << WORD_BITS * n) - 1))
         orders[n] = written(orders[n + 1].groupBy(shorter.alias("key")).agg(F.count(F.lit(1)).alias("c")), "ngrams")
     entries, lower = None, None
     for n in range(1, ORDER + 1):
@@ -89,13 +80,13 @@ def model_entries(counts: DataFrame) -> DataFrame:
         share = n1 / (n1 + 2 * n2)
         cuts = [min(max(cut, 0.05), i - 0.05) for i, cut in ((1, 1 - 2 * share * n2 / n1), (2, 2 - 3 * share * n3 / n2), (3, 3 - 4 * share * n4 / n3))]
         cut = F.when(F.col("c") == 1, cuts[0]).when(F.col("c") == 2, cuts[1]).otherwise(cuts[2])
-        grams = orders[n].select("key", "c", F.shiftright("key", 8).alias("context"), cut.alias("cut"))
+        grams = orders[n].select("key", "c", F.shiftright("key", WORD_BITS).alias("context"), cut.alias("cut"))
         contexts = grams.groupBy("context").agg(F.sum("c").alias("total"), (F.sum("cut") / F.sum("c")).alias("left_over"))
         joined = grams.join(contexts, "context")
         if n == 1:
-            below = joined.withColumn("lower_p", F.lit(1 / 256))
+            below = joined.withColumn("lower_p", F.lit(1 / (distinct + 1)))
         else:
-            below = joined.withColumn("short", F.col("key").bitwiseAND(F.lit((1 << 8 * (n - 1)) - 1))).join(lower, "short")
+            below = joined.withColumn("short", F.col("key").bitwiseAND(F.lit((1 << WORD_BITS * (n - 1)) - 1))).join(lower, "short")
         solved = written(below.select("key", ((F.col("c") - F.col("cut")) / F.col("total") + F.col("left_over") * F.col("lower_p")).alias("p")), "solved")
         lower = solved.select(F.col("key").alias("short"), F.col("p").alias("lower_p"))
         rows = solved.select(F.lit(n).alias("kind"), "key", F.log10("p").alias("value"))
@@ -173,14 +164,15 @@ def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col
     ``train_on`` is a SQL condition on doc_id.  Returns doc_id, n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (smoothed word frequencies) and
     score (the n-gram model).  NULL texts count as empty and hold just the end.  Repeated rows
-    count each time.  Without training texts nothing is known, and the model gives each byte 1/256.
+    count each time.  All words unseen in training share one probability.  Without training
+    texts there is no other word, so every score is 0.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     training = texts.where(train_on)
-    word_counts = written(tally(training, lambda _, data, ends: word_keys(data, ends)[0]), "words")
+    word_counts = written(tally(training, lambda data, ends: word_keys(data, ends)[0]), "words")
     total, distinct = word_counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    grams = tally(training, lambda block, data, ends: ngram_keys(block.column("text").to_pylist()))
-    entries = model_entries(grams).unionAll(word_counts.select(F.lit(WORD_COUNTS), "key", F.col("c").cast("double")))
+    grams = tally(training, lambda data, ends: ngram_keys(*word_keys(data, ends)))
+    entries = model_entries(grams, distinct).unionAll(word_counts.select(F.lit(WORD_COUNTS), "key", F.col("c").cast("double")))
     stored = store(entries)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,20 +181,14 @@ def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col
             tokens, token_starts = word_keys(data, ends)
             counts, known = look_up(arrays[WORD_COUNTS], tokens)
             base = np.log10((counts + 1) / (total + distinct + 1))
-            keys = ngram_keys(block.column("text").to_pylist())
+            keys = ngram_keys(tokens, token_starts)
             logs, open_rows = np.zeros(len(keys)), np.arange(len(keys))
             for n in range(ORDER, 0, -1):
-                own = keys[open_rows] & ((1 << 8 * n) - 1)
+                own = keys[open_rows] & ((1 << WORD_BITS * n) - 1)
                 values, found = look_up(arrays[n], own)
-                logs[open_rows] += np.where(found, values, look_up(arrays[-n], own >> 8)[0] if not found.all() else 0)
+                logs[open_rows] += np.where(found, values, look_up(arrays[-n], own >> WORD_BITS)[0] if not found.all() else 0)
                 open_rows = open_rows[~found]
-            logs[open_rows] -= np.log10(256)
-            # A token begins after each space, and after the newline that ends a text.
-            begins = np.flatnonzero(np.append(True, np.isin(keys[:-1] & 255, (32, 10))))
-            spelled = np.add.reduceat(logs, begins)
-            with np.errstate(divide="ignore"):
-                frequent = np.log(counts / max(total, 1))
-            logs = np.logaddexp(spelled * np.log(10), frequent) / np.log(10) - np.log10(2) if total else spelled
+            logs[open_rows] -= np.log10(distinct + 1)
             columns = [
                 block.column("doc_id"), pa.array(np.diff(np.append(token_starts, len(tokens)))), pa.array(np.add.reduceat(known.astype(np.int64), token_starts)),
                 pa.array(np.full(len(ends), total, np.int64)), pa.array(np.add.reduceat(base, token_starts)), pa.array(np.add.reduceat(logs, token_starts)),

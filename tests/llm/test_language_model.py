@@ -25,13 +25,13 @@ def test_word_counts_match_a_plain_computation(spark):
         assert row.base_score == pytest.approx(sum(math.log10((seen[x] + 1) / (total + distinct + 1)) for x in own))
 
 
-def test_probabilities_of_different_texts_stay_below_one(spark):
-    docs = spark.createDataFrame([(i, "abc abd abc bca ab " * (i + 1)) for i in range(20)], "doc_id long, text string")
-    # Different one-word texts exclude each other, so their probabilities can't add up to more than one.
-    letters = [chr(c) for c in range(33, 127) if not "A" <= chr(c) <= "Z"]
-    probes = spark.createDataFrame([(1000 + i, "ab" + c) for i, c in enumerate(["", *letters])], "doc_id long, text string")
-    scores = [10**r.score for r in score_texts(docs.unionAll(probes), "doc_id < 1000").where("doc_id >= 1000").collect()]
-    assert all(0 < x < 1 for x in scores) and sum(scores) < 1
+def test_different_texts_exclude_each_other(spark):
+    words = ["red", "blue", "green", "sea", "sky"]
+    docs = spark.createDataFrame([(i, " ".join(words[i * j % 5] for j in range(1, 4 + i % 3))) for i in range(40)], "doc_id long, text string")
+    probes = [(1000, ""), *((1001 + i, w) for i, w in enumerate([*words, "unseen"]))]
+    found = {r.doc_id: 10**r.score for r in score_texts(docs.unionAll(spark.createDataFrame(probes, "doc_id long, text string")), "doc_id < 1000").where("doc_id >= 1000").collect()}
+    # Different texts exclude each other, so their probabilities can't add up to more than one.
+    assert all(0 < p < 1 for p in found.values()) and sum(found.values()) < 1
 
 
 def test_held_out_texts_are_likelier_than_under_word_frequencies(spark):
@@ -43,5 +43,5 @@ def test_held_out_texts_are_likelier_than_under_word_frequencies(spark):
 def test_empty_training_and_table(spark):
     docs = spark.createDataFrame([(1, "ab"), (2, "")], "doc_id long, text string")
     found = {r.doc_id: r for r in score_texts(docs, "false").collect()}
-    assert found[1].score == pytest.approx(-4 * math.log10(256)) and found[1].n_known == found[1].train_tokens == 0
+    assert found[1].score == 0 and found[1].n_known == found[1].train_tokens == 0
     assert score_texts(docs.limit(0), "true").count() == 0
