@@ -7,12 +7,15 @@ never sees more than one row per (period, user).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import TimeLike, event_date, hour_minute, slot_start
 from feedlens.operators.periods import closed_slots
 
+#: Registers of a distinct-count sketch as a power of two: about 2% standard error for large sets.
+SKETCH_LOG2_SIZE = 12
+
 SENT_KEYS = ["date", "user_id", "gender", "age", "os"]
 
 
@@ -32,15 +35,20 @@ def messages_received_daily(messages: DataFrame) -> DataFrame:
     )
 
 
-def _sent_per_user_day(messages: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
-    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
+def approximate_distinct(column: str) -> Column:
+    """Distinct values by a sketch that stores small sets as they are, so a handful is counted exactly."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_LOG2_SIZE)))
+
+
+def _sent_per_user_day(messages: DataFrame, approx: bool = False) -> DataFrame:
+    distinct = approximate_distinct if approx else F.count_distinct
     return messages.groupBy(event_date().alias("date"), "user_id").agg(
         F.count(F.lit(1)).alias("messages_sent"), distinct("receiver_id").alias("users_sent")
     )
 
 
-def _received_per_user_day(messages: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
-    distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
+def _received_per_user_day(messages: DataFrame, approx: bool = False) -> DataFrame:
+    distinct = approximate_distinct if approx else F.count_distinct
     return (
         messages.where(F.col("receiver_id").isNotNull())
         .groupBy(event_date().alias("date"), F.col("receiver_id").alias("user_id"))
@@ -51,20 +59,20 @@ def _received_per_user_day(messages: DataFrame, approx: bool = False, rsd: float
 MESSENGER_COUNTS = ["messages_sent", "users_sent", "messages_received", "users_received"]
 
 
-def messenger_user_daily(messages: DataFrame, approx: bool = False, rsd: float = 0.02, join_on: str = "period_user") -> DataFrame:
+def messenger_user_daily(messages: DataFrame, approx: bool = False, join_on: str = "period_user") -> DataFrame:
     """Per (date, user): messages sent and received, distinct recipients and senders.
 
     Sent and received activity are joined on date and user, so counts never
     pair across days.  ``join_on='user'`` returns the join on user alone
     (:func:`messenger_user_daily_by_user`) instead.  ``approx=True`` replaces the distinct counts by
-    HyperLogLog++ estimates with relative standard deviation ``rsd``.
+    estimates from :func:`approximate_distinct`.
     """
     if join_on == "user":
         return messenger_user_daily_by_user(messages)
     if join_on != "period_user":
         raise ValueError(f"join_on must be 'period_user' or 'user', not {join_on!r}")
-    sent = _sent_per_user_day(messages, approx, rsd)
-    received = _received_per_user_day(messages, approx, rsd)
+    sent = _sent_per_user_day(messages, approx)
+    received = _received_per_user_day(messages, approx)
     joined = sent.join(received, ["date", "user_id"], "full")
     return joined.select(
         "date", "user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in MESSENGER_COUNTS]

@@ -102,13 +102,13 @@ def messenger_user_daily_by_user(spark: SparkSession, data_dir: str, as_of: Time
     return msg_ops.messenger_user_daily_by_user(_messages(Workspace(spark, data_dir), as_of, days))
 
 
-def contacts_approx(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS, rsd: float = 0.02) -> DataFrame:
-    """Messenger user-days with HyperLogLog++ counts of recipients and senders; message counts exact.
+def contacts_approx(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, days: int = PRODUCT_REPORT_DAYS) -> DataFrame:
+    """Messenger user-days with approximate counts of recipients and senders; message counts exact.
 
-    A sketch holds a full register array per (date, user) group, about 5 KB at
-    ``rsd=0.02``; three standard deviations stay near 6%.
+    A sketch keeps a few contacts as they are, so most users' counts are exact and their
+    sketches small; for large sets three standard deviations stay near 6%.
     """
-    out = msg_ops.messenger_user_daily(_messages(Workspace(spark, data_dir), as_of, days), approx=True, rsd=rsd)
+    out = msg_ops.messenger_user_daily(_messages(Workspace(spark, data_dir), as_of, days), approx=True)
     return out.select("date", "user_id", "messages_sent", "users_sent", "messages_received", "users_received")
 
 

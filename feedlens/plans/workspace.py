@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import checkpoint_root, output_path, output_root
+from feedlens.session import checkpoint_root, event_date_column, output_path, output_root
 from feedlens.sources.logs import read_experiments, read_feed, read_messages
 from feedlens.sources.tables import LogTables
 
@@ -43,10 +43,10 @@ class Workspace:
         return "/".join([checkpoint_root(self.spark), "feedlens", self.key, sink, *parts])
 
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.tables.feed)
+        return read_feed(self.spark, self.tables.feed, event_date_column(self.spark))
 
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.tables.messages)
+        return read_messages(self.spark, self.tables.messages, event_date_column(self.spark))
 
     def experiments(self) -> DataFrame:
         return read_experiments(self.spark, self.tables.experiments)

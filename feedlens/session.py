@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.feedlens.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+EVENT_DATE_KEY = "spark.feedlens.log.event.date"
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,6 +42,11 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def event_date_column(spark: SparkSession) -> str | None:
+    """The logs' partition column of event dates, if the session names one."""
+    return _conf(spark, EVENT_DATE_KEY)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables the jobs publish (outbox, results, stores, exports)."""
     root = _conf(spark, OUTPUT_DIR_KEY)

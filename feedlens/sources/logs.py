@@ -55,36 +55,35 @@ def check_schema(stored: T.StructType, declared: T.StructType, table: str = "tab
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-# A log stored in date partitions (folders like date=2026-03-07) keeps that
-# column as ``log_date``; period filters then also prune partitions.
+# The column that names a row's event date, where a log is stored in partitions of it.
 LOG_DATE = "log_date"
-DATE_PARTITION_NAMES = ("date", "dt", "event_date")
 
 
-def read_declared(spark: SparkSession, path: str, declared: T.StructType, table: str = "table") -> DataFrame:
+def read_declared(
+    spark: SparkSession, path: str, declared: T.StructType, table: str = "table", event_date: str | None = None
+) -> DataFrame:
     """Read a parquet table, check it against ``declared`` and return those columns.
 
-    A date partition column of the stored table is kept as ``log_date``.
+    ``event_date`` names a partition column that holds the date of each row's event time.  It is
+    kept as ``log_date``, and period filters then skip whole partitions.  Never name an arrival
+    date: rows that arrive on a later day would be lost.
     """
     df = spark.read.parquet(path)
     check_schema(df.schema, declared, table)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
-    declared_names = set(declared.fieldNames())
-    for name in DATE_PARTITION_NAMES:
-        if name in df.columns and name not in declared_names:
-            cols.append(F.col(name).cast("date").alias(LOG_DATE))
-            break
+    if event_date:
+        cols.append(F.col(event_date).cast("date").alias(LOG_DATE))
     return df.select(cols)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, event_date: str | None = None) -> DataFrame:
     """The feed log with its declared columns."""
-    return read_declared(spark, path, schemas.FEED_LOG, "feed_actions")
+    return read_declared(spark, path, schemas.FEED_LOG, "feed_actions", event_date)
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, event_date: str | None = None) -> DataFrame:
     """The message log with its declared columns, the receiver renamed ``receiver_id``."""
-    df = read_declared(spark, path, schemas.MESSAGE_LOG, "message_actions")
+    df = read_declared(spark, path, schemas.MESSAGE_LOG, "message_actions", event_date)
     return df.withColumnRenamed("reciever_id", "receiver_id")
 
 

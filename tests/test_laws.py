@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as exp_ops
 from feedlens.operators import resampling as rs
-from feedlens.plans import alerts, experiments, feed_reports, ingest, product_reports
+from feedlens.plans import alerts, experiments, feed_reports, ingest, product_reports, workspace
 from feedlens.plans.workspace import Workspace
 
 
@@ -196,24 +196,40 @@ def test_feed_scan_plan_pushes_filters(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,action:string,time:timestamp_ntz>" in plan
 
 
-def test_date_partitioned_logs_are_pruned(spark, sf0001, tmp_path):
-    import shutil
+def partitioned_logs(spark, source, folder, column, by):
+    """A copy of the logs with both partitioned by a date column named ``column``."""
+    for name in ("feed_actions", "message_actions"):
+        log = spark.read.parquet(f"{source}/{name}.parquet")
+        log.withColumn(column, F.to_date(by)).write.partitionBy(column).parquet(str(folder / f"{name}.parquet"))
+    spark.read.parquet(f"{source}/experiments.parquet").write.parquet(str(folder / "experiments.parquet"))
 
-    folder = tmp_path / "partitioned"
-    folder.mkdir()
-    feed = spark.read.parquet(f"{sf0001}/feed_actions.parquet")
-    feed.withColumn("date", F.to_date("time")).write.partitionBy("date").parquet(str(folder / "feed_actions.parquet"))
-    for name in ("message_actions", "experiments"):
-        source = f"{sf0001}/{name}.parquet"
-        copy = shutil.copytree if os.path.isdir(source) else shutil.copyfile
-        copy(source, folder / f"{name}.parquet")
+
+def test_logs_partitioned_by_arrival_keep_their_late_rows(spark, sf001, tmp_path):
+    partitioned_logs(spark, sf001, tmp_path, "dt", "insert_time")
+    for job in (feed_reports.feed_daily_kpis, product_reports.messages_sent_daily):
+        assert sorted(map(tuple, job(spark, str(tmp_path)).collect()), key=repr) == sorted(map(tuple, job(spark, sf001).collect()), key=repr)
+
+
+def test_approximate_contacts_stay_close_to_exact_counts(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = Workspace(spark, data).messages().groupBy(F.to_date("time").alias("date"), "user_id").agg(F.count_distinct("receiver_id").alias("exact"))
+    found = product_reports.contacts_approx(spark, data).where("messages_sent > 0").join(exact, ["date", "user_id"])
+    assert found.count() > 0 and found.where("abs(users_sent - exact) > 0.15 * exact").count() == 0
+
+
+def test_logs_partitioned_by_a_named_event_date_are_pruned(spark, sf0001, tmp_path, monkeypatch):
+    folder = tmp_path
+    partitioned_logs(spark, sf0001, folder, "date", "time")
+    plain = {job: sorted(map(tuple, job(spark, sf0001).collect())) for job in (feed_reports.feed_daily_kpis, experiments.user_metrics)}
+    columns = ingest.feed_scan(spark, sf0001).columns
+    monkeypatch.setattr(workspace, "event_date_column", lambda _: "date")
     got = feed_reports.feed_daily_kpis(spark, str(folder))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feed_reports.feed_daily_kpis(spark, sf0001).collect()))
-    assert ingest.feed_scan(spark, str(folder)).columns == ingest.feed_scan(spark, sf0001).columns
+    assert sorted(map(tuple, got.collect())) == plain[feed_reports.feed_daily_kpis]
+    assert ingest.feed_scan(spark, str(folder)).columns == columns
     units = experiments.user_metrics(spark, str(folder))
-    assert sorted(map(tuple, units.collect())) == sorted(map(tuple, experiments.user_metrics(spark, sf0001).collect()))
+    assert sorted(map(tuple, units.collect())) == plain[experiments.user_metrics]
 
 
 def test_scan_refuses_a_mismatched_schema(spark, tmp_path):
