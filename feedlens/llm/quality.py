@@ -8,6 +8,7 @@ blocks, and the nearest ones vote with their cosine as weight.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,7 +94,10 @@ class QualityModel:
 def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Square roots of relative counts times rarity: long texts don't outweigh short ones."""
     total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.sqrt(counts / total) * rarity
+    share = counts / total
+    np.sqrt(share, out=share)
+    share *= rarity
+    return share
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -111,7 +115,8 @@ def fit_model(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
     background = (BACKGROUND * good.sum(axis=0) / max(good.sum(), 1)).astype(np.float32)
     terms = weighted(counts + background, rarity.astype(np.float32))
     used = np.flatnonzero(texts_with)
-    values, basis = np.linalg.eigh(terms[:, used].T @ terms[:, used])
+    seen = terms[:, used]
+    values, basis = np.linalg.eigh(seen.T @ seen)
     directions = np.zeros((FEATURES, min(DIMENSIONS, len(values)) or 1), dtype=np.float32)
     if len(used):
         directions[used] = basis[:, ::-1][:, : directions.shape[1]]
@@ -129,11 +134,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[np.n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, ends in text_blocks(batches):
             counts = kind_counts(data, ends)
-            packed = pa.array([row.astype("<u4").tobytes() for row in counts], pa.binary())
+            packed = pa.array([zlib.compress(row.astype("<u4").tobytes(), 1) for row in counts], pa.binary())
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("label"), packed], ["doc_id", "label", "counts"])
 
     rows = texts.mapInArrow(count, "doc_id long, label int, counts binary").orderBy("doc_id").limit(size).collect()
-    counts = np.stack([np.frombuffer(r.counts, "<u4") for r in rows]).astype(np.float32) if rows else np.zeros((0, FEATURES), np.float32)
+    counts = np.zeros((len(rows), FEATURES), np.float32)
+    for count, row in zip(counts, rows, strict=True):
+        count[:] = np.frombuffer(zlib.decompress(row.counts), "<u4")
     return counts, np.array([r.label for r in rows], dtype=np.float64)
 
 
