@@ -1,15 +1,16 @@
-"""Log probabilities of texts under an interpolated modified Kneser-Ney n-gram model.
+"""Log probabilities of texts under an interpolated modified Kneser-Ney model of word pairs.
 
-Spark counts the words and word pairs of all training texts and joins the orders into final
-probabilities.  These are stored as arrays sorted by a hash of the n-gram, which workers map
-into memory: only the pages that they touch are loaded.
+Tasks count words and word pairs and pass them on as sorted runs, so a pair is shuffled once,
+in about eight bytes.  The tasks that merge these runs store the counts as arrays sorted by
+hash in the shared folder.  Workers map the arrays into memory, which loads only the pages that
+they touch, and work out each probability from the counts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,142 +21,219 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common import mixed, scratch_path, text_blocks, words, written
 
-#: Words of the longest n-gram, and the bits that stand for each of them in its key.
-ORDER = 2
-WORD_BITS = 31
-#: Entries of one array file.
-FILE_ROWS = 8_000_000
-#: Distinct keys a task gathers before it passes their counts on.
-TALLY_KEYS = 3_000_000
+#: Bytes of training text for one part of the arrays, which bounds what one task merges.
+PART_BYTES = 32_000_000
+#: Words a task gathers before it passes their counts on.
+RUN_TOKENS = 4_000_000
 END_WORD = mixed(np.array([2**40 + 1], np.uint64))[0]
-WORD_COUNTS = 0
+
+#: The stored tables and their columns.  HALVES has, for the 32 bits that stand for a word in a pair: different
+#: words before it; words after it; different words that come after it once, twice and more often.
+WORDS, PAIRS, HALVES = "words", "pairs", "halves"
+COLUMNS = {WORDS: 1, PAIRS: 1, HALVES: 5}
+HALF_BITS = np.uint64(32)
+#: An odd factor spreads keys over all parts; its inverse brings them back.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+
+RUNS = "name string, part int, keys binary, counts binary"
+RUN_FIELDS = ["name", "part", "keys", "counts"]
 
 
 def word_keys(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of each text's words and its end, and where each text starts."""
     starts, _, fingerprints = words(data, ends)
     last = np.searchsorted(starts, ends)
-    return np.insert(fingerprints, last, END_WORD).view(np.int64), np.append(0, last[:-1]) + np.arange(len(ends))
+    return np.insert(fingerprints, last, END_WORD), np.append(0, last[:-1]) + np.arange(len(ends))
 
 
-def ngram_keys(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each token; before a text's first token stand ends."""
-    short = (tokens.view(np.uint64) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
-    keys, end = short.copy(), int(END_WORD >> np.uint64(64 - WORD_BITS))
-    for back in range(1, ORDER):
-        keys |= np.where(place >= back, np.roll(short, back), end) << (WORD_BITS * back)
-    return keys
+def word_before(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The word before each token; before a text's first one stands an end."""
+    before = np.roll(tokens, 1)
+    before[starts] = END_WORD
+    return before
 
 
-def tally(texts: DataFrame, keys_of: Callable) -> DataFrame:
-    """key and c: how often each key occurs in all texts, counted in tasks before the shuffle."""
+def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return ((before >> HALF_BITS << HALF_BITS) | (tokens >> HALF_BITS)) * SPREAD
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for _, data, ends in text_blocks(batches):
-            new, times = np.unique(keys_of(data, ends), return_counts=True)
-            merged = np.concatenate([keys, new])
-            keys, place = np.unique(merged, return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, times]), len(keys)).astype(np.int64)
-            if len(keys) > TALLY_KEYS:
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "c"])
-                keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "c"])
-
-    return texts.mapInArrow(run, "key long, c long").groupBy("key").agg(F.sum("c").alias("c"))
-
-
-def model_entries(counts: DataFrame, distinct: int) -> DataFrame:
-    """kind, key and value: log10 probability of n-grams (kind n) and log10 back-off of contexts (kind -n)."""
-    orders = {ORDER: written(counts, "ngrams")}
-    for n in range(ORDER - 1, 0, -1):
-        # Lower orders count in how many contexts an n-gram occurs, not how often.
-        shorter = F.col("key").bitwiseAND(F.lit((1 << WORD_BITS * n) - 1))
-        orders[n] = written(orders[n + 1].groupBy(shorter.alias("key")).agg(F.count(F.lit(1)).alias("c")), "ngrams")
-    entries, lower = None, None
-    for n in range(1, ORDER + 1):
-        seen = orders[n].agg(*[F.count_if(F.col("c") == i).alias(f"n{i}") for i in range(1, 5)]).first()
-        n1, n2, n3, n4 = (max(x, 1) for x in seen)
-        share = n1 / (n1 + 2 * n2)
-        cuts = [min(max(cut, 0.05), i - 0.05) for i, cut in ((1, 1 - 2 * share * n2 / n1), (2, 2 - 3 * share * n3 / n2), (3, 3 - 4 * share * n4 / n3))]
-        cut = F.when(F.col("c") == 1, cuts[0]).when(F.col("c") == 2, cuts[1]).otherwise(cuts[2])
-        grams = orders[n].select("key", "c", F.shiftright("key", WORD_BITS).alias("context"), cut.alias("cut"))
-        contexts = grams.groupBy("context").agg(F.sum("c").alias("total"), (F.sum("cut") / F.sum("c")).alias("left_over"))
-        joined = grams.join(contexts, "context")
-        if n == 1:
-            below = joined.withColumn("lower_p", F.lit(1 / (distinct + 1)))
-        else:
-            below = joined.withColumn("short", F.col("key").bitwiseAND(F.lit((1 << WORD_BITS * (n - 1)) - 1))).join(lower, "short")
-        solved = written(below.select("key", ((F.col("c") - F.col("cut")) / F.col("total") + F.col("left_over") * F.col("lower_p")).alias("p")), "solved")
-        lower = solved.select(F.col("key").alias("short"), F.col("p").alias("lower_p"))
-        rows = solved.select(F.lit(n).alias("kind"), "key", F.log10("p").alias("value"))
-        rows = rows.unionAll(contexts.select(F.lit(-n), "context", F.log10("left_over")))
-        entries = rows if entries is None else entries.unionAll(rows)
-    return entries
+
+def half_keys(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> HALF_BITS) * SPREAD
+
+
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part that holds each key; sorted keys have sorted parts."""
+    return ((keys >> HALF_BITS) * np.uint64(parts) >> HALF_BITS).astype(np.int64)
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their rows of counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> list[tuple]:
+    """Sorted keys and their counts as one row for each part that has any."""
+    cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
+    return [(name, part, keys[a:b].tobytes(), counts[a:b].tobytes()) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
 
 
 @dataclass
-class StoredArrays:
-    """Sorted hash arrays in the shared folder: for each kind, one file for each remainder of the hash."""
+class StoredCounts:
+    """Sorted hash arrays in the shared folder: a file for each table and part, with its keys and then its counts."""
 
     uri: str
-    files: int
-    is_local: bool
-
-    def path(self, kind: int, part: int) -> str:
-        name = f"{kind}_{part}.npy"
-        return f"{FileSystem.from_uri(self.uri)[1]}/{name}" if self.is_local else SparkFiles.get(name)
-
-    def open(self, kind: int) -> list[np.ndarray | None]:
-        return [np.load(p, mmap_mode="r") if os.path.exists(p := self.path(kind, part)) else None for part in range(self.files)]
-
-
-def look_up(arrays: list[np.ndarray | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each key, and whether it is stored."""
-    hashes, values, found = mixed(keys.view(np.uint64)), np.zeros(len(keys)), np.zeros(len(keys), bool)
-    for part, array in enumerate(arrays):
-        rows = np.flatnonzero(hashes % np.uint64(len(arrays)) == part) if len(arrays) > 1 else slice(None)
-        if array is not None and len(hashes[rows]):
-            place = np.minimum(np.searchsorted(array["hash"], hashes[rows]), len(array) - 1)
-            found[rows] = array["hash"][place] == hashes[rows]
-            values[rows] = np.where(found[rows], array["value"][place], 0)
-    return values, found
-
-
-def store(entries: DataFrame) -> StoredArrays:
-    """Write kind, key, value rows as sorted hash arrays that every worker can map."""
-    spark = entries.sparkSession
-    entries = written(entries, "entries")
-    files = max(1, -(-entries.count() // FILE_ROWS))
-    uri = scratch_path(spark, "model")
-    uri = uri if "://" in uri or uri.startswith("file:") else f"file://{uri}"
-    target = StoredArrays(uri, files, isinstance(FileSystem.from_uri(uri)[0], LocalFileSystem))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = mixed(batch.column("key").to_numpy().view(np.uint64))
-            part = (hashes % np.uint64(files)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(part), pa.array(hashes.view(np.int64)), batch.column("value")], ["kind", "part", "hash", "value"])
-
-    def save(table: pa.Table) -> pa.Table:
-        rows = np.zeros(table.num_rows, [("hash", "<u8"), ("value", "<f8")])
-        rows["hash"], rows["value"] = table["hash"].to_numpy().view(np.uint64), table["value"].to_numpy()
-        system, folder = FileSystem.from_uri(uri)
-        name = f"{folder}/{table['kind'][0]}_{table['part'][0]}.npy"
-        attempt = f"{name}.{os.getpid()}.{os.urandom(4).hex()}"
+    parts: int
+    opened: dict = field(default_factory=dict)
+
+    @property
+    def is_local(self) -> bool:
+        return isinstance(FileSystem.from_uri(self.uri)[0], LocalFileSystem)
+
+    def save(self, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Write one part; a repeated attempt replaces it with the same rows."""
+        system, folder = FileSystem.from_uri(self.uri)
+        attempt = f"{folder}/attempt-{os.urandom(8).hex()}"
         system.create_dir(folder)
         with system.open_output_stream(attempt) as file:
-            np.lib.format.write_array_header_1_0(file, np.lib.format.header_data_from_array_1_0(rows))
-            file.write(np.sort(rows, order="hash").tobytes())
-        system.move(attempt, name)
-        return pa.table([pa.array([f"{table['kind'][0]}_{table['part'][0]}.npy"])], ["file"])
+            file.write(keys.tobytes())
+            file.write(counts.astype(np.float32 if name == PAIRS else np.float64).tobytes())
+        system.move(attempt, f"{folder}/{name}-{part}")
+
+    def open(self, name: str, part: int) -> tuple[np.ndarray, np.ndarray]:
+        if (name, part) not in self.opened:
+            file = f"{name}-{part}"
+            path = f"{FileSystem.from_uri(self.uri)[1]}/{file}" if self.is_local else SparkFiles.get(file)
+            kind, width = np.dtype(np.float32 if name == PAIRS else np.float64), COLUMNS[name]
+            data = np.memmap(path, np.uint8, "r") if os.path.exists(path) else np.zeros(0, np.uint8)
+            rows = len(data) // (8 + kind.itemsize * width)
+            self.opened[name, part] = data[: rows * 8].view(np.uint64), data[rows * 8 :].view(kind).reshape(rows, width)
+        return self.opened[name, part]
+
+    def look_up(self, name: str, keys: np.ndarray) -> np.ndarray:
+        """The stored counts of each key; zeros where it has none."""
+        wanted, place = np.unique(keys, return_inverse=True)
+        found = np.zeros((len(wanted), COLUMNS[name]))
+        cuts = np.searchsorted(part_of(wanted, self.parts), np.arange(self.parts + 1))
+        for part in np.flatnonzero(np.diff(cuts)):
+            stored, counts = self.open(name, int(part))
+            if len(stored):
+                own = wanted[cuts[part] : cuts[part + 1]]
+                at = np.minimum(np.searchsorted(stored, own), len(stored) - 1)
+                found[cuts[part] : cuts[part + 1]] = np.where((stored[at] == own)[:, None], counts[at], 0)
+        return found[place]
+
+
+def count_runs(texts: DataFrame, parts: int) -> DataFrame:
+    """Words and word pairs of all texts, counted within tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for name, column in ((WORDS, 0), (PAIRS, 1)):
+                keys, counts = np.unique(np.concatenate([x[column] for x in held]), return_counts=True)
+                for row in as_runs(name, keys, counts, parts):
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], RUN_FIELDS).cast(RUN_SCHEMA)
 
-    saved = entries.mapInArrow(hashed, "kind int, part int, hash long, value double").groupBy("kind", "part").applyInArrow(save, "file string")
-    for row in saved.collect():
-        if not target.is_local:
-            spark.sparkContext.addFile(f"{uri}/{row.file}")
-    return target
+        for _, data, ends in text_blocks(batches):
+            tokens, starts = word_keys(data, ends)
+            held.append((tokens, pair_keys(word_before(tokens, starts), tokens)))
+            size += len(tokens)
+            if size >= RUN_TOKENS:
+                yield from counted()
+                held, size = [], 0
+        if held:
+            yield from counted()
+
+    return texts.mapInArrow(run, RUNS)
+
+
+RUN_SCHEMA = pa.schema([("name", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+#: Rows, sum of the first column, and how many rows have 1, 2, 3 and 4 there.
+SUMMARY = ["n", "total", "n1", "n2", "n3", "n4"]
+
+
+def merge_runs(runs: DataFrame, stored: StoredCounts) -> DataFrame:
+    """Store the sums of all runs.  Returns a summary of each part (keys NULL), and runs of HALVES from pairs."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        name, part = table["name"][0].as_py(), table["part"][0].as_py()
+        joined = lambda column, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[column]])
+        keys, counts = summed(joined("keys", np.uint64), joined("counts", np.int64).reshape(-1, COLUMNS[name]))
+        stored.save(name, part, keys, counts)
+        first = counts[:, 0]
+        rows = [(name, part, None, None, [len(keys), int(first.sum()), *(int((first == i).sum()) for i in range(1, 5))])]
+        if name == PAIRS:
+            both, one, none = keys * GATHER, np.ones_like(first), np.zeros_like(first)
+            after = summed((both & np.uint64(2**32 - 1)) * SPREAD, np.stack([one, none, none, none, none], axis=1))
+            before = summed((both >> HALF_BITS) * SPREAD, np.stack([none, first, first == 1, first == 2, first > 2], axis=1).astype(np.int64))
+            halves = summed(np.concatenate([after[0], before[0]]), np.concatenate([after[1], before[1]]))
+            rows += [(*run, None) for run in as_runs(HALVES, *halves, stored.parts)]
+        return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), out, strict=True)], schema=out)
+
+    out = RUN_SCHEMA.append(pa.field("summary", pa.list_(pa.int64())))
+    return written(runs.groupBy("name", "part").applyInArrow(merge, f"{RUNS}, summary array<long>"), "counts")
+
+
+def summary(merged: DataFrame, name: str) -> dict[str, int]:
+    sums = [F.coalesce(F.sum(F.col("summary")[i]), F.lit(0)).alias(x) for i, x in enumerate(SUMMARY)]
+    return merged.where((F.col("name") == name) & F.col("summary").isNotNull()).agg(*sums).first().asDict()
+
+
+def discounts(seen: dict[str, int]) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and more, by how many n-grams occur once to four times."""
+    n1, n2, n3, n4 = (max(seen[f"n{i}"], 1) for i in range(1, 5))
+    share = n1 / (n1 + 2 * n2)
+    cuts = 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3
+    return np.array([0, *(min(max(cut, 0.05), i - 0.05) for i, cut in enumerate(cuts, 1))])
+
+
+@dataclass
+class PairModel:
+    """Probability of a word after another: discounted pair counts, then different words before it, then all words alike."""
+
+    stored: StoredCounts
+    tokens: int
+    distinct: int
+    pair_cuts: np.ndarray
+    half_cuts: np.ndarray
+    pairs: int
+    left_over: float
+
+    def log_probabilities(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        before = word_before(tokens, starts)
+        halves = self.stored.look_up(HALVES, np.append(half_keys(tokens), half_keys(np.array([END_WORD]))))
+        contexts, follows = halves[:-1, 0], np.roll(halves[:-1, 1:], 1, axis=0)
+        follows[starts] = halves[-1, 1:]
+        cut = self.half_cuts[np.minimum(contexts, 3).astype(np.int64)]
+        lower = (contexts - cut) / max(self.pairs, 1) + self.left_over / (self.distinct + 1)
+        count = self.stored.look_up(PAIRS, pair_keys(before, tokens))[:, 0]
+        own = count - self.pair_cuts[np.minimum(count, 3).astype(np.int64)]
+        total = follows[:, 0]
+        return np.log10(np.where(total > 0, (own + follows[:, 1:] @ self.pair_cuts[1:] * lower) / np.maximum(total, 1), lower))
+
+
+def fit_model(texts: DataFrame) -> PairModel:
+    """Count all of ``texts`` and store the model in the shared folder."""
+    spark = texts.sparkSession
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
+    uri = scratch_path(spark, "model")
+    stored = StoredCounts(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}", max(1, -(-size // PART_BYTES)))
+    merged = merge_runs(count_runs(texts, stored.parts), stored)
+    halves = merge_runs(merged.where("keys IS NOT NULL").drop("summary"), stored)
+    if not stored.is_local:
+        for row in merged.unionAll(halves).where("summary IS NOT NULL").select("name", "part").toLocalIterator():
+            spark.sparkContext.addFile(f"{stored.uri}/{row.name}-{row.part}")
+    all_words, all_pairs, seen = summary(merged, WORDS), summary(merged, PAIRS), summary(halves, HALVES)
+    cuts = discounts(seen)
+    # Every word of a training text comes after another or an end, so each has a word before it.
+    taken = cuts[1] * seen["n1"] + cuts[2] * seen["n2"] + cuts[3] * (seen["n"] - seen["n1"] - seen["n2"])
+    left_over = taken / seen["total"] if seen["total"] else 1.0
+    return PairModel(stored, all_words["total"], all_words["n"], discounts(all_pairs), cuts, seen["total"], left_over)
 
 
 def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,35 +241,22 @@ def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col
 
     ``train_on`` is a SQL condition on doc_id.  Returns doc_id, n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (smoothed word frequencies) and
-    score (the n-gram model).  NULL texts count as empty and hold just the end.  Repeated rows
+    score (the pair model).  NULL texts count as empty and hold just the end.  Repeated rows
     count each time.  All words unseen in training share one probability.  Without training
     texts there is no other word, so every score is 0.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    training = texts.where(train_on)
-    word_counts = written(tally(training, lambda data, ends: word_keys(data, ends)[0]), "words")
-    total, distinct = word_counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    grams = tally(training, lambda data, ends: ngram_keys(*word_keys(data, ends)))
-    entries = model_entries(grams, distinct).unionAll(word_counts.select(F.lit(WORD_COUNTS), "key", F.col("c").cast("double")))
-    stored = store(entries)
+    model = fit_model(texts.where(train_on))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = {kind: stored.open(kind) for kind in range(-ORDER, ORDER + 1)}
         for block, data, ends in text_blocks(batches):
-            tokens, token_starts = word_keys(data, ends)
-            counts, known = look_up(arrays[WORD_COUNTS], tokens)
-            base = np.log10((counts + 1) / (total + distinct + 1))
-            keys = ngram_keys(tokens, token_starts)
-            logs, open_rows = np.zeros(len(keys)), np.arange(len(keys))
-            for n in range(ORDER, 0, -1):
-                own = keys[open_rows] & ((1 << WORD_BITS * n) - 1)
-                values, found = look_up(arrays[n], own)
-                logs[open_rows] += np.where(found, values, look_up(arrays[-n], own >> WORD_BITS)[0] if not found.all() else 0)
-                open_rows = open_rows[~found]
-            logs[open_rows] -= np.log10(distinct + 1)
+            tokens, starts = word_keys(data, ends)
+            counts = model.stored.look_up(WORDS, tokens)[:, 0]
+            base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
             columns = [
-                block.column("doc_id"), pa.array(np.diff(np.append(token_starts, len(tokens)))), pa.array(np.add.reduceat(known.astype(np.int64), token_starts)),
-                pa.array(np.full(len(ends), total, np.int64)), pa.array(np.add.reduceat(base, token_starts)), pa.array(np.add.reduceat(logs, token_starts)),
+                block.column("doc_id"), pa.array(np.diff(np.append(starts, len(tokens)))), pa.array(np.add.reduceat((counts > 0).astype(np.int64), starts)),
+                pa.array(np.full(len(ends), model.tokens, np.int64)), pa.array(np.add.reduceat(base, starts)),
+                pa.array(np.add.reduceat(model.log_probabilities(tokens, starts), starts)),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
