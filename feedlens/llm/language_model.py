@@ -8,6 +8,7 @@ they touch, and work out each probability from the counts.
 
 from __future__ import annotations
 
+import mmap
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from feedlens.llm.common import mixed, scratch_path, text_blocks, words, written
 
 #: Bytes of training text for one part of the arrays, which bounds what one task merges.
-PART_BYTES = 32_000_000
+PART_BYTES = 12_000_000
 #: Words a task gathers before it passes their counts on.
-RUN_TOKENS = 4_000_000
+RUN_TOKENS = 3_000_000
 END_WORD = mixed(np.array([2**40 + 1], np.uint64))[0]
 
 #: The stored tables and their columns.  HALVES has, for the 32 bits that stand for a word in a pair: different
@@ -81,6 +82,21 @@ def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> list
     return [(name, part, keys[a:b].tobytes(), counts[a:b].tobytes()) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
 
 
+def mapped(path: str) -> np.ndarray:
+    """The bytes of a file, loaded as they are touched; holds no file open, however many there are."""
+    with open(path, "rb") as file:
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8)
+
+
+def half_counts(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What HALVES holds for the words of distinct pairs, from how often each pair occurs."""
+    both = pairs * GATHER
+    halves, place = np.unique(np.concatenate([both << HALF_BITS >> HALF_BITS, both >> HALF_BITS]) * SPREAD, return_inverse=True)
+    after, before = place[: len(both)], place[len(both) :]
+    columns = [(after, None), (before, times), (before, times == 1), (before, times == 2), (before, times > 2)]
+    return halves, np.stack([np.bincount(at, weights, len(halves)).astype(np.int64) for at, weights in columns], axis=1)
+
+
 @dataclass
 class StoredCounts:
     """Sorted hash arrays in the shared folder: a file for each table and part, with its keys and then its counts."""
@@ -108,7 +124,7 @@ class StoredCounts:
             file = f"{name}-{part}"
             path = f"{FileSystem.from_uri(self.uri)[1]}/{file}" if self.is_local else SparkFiles.get(file)
             kind, width = np.dtype(np.float32 if name == PAIRS else np.float64), COLUMNS[name]
-            data = np.memmap(path, np.uint8, "r") if os.path.exists(path) else np.zeros(0, np.uint8)
+            data = mapped(path) if os.path.exists(path) else np.zeros(0, np.uint8)
             rows = len(data) // (8 + kind.itemsize * width)
             self.opened[name, part] = data[: rows * 8].view(np.uint64), data[rows * 8 :].view(kind).reshape(rows, width)
         return self.opened[name, part]
@@ -168,11 +184,7 @@ def merge_runs(runs: DataFrame, stored: StoredCounts) -> DataFrame:
         first = counts[:, 0]
         rows = [(name, part, None, None, [len(keys), int(first.sum()), *(int((first == i).sum()) for i in range(1, 5))])]
         if name == PAIRS:
-            both, one, none = keys * GATHER, np.ones_like(first), np.zeros_like(first)
-            after = summed((both & np.uint64(2**32 - 1)) * SPREAD, np.stack([one, none, none, none, none], axis=1))
-            before = summed((both >> HALF_BITS) * SPREAD, np.stack([none, first, first == 1, first == 2, first > 2], axis=1).astype(np.int64))
-            halves = summed(np.concatenate([after[0], before[0]]), np.concatenate([after[1], before[1]]))
-            rows += [(*run, None) for run in as_runs(HALVES, *halves, stored.parts)]
+            rows += [(*run, None) for run in as_runs(HALVES, *half_counts(keys, first), stored.parts)]
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), out, strict=True)], schema=out)
 
     out = RUN_SCHEMA.append(pa.field("summary", pa.list_(pa.int64())))
