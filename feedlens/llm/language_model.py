@@ -1,7 +1,7 @@
 """Log probabilities of texts under an interpolated modified Kneser-Ney model of word pairs.
 
 Tasks count words and word pairs and pass them on as sorted runs, so a pair is shuffled once,
-in about eight bytes.  The tasks that merge these runs store the counts as arrays sorted by
+in about six bytes.  The tasks that merge these runs store the counts as arrays sorted by
 hash in the shared folder.  Workers map the arrays into memory, which loads only the pages that
 they touch, and work out each probability from the counts.
 """
@@ -76,10 +76,20 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers with all first bytes first, then all second ones: small numbers then compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def unpacked(data: pa.Scalar, kind: type, width: int) -> np.ndarray:
+    """The rows that went into ``packed``."""
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8 * width, -1).T).view(kind)
+
+
 def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> list[tuple]:
-    """Sorted keys and their counts as one row for each part that has any."""
+    """Sorted keys, as steps from one to the next, and their counts: one row for each part that has any."""
     cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
-    return [(name, part, keys[a:b].tobytes(), counts[a:b].tobytes()) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+    return [(name, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b])) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
 
 
 def mapped(path: str) -> np.ndarray:
@@ -178,8 +188,8 @@ def merge_runs(runs: DataFrame, stored: StoredCounts) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         name, part = table["name"][0].as_py(), table["part"][0].as_py()
-        joined = lambda column, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[column]])
-        keys, counts = summed(joined("keys", np.uint64), joined("counts", np.int64).reshape(-1, COLUMNS[name]))
+        keys = np.concatenate([np.cumsum(unpacked(x, np.uint64, 1)[:, 0], dtype=np.uint64) for x in table["keys"]])
+        keys, counts = summed(keys, np.concatenate([unpacked(x, np.int64, COLUMNS[name]) for x in table["counts"]]))
         stored.save(name, part, keys, counts)
         first = counts[:, 0]
         rows = [(name, part, None, None, [len(keys), int(first.sum()), *(int((first == i).sum()) for i in range(1, 5))])]
