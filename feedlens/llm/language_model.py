@@ -26,6 +26,8 @@ from feedlens.llm.common import mixed, scratch_path, text_blocks, words, written
 PART_BYTES = 12_000_000
 #: Words a task gathers before it passes their counts on.
 RUN_TOKENS = 3_000_000
+#: Bytes of text that a task works on at once; finding their words takes some fifty times as much memory.
+BLOCK_BYTES = 1_000_000
 END_WORD = mixed(np.array([2**40 + 1], np.uint64))[0]
 
 #: The stored tables and their columns.  HALVES has, for the 32 bits that stand for a word in a pair: different
@@ -86,10 +88,12 @@ def unpacked(data: pa.Scalar, kind: type, width: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8 * width, -1).T).view(kind)
 
 
-def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> list[tuple]:
+def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple]:
     """Sorted keys, as steps from one to the next, and their counts: one row for each part that has any."""
     cuts = np.searchsorted(part_of(keys, parts), np.arange(parts + 1))
-    return [(name, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b])) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+    for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if b > a:
+            yield name, part, packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b])
 
 
 def mapped(path: str) -> np.ndarray:
@@ -165,7 +169,7 @@ def count_runs(texts: DataFrame, parts: int) -> DataFrame:
                 for row in as_runs(name, keys, counts, parts):
                     yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], RUN_FIELDS).cast(RUN_SCHEMA)
 
-        for _, data, ends in text_blocks(batches):
+        for _, data, ends in text_blocks(batches, size=BLOCK_BYTES):
             tokens, starts = word_keys(data, ends)
             held.append((tokens, pair_keys(word_before(tokens, starts), tokens)))
             size += len(tokens)
@@ -271,7 +275,7 @@ def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col
     model = fit_model(texts.where(train_on))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, data, ends in text_blocks(batches):
+        for block, data, ends in text_blocks(batches, size=BLOCK_BYTES):
             tokens, starts = word_keys(data, ends)
             counts = model.stored.look_up(WORDS, tokens)[:, 0]
             base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))
