@@ -14,20 +14,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import as_column, ratio
+from feedlens.functions.columns import as_column, likes, ratio, views
 from feedlens.functions.hashing import hash_bucket
-from feedlens.operators.feed import ARM, unit_metrics, user_metrics
+from feedlens.operators.feed import ARM, user_metrics
 from feedlens.operators.periods import between_dates
 
-# Registry arms are broadcast to the events only up to this many rows.
-MAX_BROADCAST_ARMS = 100_000
-
-
-def broadcast_bounded(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast after checking its row count; larger tables join by shuffle."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 REGISTRY_KEYS = ["experiment_id", "control_group", "treatment_group"]
 
 
@@ -59,9 +50,9 @@ def experiment_spec(registry: DataFrame, experiment_id: int, until: dt.date | No
     return ExperimentSpec(int(r["experiment_id"]), int(r["control_group"]), int(r["treatment_group"]), r["start_date"], end, r["kind"], (r["name"] or "").strip())
 
 
-def experiment_units(feed: DataFrame, spec: ExperimentSpec) -> DataFrame:
-    """Per (arm, user) likes, views, posts and CTR of one experiment, tagged with its registry keys."""
-    units = user_metrics(feed, spec.start, spec.end, [spec.control, spec.treatment])
+def experiment_units(feed: DataFrame, spec: ExperimentSpec, posts: bool = False) -> DataFrame:
+    """Per (arm, user) likes, views, distinct posts if asked for, and CTR of one experiment, tagged with its registry keys."""
+    units = user_metrics(feed, spec.start, spec.end, [spec.control, spec.treatment], posts)
     return units.select(
         F.lit(spec.experiment_id).cast("long").alias("experiment_id"),
         F.lit(spec.control).cast("int").alias("control_group"),
@@ -71,12 +62,11 @@ def experiment_units(feed: DataFrame, spec: ExperimentSpec) -> DataFrame:
 
 
 def registry_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Per (experiment, arm, user) units of every experiment in ``experiments``, in one job.
+    """Per (experiment, arm, user) likes, views and CTR of every experiment in ``experiments``, in one job.
 
-    Each feed row joins the arms it belongs to (a broadcast of the selected
-    registry rows, two per experiment) and is kept when dated inside that
-    experiment's period, so experiments sharing an arm or a period are
-    computed independently.  The scan is first cut to the union of periods.
+    Events are first summed per day, arm and user.  These sums then join the arms of all
+    experiments whose period covers the day, so experiments sharing an arm or a period are
+    computed independently and no single event is joined.
     """
     span = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).collect()[0]
     arms = experiments.select(
@@ -88,9 +78,10 @@ def registry_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     rows = feed
     if span["lo"] is not None:
         rows = between_dates(feed, span["lo"], span["hi"])
-    date = F.to_date("time")
-    joined = rows.join(broadcast_bounded(arms, MAX_BROADCAST_ARMS), ARM, "inner").where(date.between(F.col("start_date"), F.col("end_date")))
-    return unit_metrics(joined, [*REGISTRY_KEYS, ARM])
+    daily = rows.groupBy(F.to_date("time").alias("day"), ARM, "user_id").agg(likes().alias("likes"), views().alias("views"))
+    covered = daily.join(arms, ARM).where(F.col("day").between(F.col("start_date"), F.col("end_date")))
+    units = covered.groupBy(*REGISTRY_KEYS, ARM, "user_id").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    return units.withColumn("ctr", ratio("likes", "views"))
 
 
 def arm_pooled(units: DataFrame, by: Sequence[str], num: str = "likes", den: str = "views") -> DataFrame:

@@ -19,21 +19,25 @@ from feedlens.operators.periods import between_dates, closed_slots, previous_day
 ARM = "exp_group"
 
 
-def user_metrics(feed: DataFrame, start: TimeLike, end: TimeLike, arms: Sequence[int] | None = None) -> DataFrame:
-    """Likes, views, distinct posts and CTR per (arm, user) over [start, end].
+def user_metrics(feed: DataFrame, start: TimeLike, end: TimeLike, arms: Sequence[int] | None = None, posts: bool = True) -> DataFrame:
+    """Likes, views, distinct posts (unless left out) and CTR per (arm, user) over [start, end].
 
     Rows with a NULL arm are left out; a user seen under two arms gets a row in each.
     """
     rows = between_dates(feed, start, end)
     rows = select_arms(rows, arms) if arms is not None else rows.where(F.col(ARM).isNotNull())
-    return unit_metrics(rows, [ARM])
+    return unit_metrics(rows, [ARM], posts)
 
 
-def unit_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Likes, views, distinct non-NULL posts and CTR per ``keys`` + user."""
+def unit_metrics(rows: DataFrame, keys: Sequence[str], posts: bool = True) -> DataFrame:
+    """Likes, views, distinct non-NULL posts and CTR per ``keys`` + user.
+
+    Counting posts shuffles nearly every event; without it a user's rows are summed before the shuffle.
+    """
+    distinct_posts = [F.count_distinct("post_id").alias("posts")] if posts else []
     return (
         rows.groupBy(*keys, "user_id")
-        .agg(likes().alias("likes"), views().alias("views"), F.count_distinct("post_id").alias("posts"))
+        .agg(likes().alias("likes"), views().alias("views"), *distinct_posts)
         .withColumn("ctr", ratio("likes", "views"))
     )
 

@@ -13,7 +13,7 @@ from feedlens.operators import messenger as msg_ops
 from feedlens.operators import product as product_ops
 from feedlens.plans.config import REPORT_AS_OF, SEED, SERIES_START
 from feedlens.plans.workspace import Workspace
-from feedlens.sources.sinks import publish, read_partitions, write_partitions
+from feedlens.sources.sinks import publish_run, read_partitions, write_partitions
 
 MESSENGER_SLOTS_SQL = """
 WITH m AS (SELECT * FROM message_actions
@@ -184,8 +184,8 @@ def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS
     """Check the latest closed slot of six metrics; publish a message and context per flagged metric.
 
     The outbox partition (``alerts``, as_of) receives, for each flagged metric,
-    its message text and its recent points as CSV.  Nothing is published when
-    no metric is flagged.  The check itself is stored per run and replaced on rerun.
+    its message text and its recent points as CSV, and is empty when no metric
+    is flagged.  The check itself is stored per run and replaced on rerun.
     """
     ws = Workspace(spark, data_dir)
     series = anomaly.metric_series(build_product_slots(ws, as_of)).persist()
@@ -210,7 +210,7 @@ def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS
             F.lit("alerts").alias("report"), ntz(as_of).alias("as_of"), (order[F.col("metric")] * 2 + 1).alias("seq"),
             F.lit("table").alias("kind"), F.concat(F.col("metric"), F.lit("_recent")).alias("name"), "body",
         )
-        publish(texts.unionByName(tables), ws.out("outbox"))
+        publish_run(texts.unionByName(tables), ws.out("outbox"), "alerts", as_of)
         run = to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
         write_partitions(alerts.withColumn("run", F.lit(run)), ws.out("alert_checks"), ["run"])
     finally:

@@ -50,6 +50,10 @@ def _units(ws: Workspace, experiment_id: int) -> DataFrame:
     return _spec_units(ws, _spec(ws, experiment_id))
 
 
+def _units_with_posts(ws: Workspace, experiment_id: int) -> DataFrame:
+    return exp_ops.experiment_units(ws.feed(), _spec(ws, experiment_id), posts=True)
+
+
 USER_METRICS_SQL = """
 SELECT exp_group, user_id,
        CAST(count_if(action = 'like') AS BIGINT) AS likes,
@@ -64,7 +68,7 @@ GROUP BY exp_group, user_id
 
 def user_metrics(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Per arm and user: likes, views, distinct posts and CTR over the experiment's period."""
-    return _units(Workspace(spark, data_dir), experiment_id).select(ARM, "user_id", "likes", "views", "posts", "ctr")
+    return _units_with_posts(Workspace(spark, data_dir), experiment_id).select(ARM, "user_id", "likes", "views", "posts", "ctr")
 
 
 POOLED_CTR_SQL = f"""
@@ -165,7 +169,7 @@ def ctr_histogram_auto(spark: SparkSession, data_dir: str, experiment_id: int =
 
 def engagement_profile(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, bins: int = 20) -> DataFrame:
     """Histograms of posts, views and likes per user in each arm."""
-    return dist.engagement_profile(_units(Workspace(spark, data_dir), experiment_id), ARM, bins=bins)
+    return dist.engagement_profile(materialize(_units_with_posts(Workspace(spark, data_dir), experiment_id)), ARM, bins=bins)
 
 
 def smoothed_ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, bins: int = 20, alpha: float = 5.0) -> DataFrame:
@@ -266,7 +270,7 @@ def bootstrap_tests(spark: SparkSession, data_dir: str, experiment_id: int = AB_
     """Welch and Mann-Whitney tests over bootstrap replicate CTRs (descriptive only)."""
     ws = Workspace(spark, data_dir)
     spec = _spec(ws, experiment_id)
-    reps = rs.poisson_bootstrap(_spec_units(ws, spec), [], replicates, seed)
+    reps = materialize(rs.poisson_bootstrap(_spec_units(ws, spec), [], replicates, seed))
     return rs.replicate_tests(reps, spec.treatment, spec.control)
 
 
@@ -301,7 +305,8 @@ def ab_battery(units: DataFrame, alpha: float = 0.05, alpha_smoothing: float = 5
 
 
 def _bootstrap_battery(units: DataFrame, replicates: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    reps = rs.poisson_bootstrap(units, KEYS, replicates, seed)
+    # Drawn once for both: a row for each arm and replicate.
+    reps = materialize(rs.poisson_bootstrap(units, KEYS, replicates, seed))
     diff = rs.bootstrap_difference(reps, _treatment(), _control(), ["experiment_id", "control_group", "treatment_group"])
     tests = rs.replicate_tests(reps, _treatment(), _control(), ["experiment_id", "control_group", "treatment_group"])
     return diff, tests

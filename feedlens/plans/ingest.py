@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.logs import LOG_DATE, ScanResult, scan_feed, scan_messages
-from feedlens.sources.sinks import write_partitions
+from feedlens.sources.sinks import replace_partition
 from feedlens.sources.sql import read_query, register_logs
 
 FEED_SCAN_SQL = """
@@ -23,8 +22,8 @@ WHERE time >= TIMESTAMP '2000-01-01 00:00:00' AND reciever_id IS NOT NULL
 
 def record_scan(ws: Workspace, table: str, result: ScanResult) -> None:
     """Write the quarantined rows and the per-outcome counts of one scan, replacing earlier runs."""
-    write_partitions(result.quarantine.withColumn("source", F.lit(table)), ws.out("quarantine"), ["source"], compact=False)
-    write_partitions(result.counts.withColumn("source", F.lit(table)), ws.out("scan_counts"), ["source"])
+    replace_partition(result.quarantine, ws.out("quarantine"), source=table)
+    replace_partition(result.counts.coalesce(1), ws.out("scan_counts"), source=table)
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

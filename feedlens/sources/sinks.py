@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.columns import TimeLike, to_datetime
 from feedlens.sources import schemas
 
 RUN_KEY_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
@@ -35,6 +36,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], co
     )
 
 
+def replace_partition(df: DataFrame, path: str, **partition: str) -> None:
+    """Overwrite one partition of the table at ``path`` with ``df``, also when ``df`` has no rows."""
+    folder = "/".join([path, *[f"{column}={value}" for column, value in partition.items()]])
+    df.drop(*partition).write.mode("overwrite").parquet(folder)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned result table back with the declared column types."""
     df = spark.read.parquet(path)
@@ -109,14 +116,18 @@ def publish(parts: DataFrame, outbox_path: str) -> None:
     write_partitions(rows.select("report", "run", "as_of", "seq", "kind", "name", "body"), outbox_path, ["report", "run"])
 
 
+def publish_run(parts: DataFrame, outbox_path: str, report: str, as_of: TimeLike) -> None:
+    """Publish one run of a report that may have no parts; earlier parts of the same run go."""
+    rows = outbox_rows(parts).select("as_of", "seq", "kind", "name", "body")
+    replace_partition(rows.coalesce(1), outbox_path, report=report, run=to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S"))
+
+
 def read_outbox(spark: SparkSession, outbox_path: str, report: str | None = None, as_of=None) -> DataFrame:
     """Outbox rows, optionally of one report and run.
 
     With both given, only that partition's folder is listed and read.
     """
     if report is not None and as_of is not None:
-        from feedlens.functions.columns import to_datetime
-
         run = to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
         df = spark.read.option("basePath", outbox_path).parquet(f"{outbox_path}/report={report}/run={run}")
     else:
