@@ -147,11 +147,20 @@ def detect_alerts(
 
     Returns (metric, slot, value, previous_value, deviation, score, is_alert).
     """
-    series = metric_series(slots, metrics)
-    scored = isolation_scores(series, n, trees, threshold, seed)
+    return series_alerts(metric_series(slots, metrics), latest_only, n, trees, threshold, seed)
+
+
+def series_alerts(series: DataFrame, latest_only: bool = True, n: int = 20, trees: int = 10, threshold: float = 0.5, seed: int = 42) -> DataFrame:
+    """``detect_alerts`` for a long series of (metric, slot, value).
+
+    With ``latest_only``, only the rows that the latest slot is scored against are kept.
+    """
     dev = deviation(series).select("metric", "slot", "previous_value", "deviation")
     if latest_only:
-        scored = latest(scored, 1).drop("position")
+        recent = latest(series.where(F.col("value").isNotNull() & ~F.isnan("value")), n).drop("position")
+        scored = latest(isolation_scores(recent, n, trees, threshold, seed), 1).drop("position")
+    else:
+        scored = isolation_scores(series, n, trees, threshold, seed)
     return scored.join(dev, ["metric", "slot"], "left").select(
         "metric", "slot", "value", "previous_value", "deviation", "score", "is_alert"
     )

@@ -13,7 +13,7 @@ from feedlens.operators import messenger as msg_ops
 from feedlens.operators import product as product_ops
 from feedlens.plans.config import REPORT_AS_OF, SEED, SERIES_START
 from feedlens.plans.workspace import Workspace
-from feedlens.sources.sinks import publish_run, read_partitions, write_partitions
+from feedlens.sources.sinks import publish_run, read_partitions, upsert_by_slot, write_partitions
 
 MESSENGER_SLOTS_SQL = """
 WITH m AS (SELECT * FROM message_actions
@@ -150,16 +150,16 @@ SCORES_SCHEMA = T.StructType(
 )
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, since: TimeLike = SERIES_START, n: int = 20, trees: int = 10, seed: int = SEED) -> DataFrame:
+def anomaly_scores(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, since: TimeLike = SERIES_START, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5) -> DataFrame:
     """Backfill isolation-forest scores and flags for every slot and metric from ``since`` to ``as_of``.
 
-    Results are written per metric and replaced on rerun.
+    A rerun replaces the scores of the slots it covers; those of other slots stay.
     """
     ws = Workspace(spark, data_dir)
     series = anomaly.metric_series(build_product_slots(ws, as_of, "inner", since))
-    scores = anomaly.isolation_scores(series, n, trees, seed=seed)
-    write_partitions(scores, ws.out("anomaly_scores"), ["metric"])
-    return read_partitions(spark, ws.out("anomaly_scores"), SCORES_SCHEMA).where(
+    scores = anomaly.isolation_scores(series, n, trees, threshold, seed)
+    upsert_by_slot(spark, scores, ws.out("slot_scores"), ["metric", "slot"])
+    return read_partitions(spark, ws.out("slot_scores"), SCORES_SCHEMA).where(
         (F.col("slot") >= ntz(since)) & (F.col("slot") < ntz(as_of))
     )
 
@@ -170,26 +170,17 @@ def slot_deviation(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_
     return anomaly.deviation(series).select("metric", "slot", "value", "previous_value", "deviation")
 
 
-def latest_alerts(series: DataFrame, n: int = 20, trees: int = 10, seed: int = SEED) -> DataFrame:
-    """Scores, previous values and deviations of each metric's latest slot, from a long series."""
-    scored = anomaly.isolation_scores(series, n, trees, seed=seed)
-    dev = anomaly.deviation(series).select("metric", "slot", "previous_value", "deviation")
-    last = anomaly.latest(scored, 1).drop("position")
-    return last.join(dev, ["metric", "slot"], "left").select(
-        "metric", "slot", "value", "previous_value", "deviation", "score", "is_alert"
-    )
-
-
-def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED) -> DataFrame:
+def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5, how: str = "inner") -> DataFrame:
     """Check the latest closed slot of six metrics; publish a message and context per flagged metric.
 
     The outbox partition (``alerts``, as_of) receives, for each flagged metric,
     its message text and its recent points as CSV, and is empty when no metric
-    is flagged.  The check itself is stored per run and replaced on rerun.
+    is flagged.  The check itself is stored per run and replaced on rerun.  With
+    ``how="outer"``, a slot that lacks one service counts as 0 there, so an outage is checked too.
     """
     ws = Workspace(spark, data_dir)
-    series = anomaly.metric_series(build_product_slots(ws, as_of)).persist()
-    alerts = latest_alerts(series, n, trees, seed).persist()
+    series = anomaly.metric_series(build_product_slots(ws, as_of, how)).persist()
+    alerts = anomaly.series_alerts(series, True, n, trees, threshold, seed).persist()
     try:
         messages = anomaly.alert_messages(alerts)
         context = anomaly.alert_context(series, alerts)
@@ -220,13 +211,13 @@ def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS
     return stored.select("metric", "slot", "value", "previous_value", "deviation", "score", "is_alert")
 
 
-def alert_messages(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED) -> DataFrame:
+def alert_messages(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5, how: str = "inner") -> DataFrame:
     """Alert texts for the metrics flagged in the latest slot."""
-    series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of))
-    return anomaly.alert_messages(latest_alerts(series, n, trees, seed))
+    series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of, how))
+    return anomaly.alert_messages(anomaly.series_alerts(series, True, n, trees, threshold, seed))
 
 
-def alert_context(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, points: int = 20) -> DataFrame:
+def alert_context(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, points: int = 20, threshold: float = 0.5, how: str = "inner") -> DataFrame:
     """The recent points of each flagged metric, for a chart beside the alert."""
-    series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of))
-    return anomaly.alert_context(series, latest_alerts(series, n, trees, seed), points)
+    series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of, how))
+    return anomaly.alert_context(series, anomaly.series_alerts(series, True, n, trees, threshold, seed), points)

@@ -13,6 +13,9 @@ EVENT_SPAN = ("2026-02-02", "2026-03-08")
 # First slot start of the alert backfill and of the live slot stream.
 SERIES_START = "2026-02-02 00:00:00"
 
+# End of the last slot that the configured stream run reports.
+STREAM_UNTIL = "2026-03-08 23:00:00"
+
 # Registry IDs of the experiments analysed by default: the A/B test, the two arm
 # pairs compared for sensitivity, and the two A/A checks of the traffic split.
 AB_EXPERIMENT = 4102

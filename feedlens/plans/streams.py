@@ -6,11 +6,14 @@ data that arrived since the last call.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.columns import TimeLike
 from feedlens.plans.alerts import SCORES_SCHEMA
-from feedlens.plans.config import SEED, SERIES_START
+from feedlens.plans.config import SEED, SERIES_START, STREAM_UNTIL
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.sinks import read_partitions
 from feedlens.sources.tables import FEED, MESSAGES
@@ -44,77 +47,88 @@ FROM u GROUP BY slot
 """
 
 
-def stream_layout(*parts: str) -> str:
-    """A digest of the streaming code and the stream's parameters.
-
-    Stream state and file-sink logs are only valid for the query that wrote
-    them, so sinks and checkpoints live under this key; changing the code or
-    a parameter starts a fresh stream instead of resuming incompatible state.
-    """
-    import hashlib
-    import inspect
+#: Raise this when a change to the streams makes stored state or sink tables unusable.
+LAYOUT_VERSION = 2
 
-    from feedlens.streaming import alerts as alert_code
-    from feedlens.streaming import slots as slot_code
 
-    text = inspect.getsource(slot_code) + inspect.getsource(alert_code) + "|".join(parts)
-    return hashlib.sha1(text.encode()).hexdigest()[:10]
+def stream_layout(*parts: object) -> str:
+    """The folder name of a stream's sinks and progress, from the layout version and its parameters."""
+    return f"v{LAYOUT_VERSION}-{hashlib.sha1(repr(parts).encode()).hexdigest()[:10]}"
 
 
-def _run_slots(ws: Workspace, since: TimeLike, lateness: str, watermark_delay: str, trigger: dict | None) -> str:
-    layout = stream_layout(str(since), lateness, watermark_delay)
+def start_slots(
+    ws: Workspace, since: TimeLike, until: TimeLike | None, lateness: str, watermark_delay: str, trigger: dict | None, max_files: int | None, wait: bool
+) -> tuple[str, StreamingQuery]:
+    """Start the slot stream over the folder's logs; its slot table and the query."""
+    layout = stream_layout(since, until, lateness, watermark_delay)
     table = ws.out("stream", layout, "slots")
-    run_slot_stream(
-        ws.spark,
-        ws.tables.stream_path(FEED),
-        ws.tables.stream_path(MESSAGES),
-        table,
-        ws.checkpoint(layout, "stream_slots"),
-        since,
-        lateness,
-        watermark_delay,
-        trigger,
+    query = run_slot_stream(
+        ws.spark, ws.tables.stream_path(FEED), ws.tables.stream_path(MESSAGES), table, ws.checkpoint(layout, "stream_slots"),
+        since, lateness, watermark_delay, trigger, max_files, wait, until,
     )
-    return table
+    return table, query
 
 
 def stream_slots(
     spark: SparkSession,
     data_dir: str,
     since: TimeLike = SERIES_START,
+    until: TimeLike | None = STREAM_UNTIL,
     lateness: str = "15 minutes",
-    watermark_delay: str = "50 minutes",
+    watermark_delay: str = "35 minutes",
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Run the slot stream over the folder's logs and return the slot table it appended to."""
-    ws = Workspace(spark, data_dir)
-    return read_slot_table(spark, _run_slots(ws, since, lateness, watermark_delay, trigger))
+    """Run the slot stream over the folder's logs and return the slot table it appended to.
+
+    ``until=None`` keeps a live stream going.  ``max_files`` bounds the files that a
+    micro-batch reads from each log; use it when files landed in arrival order.
+    """
+    table, _ = start_slots(Workspace(spark, data_dir), since, until, lateness, watermark_delay, trigger, max_files, True)
+    return read_slot_table(spark, table)
 
 
-def stream_alerts(
+def start_alerts(
     spark: SparkSession,
     data_dir: str,
     since: TimeLike = SERIES_START,
+    until: TimeLike | None = STREAM_UNTIL,
     n: int = 20,
     trees: int = 10,
     seed: int = SEED,
+    threshold: float = 0.5,
     trigger: dict | None = None,
-) -> DataFrame:
-    """Run the slot stream, then score its newly closed slots live; return the stored scores."""
+    max_files: int | None = None,
+) -> tuple[str, list[StreamingQuery]]:
+    """Start the slot stream and the scoring of its slots; the table of scores and both queries.
+
+    With a trigger that ends (the default), the slots are complete before scoring starts.
+    With ``{"processingTime": "15 minutes"}`` both run side by side until stopped.
+    """
     ws = Workspace(spark, data_dir)
-    table = _run_slots(ws, since, "15 minutes", "50 minutes", trigger)
-    layout = stream_layout(str(since), "15 minutes", "50 minutes", str(n), str(trees), str(seed))
+    ends = not trigger or bool({"availableNow", "once"} & set(trigger))
+    table, slots = start_slots(ws, since, until, "15 minutes", "35 minutes", trigger, max_files, ends)
+    layout = stream_layout(since, until, n, trees, seed, threshold)
     scores = ws.out("stream", layout, "scores")
-    run_alert_stream(
-        spark,
-        table,
-        ws.out("stream", layout, "slot_store"),
-        scores,
-        ws.out("stream", layout, "alert_outbox"),
-        ws.checkpoint(layout, "stream_alerts"),
-        n,
-        trees,
-        seed,
-        trigger,
+    alerts = run_alert_stream(
+        spark, table, ws.out("stream", layout, "slot_store"), scores, ws.out("stream", layout, "alert_outbox"),
+        ws.checkpoint(layout, "stream_alerts"), n, trees, seed, trigger, ends, threshold,
     )
+    return scores, [slots, alerts]
+
+
+def stream_alerts(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    """Score each newly closed slot live and return the stored scores; ``options`` are those of ``start_alerts``.
+
+    With a trigger that never ends, this returns once either stream is stopped, and stops the other.
+    """
+    scores, queries = start_alerts(spark, data_dir, **options)
+    try:
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(10)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        query.awaitTermination()
     return read_partitions(spark, scores, SCORES_SCHEMA)

@@ -15,36 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import anomaly
-from feedlens.sources import sinks
+from feedlens.sources.sinks import upsert_by_slot
 from feedlens.streaming.slots import SLOT_TABLE
 
 
-def _has_data(path: str, spark: SparkSession) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def upsert_by_slot(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace rows with the same ``keys`` in a date-partitioned table, keeping all others.
-
-    Only the dates present in ``new_rows`` are rewritten.  The merged rows are
-    checkpointed first (in the shared checkpoint folder), because a partition
-    cannot be overwritten while the same job is still reading it.
-    """
-    fresh = new_rows.withColumn("date", F.to_date("slot"))
-    if _has_data(path, spark):
-        dates = fresh.select("date").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(dates), "date", "left_semi")
-        kept = stored.join(fresh.select(*keys), keys, "left_anti").select(*fresh.columns)
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
-    else:
-        merged = fresh
-    sinks.write_partitions(merged, path, ["date"])
-
-
-def score_new_slots(store: DataFrame, new_slots: DataFrame, n: int, trees: int, seed: int) -> DataFrame | None:
+def score_new_slots(store: DataFrame, new_slots: DataFrame, n: int, trees: int, seed: int, threshold: float = 0.5) -> DataFrame | None:
     """Scores of the new slots' series rows against the ``n - 1`` series rows before the first of them.
 
     None when the new slots hold no series row (no views or no messages sent).
@@ -62,19 +37,19 @@ def score_new_slots(store: DataFrame, new_slots: DataFrame, n: int, trees: int,
     history = history.orderBy(F.col("slot").desc()).limit(n - 1)
     slots = history.select(*fresh.columns).unionByName(fresh)
     series = anomaly.metric_series(slots)
-    scored = anomaly.isolation_scores(series, n, trees, seed=seed)
+    scored = anomaly.isolation_scores(series, n, trees, threshold, seed)
     dev = anomaly.deviation(series).select("metric", "slot", "deviation")
     return scored.join(fresh.select("slot"), "slot", "left_semi").join(dev, ["metric", "slot"], "left")
 
 
-def alert_batch(spark: SparkSession, batch: DataFrame, store_path: str, scores_path: str, outbox_path: str, n: int = 20, trees: int = 10, seed: int = 42) -> None:
+def alert_batch(spark: SparkSession, batch: DataFrame, store_path: str, scores_path: str, outbox_path: str, n: int = 20, trees: int = 10, seed: int = 42, threshold: float = 0.5) -> None:
     """Process one micro-batch of newly closed slots."""
     new_slots = batch.select(*SLOT_TABLE.fieldNames()).dropDuplicates(["slot"]).checkpoint(eager=True)
     if new_slots.isEmpty():
         return
     upsert_by_slot(spark, new_slots, store_path, ["slot"])
     store = spark.read.parquet(store_path).drop("date")
-    scored = score_new_slots(store, new_slots, n, trees, seed)
+    scored = score_new_slots(store, new_slots, n, trees, seed, threshold)
     if scored is None:
         return
     scores = scored.checkpoint(eager=True)
@@ -106,6 +81,7 @@ def run_alert_stream(
     seed: int = 42,
     trigger: dict | None = None,
     wait: bool = True,
+    threshold: float = 0.5,
 ):
     """Start (or resume) live scoring of the slots appended to ``slot_table``.
 
@@ -118,7 +94,7 @@ def run_alert_stream(
     slots = spark.readStream.schema(SLOT_TABLE).parquet(slot_table)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        alert_batch(spark, batch, store_path, scores_path, outbox_path, n, trees, seed)
+        alert_batch(spark, batch, store_path, scores_path, outbox_path, n, trees, seed, threshold)
 
     query = (
         slots.writeStream.foreachBatch(handle)

@@ -1,8 +1,9 @@
 """Streaming slot metrics of both logs, each slot emitted once when it closes.
 
 Both logs become one stream of participant entries (a feed row, a message's
-sender, a message's receiver) with a single event-time watermark, so the two
-logs close a slot together.  A row counts only if it arrived (``insert_time``)
+sender, a message's receiver).  Each log has its own event-time watermark and the
+slower one closes slots, so a log that lands later than the other loses nothing;
+slots wait until both logs have moved on.  A row counts only if it arrived (``insert_time``)
 no later than ``lateness`` after its slot ended; that rule is applied to each
 row, so the result does not depend on how arrivals are cut into micro-batches.
 Distinct users per slot come from two chained window aggregations: first per
@@ -39,7 +40,7 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType, max_fi
     return reader.parquet(path)
 
 
-def _entries(feed: DataFrame, messages: DataFrame) -> DataFrame:
+def _entries(feed: DataFrame, messages: DataFrame, watermark_delay: str) -> DataFrame:
     zero = F.lit(0)
     feed_rows = feed.select(
         wall_clock_instant("time").alias("ts"),
@@ -67,7 +68,7 @@ def _entries(feed: DataFrame, messages: DataFrame) -> DataFrame:
         "ts", "arrived", F.col("e.uid").alias("uid"), zero.alias("on_feed"), zero.alias("views"), zero.alias("likes"),
         F.lit(1).alias("on_messenger"), F.col("e.sent").alias("sent"), F.col("e.received").alias("received"),
     )
-    return feed_rows.unionByName(message_rows)
+    return feed_rows.withWatermark("ts", watermark_delay).unionByName(message_rows.withWatermark("ts", watermark_delay))
 
 
 def slot_stream(
@@ -75,18 +76,22 @@ def slot_stream(
     messages: DataFrame,
     since: TimeLike,
     lateness: str = "15 minutes",
-    watermark_delay: str = "50 minutes",
+    watermark_delay: str = "35 minutes",
     minutes: int = 15,
+    until: TimeLike | None = None,
 ) -> DataFrame:
     """Per closed slot: feed users, views, likes, messenger users, messages sent and received.
 
     ``feed`` and ``messages`` may be streaming or batch DataFrames of the logs;
-    on a stream the output runs in append mode.  Slots start at ``since`` or later.
+    on a stream the output runs in append mode.  Slots start at ``since`` or later and, if
+    ``until`` is given, end by then.  ``watermark_delay`` must exceed a slot's length plus ``lateness``.
     """
     width = f"{minutes} minutes"
-    entries = _entries(feed, messages).withWatermark("ts", watermark_delay)
+    entries = _entries(feed, messages, watermark_delay)
     entries = entries.where(F.col("ts") >= wall_clock_instant(ntz(since)))
     slotted = entries.select("*", F.window("ts", width).alias("w"))
+    if until is not None:
+        slotted = slotted.where(F.col("w.end") <= wall_clock_instant(ntz(until)))
     counted = slotted.where(F.col("arrived") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
     per_user = counted.groupBy("w", "uid").agg(
         F.max("on_feed").alias("on_feed"),
@@ -115,10 +120,11 @@ def run_slot_stream(
     checkpoint: str,
     since: TimeLike,
     lateness: str = "15 minutes",
-    watermark_delay: str = "50 minutes",
+    watermark_delay: str = "35 minutes",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     wait: bool = True,
+    until: TimeLike | None = None,
 ):
     """Start (or resume) the slot stream from two log folders into a parquet slot table.
 
@@ -129,7 +135,7 @@ def run_slot_stream(
     """
     feed = read_log_stream(spark, feed_path, schemas.FEED_LOG, max_files_per_trigger)
     messages = read_log_stream(spark, messages_path, schemas.MESSAGE_LOG, max_files_per_trigger)
-    slots = slot_stream(feed, messages, since, lateness, watermark_delay)
+    slots = slot_stream(feed, messages, since, lateness, watermark_delay, until=until)
     writer = (
         slots.writeStream.format("parquet")
         .outputMode("append")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as exp_ops
-from feedlens.plans import experiments
+from feedlens.operators import anomaly
+from feedlens.plans import alerts, experiments
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.sinks import publish_run, read_outbox, replace_partition
 
@@ -46,3 +47,23 @@ def test_bootstrap_tests_match_a_plain_calculation(spark, sf0001):
     assert {r.test for r in found} == {"welch", "mann_whitney"}
     for row in found:
         assert row.statistic == pytest.approx(t if row.test == "welch" else u)
+
+
+def test_scoring_a_short_period_keeps_older_scores(spark, sf0001):
+    everything = alerts.anomaly_scores(spark, sf0001).count()
+    alerts.anomaly_scores(spark, sf0001, since="2026-03-07 00:00:00")
+    stored = spark.read.parquet(Workspace(spark, sf0001).out("slot_scores"))
+    assert stored.count() == everything == stored.select("metric", "slot").distinct().count()
+
+
+def test_a_fall_to_zero_raises_an_alert(spark):
+    # Made-up slots: steady traffic in both services, then no messages in the last slot.
+    slots = spark.range(30).selectExpr(
+        "timestamp_ntz'2026-03-08 00:00:00' + make_dt_interval(0, 0, int(id) * 15) AS slot", "100 + id % 7 AS feed_users", "200 + id % 5 AS views",
+        "40 + id % 3 AS likes", "0.2D AS ctr", "if(id = 29, 0, 50 + id % 4) AS messages_sent", "if(id = 29, 0, 50 + id % 4) AS messages_received",
+    )
+    latest = {r.metric: r for r in anomaly.detect_alerts(slots).collect()}
+    assert latest["messages_sent"].is_alert and latest["messages_sent"].value == 0 and latest["messages_sent"].deviation == 100
+    assert not any(r.is_alert for r in anomaly.detect_alerts(slots, threshold=1.0).collect())
+    context = anomaly.alert_context(anomaly.metric_series(slots), anomaly.detect_alerts(slots), 3).where("metric = 'messages_sent'")
+    assert [(r.position, r.value) for r in context.orderBy("position").collect()] == [(1, 53.0), (2, 50.0), (3, 0.0)]

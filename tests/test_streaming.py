@@ -2,18 +2,22 @@
 
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import anomaly
-from feedlens.plans.streams import STREAM_SLOTS_SQL
+from feedlens.plans.streams import STREAM_SLOTS_SQL, start_alerts
 from feedlens.sources import schemas
 from feedlens.streaming.alerts import run_alert_stream
 from feedlens.streaming.slots import read_slot_table, run_slot_stream
 from tests.conftest import duck_rows, rows_of
 
 
+UNTIL = "2026-03-08 23:00:00"
+
+
 def _land(spark, src, dest, table, cuts):
     """Copy a log into a landing folder as one file per arrival period, in arrival order."""
     df = spark.read.parquet(f"{src}/{table}.parquet")
@@ -55,9 +59,9 @@ def test_slot_stream_restart_matches_batch(spark, sf001, landing):
     args = (os.path.join(live, "feed_actions"), os.path.join(live, "message_actions"), out, cp, "2026-02-02 00:00:00")
     for table in ("feed_actions", "message_actions"):
         _move_in(staged, live, table, names[:2])
-    run_slot_stream(spark, *args)
+    run_slot_stream(spark, *args, until=UNTIL)
     first = read_slot_table(spark, out).count()
-    run_slot_stream(spark, *args)
+    run_slot_stream(spark, *args, until=UNTIL)
     assert read_slot_table(spark, out).count() == first
     store, scores, outbox = str(base / "store"), str(base / "scores"), str(base / "outbox")
     alert_args = (out, store, scores, outbox, str(base / "cp_alerts"))
@@ -66,7 +70,7 @@ def test_slot_stream_restart_matches_batch(spark, sf001, landing):
     assert 0 < early
     for table in ("feed_actions", "message_actions"):
         _move_in(staged, live, table, names[2:])
-    run_slot_stream(spark, *args)
+    run_slot_stream(spark, *args, until=UNTIL)
     got = read_slot_table(spark, out)
     cols, expected = duck_rows(sf001, STREAM_SLOTS_SQL)
     assert got.columns == cols
@@ -101,3 +105,31 @@ def test_slots_do_not_depend_on_the_session_time_zone(spark, sf001, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     _, expected = duck_rows(sf001, STREAM_SLOTS_SQL)
     assert rows == expected
+
+
+def test_a_log_that_lands_later_loses_nothing(spark, sf001, landing):
+    base, staged, parts = landing
+    live, out = str(base / "uneven"), str(base / "uneven_slots")
+    names = [f"part-{i:03d}" for i in range(parts)]
+    for table, first in (("feed_actions", 4), ("message_actions", 1)):
+        os.makedirs(os.path.join(live, table))
+        _move_in(staged, live, table, names[:first])
+    args = (os.path.join(live, "feed_actions"), os.path.join(live, "message_actions"), out, str(base / "uneven_cp"), "2026-02-02 00:00:00")
+    run_slot_stream(spark, *args, until=UNTIL)
+    for table, first in (("feed_actions", 4), ("message_actions", 1)):
+        _move_in(staged, live, table, names[first:])
+    run_slot_stream(spark, *args, until=UNTIL)
+    assert rows_of(read_slot_table(spark, out)) == duck_rows(sf001, STREAM_SLOTS_SQL)[1]
+
+
+def test_a_live_run_scores_slots_until_it_is_stopped(spark, sf0001):
+    scores, queries = start_alerts(spark, sf0001, since="2026-03-07 00:00:00", trigger={"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and not any(p["numInputRows"] for p in queries[1].recentProgress):
+            assert all(query.isActive for query in queries)
+            time.sleep(1)
+        assert spark.read.parquet(scores).count() > 0
+    finally:
+        for query in queries:
+            query.stop()
