@@ -102,5 +102,5 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of ``documents`` that repeats an earlier one, up to one edit."""
+    """Each line of ``documents`` that repeats an earlier one, up to a changed word."""
     return repeated_lines(read_table(spark, data_dir, "documents"))

@@ -1,76 +1,116 @@
 """Lines that repeat an earlier line of a corpus, exactly or up to a few edits.
 
-A line within ``threshold`` edits of another leaves one of its threshold + 1 segments whole.  So
-every line is indexed by its segments, and probes the substrings of other lengths and
-positions where such a segment can lie.  Only lines that meet there are compared, with the
-banded edit distance that Spark has built in.
+Longer lines may differ in more edits, so that a changed word still counts as the same line.
+A line has one segment more than the edits allowed, so at least one segment is whole in any line within
+reach.  More exactly, one is whole with no more edits before it than segments before it, and no more
+edits after it than segments after it.  So every line is indexed by its segments, the first
+half placed from its start and the rest from its end, and probes the few places where such a segment
+of a line as long as it or shorter can lie.  Pairs that meet there and have similar sketches
+are compared with the banded edit distance that Spark has built in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import written
 
-#: Edits that still count as the same line, and the characters a line needs for that; shorter ones must be equal.
-THRESHOLD = 1
-LEAST_CHARS = 20
-
-
-def segment(length: Column, number: int, threshold: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment of a line of ``length``; the last ones take the remainder."""
-    parts = threshold + 1
-    size, longer = F.floor(length / parts), length % parts
-    extra = F.greatest(F.lit(0), longer - (parts - number + 1))
-    own = size + F.when(F.lit(parts - number) < longer, 1).otherwise(0)
-    return ((number - 1) * size + extra + 1).cast("int"), own.cast("int")
-
-
-def segment_keys(threshold: int) -> tuple[list[Column], list[Column]]:
-    """Keys under which a line is indexed, and keys that find lines as long as it or shorter."""
-    line, length = F.col("line"), F.length("line")
-    key = lambda number, size, start, width: F.xxhash64(F.lit(number), size, F.substring(line, start, width))
-    indexed = [key(i, length, *segment(length, i, threshold)) for i in range(1, threshold + 2)]
-    probes = []
-    for shorter in range(threshold + 1):
-        for i in range(1, threshold + 2):
-            start, width = segment(length - shorter, i, threshold)
-            first, last = max(1 - i, shorter - (threshold + 1 - i)), min(i - 1, shorter + (threshold + 1 - i))
-            probes += [key(i, length - shorter, start + shift, width) for shift in range(first, last + 1)]
+#: Edits that still count as the same line, by the least characters of the shorter line; still shorter ones must be equal.
+THRESHOLDS = {20: 2, 40: 4, 60: 8}
+LEAST_CHARS = min(THRESHOLDS)
+#: Lengths at which segments grow, so that those of long lines are rarely equal by chance.
+LONGER_SEGMENTS = (100, 200, 400)
+#: Classes of lines under this length have short segments, and need sketches to leave out chance meetings.
+SKETCHED_CHARS = 200
+
+
+def length_classes(thresholds: Mapping[int, int]) -> list[tuple[int, int | None, int]]:
+    """Least length, the next class's least length (None for the last) and edits allowed, for each class of lines."""
+    starts = sorted({*thresholds, *(n for n in LONGER_SEGMENTS if n > min(thresholds))})
+    edits = [thresholds[max(n for n in thresholds if n <= start)] for start in starts]
+    return list(zip(starts, [*starts[1:], None], edits, strict=True))
+
+
+def segment_keys(least: int, edits: int) -> tuple[list[Column], list[Column]]:
+    """Keys under which a line of a class is indexed, and keys that find lines of the class as long as it or shorter."""
+    size, length = least // (edits + 1), F.length("line")
+    key = lambda number, start: F.xxhash64(F.lit(least), F.lit(number), F.substring("line", start, F.lit(size)))
+    indexed, probes = [], []
+    for number in range(edits + 1):
+        after = edits - number
+        start, reach = (F.lit(number * size + 1), number) if number <= after else (length - (after + 1) * size + 1, after)
+        indexed.append(key(number, start))
+        probes += [key(number, start + shift) for shift in range(-reach, reach + 1)]
     return indexed, probes
 
 
+def sketched(lines: DataFrame, below: int) -> DataFrame:
+    """``lines`` with the parities of their character pairs in 128 bins, as ``low`` and ``high``.
+
+    Both are 0 for lines of ``below`` characters or more.  An edit replaces at most two pairs by two others, so it changes at most four bits.
+    """
+    bins = F.expr("transform(sequence(1, length(line) - 1), i -> xxhash64(substring(line, i, 2)) & 127)")
+    half = lambda test: F.expr(f"aggregate(filter(bins, x -> x {test}), 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 AS int)))")
+    binned = lines.withColumn("bins", F.when(F.length("line") < below, bins).otherwise(F.array().cast("array<bigint>")))
+    return binned.withColumns({"low": half("< 64"), "high": half(">= 64")}).drop("bins")
+
+
+def near_pairs(lines: DataFrame, thresholds: Mapping[int, int]) -> DataFrame:
+    """a, b and the edits allowed for pairs of sketched ``lines`` that may be within reach; none that is gets lost."""
+    lines = lines.withColumn("chars", F.length("line"))
+    held, sought = [], []
+    for least, end, edits in length_classes(thresholds):
+        indexed, probes = segment_keys(least, edits)
+        own = F.col("chars") >= least
+        bits = [F.col(c) if least < SKETCHED_CHARS else F.lit(0).cast("long").alias(c) for c in ("low", "high")]
+        within = own if end is None else own & (F.col("chars") < end)
+        reached = own if end is None else own & (F.col("chars") < end + edits)
+        held.append(lines.where(within).select(F.explode(F.array(*indexed)).alias("key"), F.lit(edits).alias("allowed"), "line_id", "chars", *bits))
+        others = [F.col("line_id").alias("other_id"), F.col("chars").alias("other_chars"), *(bit.alias(f"other_{c}") for bit, c in zip(bits, ("low", "high"), strict=True))]
+        sought.append(lines.where(reached).select(F.explode(F.array(*probes)).alias("key"), *others))
+    meeting = reduce(DataFrame.unionAll, held).join(reduce(DataFrame.unionAll, sought), "key").where(
+        "other_chars - chars BETWEEN 0 AND allowed AND (chars < other_chars OR line_id < other_id)"
+        " AND bit_count(low ^ other_low) + bit_count(high ^ other_high) <= 4 * allowed"
+    )
+    return meeting.select(F.col("line_id").alias("a"), F.col("other_id").alias("b"), "allowed").distinct()
+
+
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """doc_id, line_no (from 0), line and its 128-bit digest for every line that isn't blank."""
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
     return lines.where("trim(line) <> ''").withColumn("digest", F.unhex(F.md5("line")))
 
 
-def repeated_lines(docs: DataFrame, threshold: int = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: int | Mapping[int, int] = THRESHOLDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each line that repeats an earlier one: doc_id, line_no, keep_doc_id, keep_line_no and edits.
 
     Lines are ordered by doc_id (NULL first) and line_no.  An equal earlier line is reported
-    with 0 edits; otherwise the first earlier line within ``threshold`` edits.  Lines under
-    ``LEAST_CHARS`` characters must be equal.  Blank lines and NULL texts never repeat.  A
-    document that repeats an id counts as the same place, and its lines stay.
+    with 0 edits; otherwise the first earlier line within ``threshold`` edits.  ``threshold``
+    maps the least length of the shorter line to the edits allowed from there on; a number
+    holds from ``LEAST_CHARS`` characters on.  Shorter lines must be equal.  Blank lines and NULL
+    texts never repeat.  A document that repeats an id counts as the same place, and its lines stay.
     """
+    thresholds = threshold if isinstance(threshold, Mapping) else {LEAST_CHARS: threshold}
     lines = corpus_lines(docs, id_col, text_col)
     place = F.struct("doc_id", "line_no")
-    first = written(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
-    indexed, probes = segment_keys(threshold)
-    long_lines = lines.where(F.length("line") >= LEAST_CHARS)
-    keyed = lambda keys: long_lines.select(F.explode(F.array(*keys)).alias("key"), "digest").distinct()
-    held, sought = keyed(indexed), keyed(probes).withColumnRenamed("digest", "other")
-    pairs = held.join(sought, "key").where("digest <> other").select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b"))
-    pairs = written(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("digest")).unionAll(pairs.select("b")).distinct()
-    texts = written(long_lines.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("line").alias("line")).join(first.drop("n"), "digest"), "texts")
-    side = lambda name: texts.select(F.col("digest").alias(name), F.col("line").alias(f"{name}_line"), F.col("first").alias(f"{name}_first"))
+    long_line = F.when(F.length("line") >= min(thresholds), F.col("line"))
+    distinct = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value(long_line).alias("line"))
+    distinct = sketched(distinct.withColumn("line_id", F.monotonically_increasing_id()), SKETCHED_CHARS + max(thresholds.values()))
+    distinct = written(distinct, "lines")
+    long_lines, first = distinct.where("line IS NOT NULL"), distinct.select("digest", "first", "n")
+    pairs = written(near_pairs(long_lines, thresholds), "pairs")
+    wanted = pairs.select(F.col("a").alias("line_id")).unionAll(pairs.select("b")).distinct()
+    texts = written(long_lines.join(wanted, "line_id", "left_semi"), "texts")
+    side = lambda name: texts.select(F.col("line_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("digest", "line", "first")))
     near = (
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .withColumn("edits", F.levenshtein("a_line", "b_line", threshold)).where("edits >= 0")
-        .select(F.when(F.expr("a_first < b_first"), F.col("b")).otherwise(F.col("a")).alias("digest"), F.struct(F.least("a_first", "b_first").alias("first"), "edits").alias("near"))
+        .withColumn("edits", F.expr("CASE {} END".format(" ".join(f"WHEN allowed = {n} THEN levenshtein(a_line, b_line, {n})" for n in sorted(set(thresholds.values()))))))
+        .where("edits >= 0")
+        .select(F.when(F.expr("a_first < b_first"), F.col("b_digest")).otherwise(F.col("a_digest")).alias("digest"), F.struct(F.least("a_first", "b_first").alias("first"), "edits").alias("near"))
         .groupBy("digest").agg(F.min("near").alias("near"))
     )
     repeats = first.join(near, "digest", "left").where("n > 1 OR near IS NOT NULL")

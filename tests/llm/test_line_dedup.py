@@ -52,3 +52,33 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "same"), (5, "same"), (6, "x"), (6, "x")], "doc_id long, text string")
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(5, 0, None, 0, 0)]
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_changed_words(spark):
+    # Made-up lines: the edits allowed grow with the shorter line, also where two lengths with different limits meet.
+    draw = random.Random(5)
+    limits = {20: 2, 40: 4, 60: 8}
+    bases = ["".join(draw.choice("abcdefgh ") for _ in range(n)) for n in (22, 39, 41, 58, 61, 66, 99, 103, 198, 205, 399, 420)]
+
+    def line(base, edits):
+        chars = list(base)
+        for _ in range(edits):
+            at = draw.randrange(len(chars))
+            chars[at : at + draw.randrange(2)] = draw.choice(["", "x", "y"])
+        return "".join(chars)
+
+    lines = [line(base, edits) for base in bases for edits in (0, 1, 2, 3, 4, 5, 7, 8, 9, 10)]
+    lines += ["the committee will publish its final report on the new harbour next spring", "the committee will publish its annual report on the new harbour next spring"]
+    draw.shuffle(lines)
+    expected = {}
+    for n, one in enumerate(lines):
+        for place, other in enumerate(lines[:n]):
+            allowed = max((k for least, k in limits.items() if least <= min(len(one), len(other))), default=0)
+            if n not in expected and abs(len(one) - len(other)) <= allowed and distance(one, other) <= allowed and one not in lines[:n]:
+                expected[n] = (place, distance(one, other))
+        if one in lines[:n]:
+            expected[n] = (lines.index(one), 0)
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    found = {r.line_no: (r.keep_line_no, r.edits) for r in repeated_lines(docs).collect()}
+    assert found == expected
+    assert max(edits for _, edits in found.values()) == 8
