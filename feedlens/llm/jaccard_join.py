@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import fresh, mixed, text_blocks, words, written
@@ -205,6 +205,11 @@ def large_region_links(large: DataFrame, sets: DataFrame) -> DataFrame:
     return measured.where("near").select(F.col("pivot").alias("a"), F.col("class").alias("b")).unionAll(across).unionAll(beyond)
 
 
+def document_name(doc_id: Column, text: Column) -> Column:
+    """What tells documents apart: the id, or a digest of the text where the id is NULL."""
+    return F.coalesce(doc_id.cast("long").cast("string"), F.md5(F.coalesce(text, F.lit(""))))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -214,7 +219,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows that repeat an id get the component of their own text.  A NULL id is never a
     component's name unless its component has no other.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return text_groups(docs, id_col, text_col).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, digest (of texts with a NULL id), n_shingles, and the smallest id and digest of its group for every row."""
+    digest = F.when(F.col(id_col).isNull(), document_name(F.col(id_col), F.col(text_col)))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), digest.alias("digest"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_buckets(texts)))
 
     def class_of(shingles: np.ndarray) -> int:
@@ -226,8 +237,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = shingle_sets(data, ends)
             classes = pa.array([class_of(x) if len(x) else None for x in sets], pa.int64())
             sketches = pa.array([parity_sketch(x).tobytes() if len(x) else None for x in sets], pa.binary())
-            columns = [block.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), classes, sketches]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class", "sketch"])
+            columns = [block.column("doc_id"), block.column("digest"), pa.array(list(map(len, sets)), pa.int64()), classes, sketches]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "n_shingles", "class", "sketch"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_common = np.unpackbits(common.value).astype(bool)
@@ -245,7 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             if tokens:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(classes))], ["token", "class"])
 
-    summary = written(texts.mapInArrow(summarize, "doc_id long, n_shingles long, class long, sketch binary"), "summary")
+    summary = written(texts.mapInArrow(summarize, "doc_id long, digest string, n_shingles long, class long, sketch binary"), "summary")
     tokens = texts.mapInArrow(prefixes, "token long, class long")
     pivots = tokens.groupBy("token").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).where("pivot < last").drop("last")
     members = written(tokens.join(pivots, "token").where("class <> pivot").select("pivot", "class").distinct(), "members")
@@ -259,7 +270,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     possible = written(whole.join(sketches, "class").groupBy("pivot").applyInArrow(filter_region, "pivot long, class long"), "possible")
 
     involved = possible.select("class").unionAll(large.select("class")).unionAll(large.select("pivot")).distinct()
-    owners = summary.join(involved, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
+    owners = summary.join(involved, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, ends in text_blocks(batches):
@@ -267,6 +278,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays([pa.array(list(map(class_of, sets)), pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["class", "shingles"])
 
     packed = texts.join(owners.select("doc_id"), "doc_id", "left_semi").mapInArrow(pack, "class long, shingles binary")
+    unnamed = texts.where("doc_id IS NULL").mapInArrow(pack, "class long, shingles binary")
+    packed = packed.unionAll(unnamed.join(owners.where("doc_id IS NULL"), "class", "left_semi"))
     sets = written(packed.dropDuplicates(["class"]), "sets")
     links = possible.join(sets, "class").groupBy("pivot").applyInArrow(join_region, "a long, b long")
     if not large.isEmpty():
@@ -274,17 +287,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
     grouped = written(summary.drop("sketch").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped")
-    names = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(names, "group", "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    names = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min("digest").alias("least_digest"))
+    return grouped.join(names, "group", "left").select("doc_id", "digest", "n_shingles", "component_id", "least_digest")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows with a NULL id stay when nothing else is in their group.
+    Texts with a NULL id stay only when no document of their group has an id, and then one of them does.
     """
     other = fresh(docs, "dropped")
-    decided = near_duplicates(docs, id_col, text_col)
-    dropped = decided.where("doc_id <> component_id").select(F.col("doc_id").alias(other)).distinct()
-    return docs.join(dropped, docs[id_col] == dropped[other], "left_anti")
+    is_copy = "doc_id <> component_id OR (doc_id IS NULL AND (component_id IS NOT NULL OR digest <> least_digest))"
+    name = F.coalesce(F.col("doc_id").cast("string"), "digest")
+    dropped = text_groups(docs, id_col, text_col).where(is_copy).select(name.alias(other)).distinct()
+    return docs.join(dropped, document_name(docs[id_col], docs[text_col]) == dropped[other], "left_anti")

@@ -89,3 +89,27 @@ def test_sketches_never_lose_a_link():
             if 100 * len(pair[1]) >= 80 * len(pair[0]):
                 sizes = np.array([len(x) for x in pair])
                 assert len(possible_partners(sizes, [parity_sketch(x) for x in pair])) == 2
+
+
+@pytest.mark.parametrize("chunk", [1_000, 3])
+def test_texts_without_ids_link_others(spark, chunk, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK", chunk)
+    # Made-up texts: the one without an id is the only link between the two others, in each of several families.
+    rows, expected = [], []
+    for family in range(12):
+        words = [f"f{family}w{n}" for n in range(60)]
+        first, last = ["x", *words[1:]], [*words[:-1], "y"]
+        first[1:5], last[-5:-1] = "abcd", "efgh"
+        rows += [(2 * family + 1, " ".join(first)), (None, " ".join(words)), (2 * family + 2, " ".join(last))]
+        expected += [(2 * family + 1, 2 * family + 1), (None, 2 * family + 1), (2 * family + 2, 2 * family + 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == list(range(1, 24, 2))
+
+
+def test_one_text_without_id_stays_when_its_group_has_none(spark):
+    words = [f"w{n}" for n in range(60)]
+    docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join(words[1:])), (None, "alone"), (None, None)], "doc_id long, text string")
+    kept = [r.text for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and "alone" in kept and None in kept
