@@ -118,11 +118,15 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     changed = np.append(True, (vectors[order[1:]] != vectors[order[:-1]]).any(axis=1))
     start = np.maximum.accumulate(np.where(changed, np.arange(len(order)), 0))
     rows = order[np.arange(len(order)) - start <= k]
-    wide = min(len(rows), 2 * k + 2)
+    last = min(len(rows), k) - 1
+    # Twice what rounding can change in a product of unit length.
+    margin = 4 * vectors.shape[1] * np.finfo(np.float64).eps * np.sqrt((vectors[rows] ** 2).sum(axis=1).max())
     for at in range(0, len(queries), 500):
         products = queries[at : at + 500] @ vectors[rows].T
-        near = np.argpartition(-products, wide - 1, axis=1)[:, :wide]
-        for query, own, chosen in zip(queries[at : at + 500], query_ids[at : at + 500], rows[near], strict=True):
+        products[query_ids[at : at + 500, None] == ids[rows]] = -np.inf
+        least = -np.partition(-products, last, axis=1)[:, last]
+        for query, own, product, bound in zip(queries[at : at + 500], query_ids[at : at + 500], products, least, strict=True):
+            chosen = rows[product >= bound - margin * np.linalg.norm(query)]
             chosen = chosen[ids[chosen] != own]
             exact = (vectors[chosen] * query).sum(axis=1)
             first = np.lexsort((ids[chosen], -exact))[:k]

@@ -2,7 +2,7 @@ import os
 
 import numpy as np
 
-from feedlens.llm.neighbours import nearest_neighbours
+from feedlens.llm.neighbours import best, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, leaf string, score int"
 
@@ -56,3 +56,9 @@ def test_odd_rows(spark):
     table = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
     assert collected(nearest_neighbours(table, "vec_id % 2 = 0")) == {0: [(7, 2.0), (1, 1.0)]}
     assert nearest_neighbours(table.limit(0), "true").count() == 0
+
+
+def test_ties_of_different_vectors_go_to_smaller_ids():
+    vectors, ids = np.eye(64), np.arange(64, 0, -1)
+    (chosen, scores), = best(np.ones((1, 64)), np.array([3]), vectors, ids, 5)
+    assert ids[chosen].tolist() == [1, 2, 4, 5, 6] and scores.tolist() == [1.0] * 5
