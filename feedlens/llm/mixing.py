@@ -67,7 +67,8 @@ def mix_sources(
     ``weights`` maps sources to relative weights; a source without one is left out.  Without
     ``weights``, a source weighs its size to the power ``smoothing``, which lifts small
     sources.  ``size`` is the expected size of the result as a multiple of the input.  Every
-    document draws its count from a Poisson distribution seeded by ``seed`` and its id.
+    document draws its count from a Poisson distribution seeded by ``seed`` and its id, or by
+    its text where the id is NULL.
 
     NULL is a source of its own (it has no weight when ``weights`` are given).  Repeated rows
     draw the same count.  A source of empty texts only can't meet a weight and is left out.
@@ -78,13 +79,15 @@ def mix_sources(
         rates = F.broadcast(rates)
     copy, order, steps = copy_col or fresh(docs, "copy"), fresh(docs, "order"), fresh(docs, "steps")
     rates = rates.select(F.col("source").alias(fresh(docs, "mix_source")), F.col("steps").alias(steps))
-    drawn = uniform(F.lit(seed), F.col(id_col))
+    # Hashes pass over NULLs, so the text counts only where there is no id.
+    identity = [F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))]
+    drawn = uniform(F.lit(seed), *identity)
     count = F.size(F.filter(F.col(steps), lambda step: step <= drawn))
     copies = (
         docs.join(rates, docs[source_col].eqNullSafe(rates[rates.columns[0]]))
         .where(count > 0)
         .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), count)).alias(copy))
     )
-    shuffled = copies.withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(copy)))
+    shuffled = copies.withColumn(order, F.xxhash64(F.lit(seed + 1), *identity, F.col(copy)))
     mixed = shuffled.repartition(F.col(order)).sortWithinPartitions(order).drop(order)
     return mixed if copy_col else mixed.drop(copy)

@@ -55,3 +55,10 @@ def test_odd_rows(spark):
     assert {r.source for r in mixed.collect()} == {"s"}
     assert mix_sources(odd.limit(0)).count() == 0
     assert mix_sources(odd, weights={}).count() == 0
+
+
+def test_documents_without_ids_draw_on_their_own(spark):
+    docs = spark.createDataFrame([(None, f"text {i:04}", "a") for i in range(2_000)], "doc_id long, text string, source string")
+    texts = Counter(r.text for r in mix_sources(docs, size=0.5).collect())
+    assert sum(texts.values()) == pytest.approx(1_000, abs=150)
+    assert len(texts) == pytest.approx(2_000 * (1 - math.exp(-0.5)), abs=120)
