@@ -11,12 +11,15 @@ from feedlens.llm import bpe, token_store
 from feedlens.llm.chat import format_chats
 from feedlens.llm.common import fresh, read_table, scratch_path
 from feedlens.llm.exact_dedup import exact_duplicates
+from feedlens.llm.importance import importance_draw
 from feedlens.llm.jaccard_join import near_duplicates
 from feedlens.llm.language_model import score_texts
 from feedlens.llm.line_dedup import repeated_lines
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.neighbours import nearest_neighbours
 from feedlens.llm.quality import score_quality
+from feedlens.llm.top_products import top_products
+from feedlens.llm.vector_codes import compress, with_group_errors
 
 #: A text scoring at least this much is good enough to train on.
 GOOD_SCORE = 0.7
@@ -104,3 +107,20 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of ``documents`` that repeats an earlier one, up to a changed word."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth one of ``embeddings``, in whole numbers."""
+    return top_products(read_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``embeddings`` compressed to 16 bytes each, with the error for each vector and for each label."""
+    compressed = compress(read_table(spark, data_dir, "embeddings"), keep=("label",))
+    rows = with_group_errors(compressed.codes, "label", "label_error")
+    return rows.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(compressed.digest()).alias("codebooks_sha256"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of ``documents``, drawn for their likeness to the texts of ``benchmark``."""
+    return importance_draw(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
