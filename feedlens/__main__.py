@@ -13,9 +13,9 @@ import inspect
 import json
 import sys
 
-from feedlens.plans import alerts, dashboards, experiments, feed_reports, ingest, product_reports, streams
+from feedlens.plans import alerts, dashboards, experiment_checks, experiments, feed_reports, ingest, product_reports, streams
 
-MODULES = [feed_reports, product_reports, experiments, alerts, dashboards, ingest, streams]
+MODULES = [feed_reports, product_reports, experiments, experiment_checks, alerts, dashboards, ingest, streams]
 
 
 def jobs() -> dict:

@@ -46,6 +46,12 @@ def likes(action: str = "action") -> Column:
     return F.count_if(is_like(action))
 
 
+def tidy(text) -> Column:
+    """Text with A-Z lower-cased and outer spaces removed, so that spellings of one platform agree."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.trim(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
 def to_datetime(value: TimeLike) -> dt.datetime:
     """Parse a report time given as text, date or datetime."""
     if isinstance(value, dt.datetime):
@@ -102,16 +108,23 @@ def hour_minute(slot: str = "slot") -> Column:
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def wall_clock_instant(c) -> Column:
-    """A TIMESTAMP_NTZ wall-clock time as the TIMESTAMP instant with the same UTC reading.
+def wall_clock_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ wall-clock time.
 
     Epoch arithmetic instead of a cast, so the result does not depend on the
     session time zone (a cast would shift times, or fold them at daylight-saving
-    changes).  Watermarks need TIMESTAMP columns.
+    changes).
     """
     c = F.col(c) if isinstance(c, str) else c
-    micros = ((c - F.expr(_EPOCH)).cast("decimal(20,6)") * F.lit(1000000)).cast("long")
-    return F.timestamp_micros(micros)
+    return ((c - F.expr(_EPOCH)).cast("decimal(20,6)") * F.lit(1000000)).cast("long")
+
+
+def wall_clock_instant(c) -> Column:
+    """A TIMESTAMP_NTZ wall-clock time as the TIMESTAMP instant with the same UTC reading.
+
+    Watermarks need TIMESTAMP columns.
+    """
+    return F.timestamp_micros(wall_clock_micros(c))
 
 
 def instant_wall_clock(c) -> Column:

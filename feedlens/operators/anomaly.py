@@ -20,6 +20,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.columns import ratio
 from feedlens.functions.formatting import two_decimals
 from feedlens.functions.hashing import uniform
 
@@ -66,8 +67,9 @@ def history(series: DataFrame, n: int = 20, name: str = "history") -> DataFrame:
 
 
 def previous(series: DataFrame, name: str = "previous_value") -> DataFrame:
-    """Adds ``name``: the value of the row before, whatever the time gap; NULL for the first row."""
-    return series.withColumn(name, F.lag("value").over(Window.partitionBy("metric").orderBy("slot")))
+    """Adds ``name``: the last earlier value that is not NULL, whatever the time gap; NULL if there is none."""
+    earlier = Window.partitionBy("metric").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    return series.withColumn(name, F.last("value", ignorenulls=True).over(earlier))
 
 
 def isolation_scores(series: DataFrame, n: int = 20, trees: int = 10, threshold: float = 0.5, seed: int = 42) -> DataFrame:
@@ -114,13 +116,13 @@ def isolation_scores(series: DataFrame, n: int = 20, trees: int = 10, threshold:
 
 
 def deviation(series: DataFrame) -> DataFrame:
-    """Adds ``previous_value`` (the row before) and ``deviation`` = |value - previous| / previous x 100.
+    """Adds ``previous_value`` (see :func:`previous`) and ``deviation`` = |value - previous| / previous x 100.
 
-    The deviation is 0 when the previous value is 0 and NULL for the first row.
+    The deviation is 0 when the previous value is 0, and NULL when either value is.
     """
     out = previous(series)
     dev = (
-        F.when(F.col("previous_value").isNull(), F.lit(None).cast("double"))
+        F.when(F.col("previous_value").isNull() | F.col("value").isNull(), F.lit(None).cast("double"))
         .when(F.col("previous_value") == 0, F.lit(0.0))
         .otherwise(F.abs(F.col("value") - F.col("previous_value")) / F.col("previous_value") * 100.0)
     )
@@ -153,19 +155,35 @@ def detect_alerts(
 def series_alerts(series: DataFrame, latest_only: bool = True, n: int = 20, trees: int = 10, threshold: float = 0.5, seed: int = 42) -> DataFrame:
     """``detect_alerts`` for a long series of (metric, slot, value).
 
-    With ``latest_only``, only the rows that the latest slot is scored against are kept.
+    With ``latest_only``, each metric has one row, that of its latest slot, also when the value is
+    NULL there; an older slot never takes its place.  Histories hold the last values that are not
+    NULL, and only the rows that the latest slot is scored against are kept.
     """
-    dev = deviation(series).select("metric", "slot", "previous_value", "deviation")
+    checked = deviation(series)
     if latest_only:
-        recent = latest(series.where(F.col("value").isNotNull() & ~F.isnan("value")), n).drop("position")
-        scored = latest(isolation_scores(recent, n, trees, threshold, seed), 1).drop("position")
-    else:
-        scored = isolation_scores(series, n, trees, threshold, seed)
-    return scored.join(dev, ["metric", "slot"], "left").select(
-        "metric", "slot", "value", "previous_value", "deviation", "score", "is_alert"
+        checked = latest(checked, 1).drop("position")
+        series = latest(series.where(F.col("value").isNotNull() & ~F.isnan("value")), n).drop("position")
+    scored = isolation_scores(series, n, trees, threshold, seed).drop("value")
+    return checked.join(scored, ["metric", "slot"], "left" if latest_only else "inner").select(
+        "metric", "slot", "value", "previous_value", "deviation", "score", F.coalesce("is_alert", F.lit(False)).alias("is_alert")
     )
 
 
+def threshold_review(scores: DataFrame, thresholds: Sequence[str], metrics: Sequence[str] = tuple(m for m, _ in SLOT_METRICS)) -> DataFrame:
+    """How many scored slots of each metric every threshold would flag, from one pass over ``scores``.
+
+    Every pair of metric and threshold has a row, without scored slots too.  Thresholds are
+    decimals of two places, written as text.
+    """
+    scored = scores.where(F.col("score").isNotNull())
+    flags = [F.count_if(F.col("score") > F.lit(float(t))).alias(f"_{i}") for i, t in enumerate(thresholds)]
+    counts = scored.groupBy("metric").agg(F.count(F.lit(1)).alias("slots"), *flags)
+    every = scores.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+    pairs = F.array(*[F.struct(F.lit(t).cast("decimal(3,2)").alias("threshold"), F.coalesce(f"_{i}", F.lit(0)).alias("alerts")) for i, t in enumerate(thresholds)])
+    rows = every.join(counts, "metric", "left").select("metric", F.coalesce("slots", F.lit(0)).alias("slots"), F.inline(pairs))
+    return rows.select("metric", "threshold", "slots", "alerts", (ratio("alerts", "slots") * 100).alias("alert_pct"))
+
+
 def alert_messages(alerts: DataFrame, keep_slot: bool = False) -> DataFrame:
     """Alert text for flagged rows: metric, current value, deviation in percent and slot time."""
     flagged = alerts.where(F.col("is_alert"))

@@ -166,3 +166,25 @@ def slot_participants(rows: DataFrame, minutes: int = 15) -> DataFrame:
         .select("slot", F.to_date("slot").alias("date"), hour_minute("slot").alias("hm"), "users", "messages_sent", "messages_received")
     )
 
+
+def messenger_slots_by_user(messages: DataFrame, as_of: TimeLike, minutes: int = 15, since: TimeLike | None = None) -> DataFrame:
+    """Slot counts under a join of sent and received slot groups on the user alone, kept for comparison.
+
+    Each sent group (slot, sender) pairs with every received group of the same user, whatever the
+    slots, or with none, and counts once for each pair.  The pairs are never built: a user's
+    number of received groups and their sum give the same totals.
+    """
+    rows = closed_slots(messages, as_of, minutes, since).withColumn("slot", slot_start("time", minutes))
+    sent = rows.groupBy("slot", "user_id").agg(F.count(F.lit(1)).alias("sent"))
+    groups = rows.where(F.col("receiver_id").isNotNull()).groupBy("slot", F.col("receiver_id").alias("user_id")).agg(F.count(F.lit(1)).alias("received"))
+    received = groups.groupBy("user_id").agg(F.count(F.lit(1)).alias("pairs"), F.sum("received").alias("received"))
+    return (
+        sent.join(received, "user_id", "left")
+        .groupBy("slot")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.sum(F.col("sent") * F.coalesce("pairs", F.lit(1))).alias("messages_sent"),
+            F.sum(F.coalesce("received", F.lit(0))).alias("messages_received"),
+        )
+        .select("slot", F.to_date("slot").alias("date"), hour_minute("slot").alias("hm"), "users", "messages_sent", "messages_received")
+    )

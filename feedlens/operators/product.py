@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import TimeLike, day_literal, hour_minute, likes, ratio, views, event_date
+from feedlens.functions.columns import TimeLike, day_literal, event_date, hour_minute, likes, ntz, ratio, to_datetime, views
 from feedlens.operators.messenger import MESSENGER_COUNTS, messenger_user_daily
 from feedlens.operators.periods import yesterday
 
@@ -153,3 +153,14 @@ def product_slots(feed_slots: DataFrame, messenger_slots: DataFrame, how: str =
         "messages_sent",
         "messages_received",
     )
+
+
+def with_silent_slots(slots: DataFrame, start: TimeLike, end: TimeLike, minutes: int = 15) -> DataFrame:
+    """A row for every slot from ``start`` up to ``end``; a slot without activity counts 0 and has no CTR."""
+    count = int((to_datetime(end) - to_datetime(start)).total_seconds() // (minutes * 60))
+    step = F.make_dt_interval(mins=(F.col("id") * minutes).cast("int"))
+    calendar = slots.sparkSession.range(0, count, 1, 1).select((ntz(start) + step).alias("slot"))
+    counts = ["feed_users", "views", "likes", "messenger_users", "messages_sent", "messages_received"]
+    filled = {c: F.coalesce(c, F.lit(0)).cast("long") for c in counts}
+    out = calendar.join(slots, "slot", "left").withColumns({**filled, "date": F.to_date("slot"), "hm": hour_minute("slot")})
+    return out.select(*SLOT_COLUMNS)

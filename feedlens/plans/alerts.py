@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.columns import TimeLike, ntz, to_datetime
+from feedlens.functions.columns import TimeLike, floor_to_slot, ntz, to_datetime
 from feedlens.operators import anomaly
 from feedlens.operators import feed as feed_ops
 from feedlens.operators import messenger as msg_ops
 from feedlens.operators import product as product_ops
+from feedlens.operators.periods import closed_slot_bounds
 from feedlens.plans.config import REPORT_AS_OF, SEED, SERIES_START
 from feedlens.plans.workspace import Workspace
-from feedlens.sources.sinks import publish_run, read_partitions, upsert_by_slot, write_partitions
+from feedlens.sources.sinks import csv_body, publish_run, read_partitions, upsert_by_slot, write_partitions
 
 MESSENGER_SLOTS_SQL = """
 WITH m AS (SELECT * FROM message_actions
@@ -35,6 +39,23 @@ def messenger_slots(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT
     return msg_ops.messenger_slots(Workspace(spark, data_dir).messages(), as_of, minutes)
 
 
+MESSENGER_SLOTS_BY_USER_SQL = """
+WITH m AS (SELECT *, time_bucket(INTERVAL '15 minutes', time) AS slot FROM message_actions
+           WHERE time >= TIMESTAMP '2026-03-07 00:00:00' AND time < TIMESTAMP '2026-03-08 11:00:00'),
+s AS (SELECT slot, user_id, count(*) AS sent FROM m GROUP BY ALL),
+r AS (SELECT slot, reciever_id, count(*) AS received FROM m WHERE reciever_id IS NOT NULL GROUP BY ALL)
+SELECT s.slot, CAST(s.slot AS DATE) AS date, strftime(s.slot, '%H:%M') AS hm, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(sum(sent) AS BIGINT) AS messages_sent, CAST(coalesce(sum(received), 0) AS BIGINT) AS messages_received
+FROM s LEFT JOIN r ON s.user_id = r.reciever_id
+GROUP BY s.slot
+"""
+
+
+def messenger_slots_by_user(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, minutes: int = 15) -> DataFrame:
+    """Messenger slots under the join on user alone, to show how it inflates the sums of ``messenger_slots``."""
+    return msg_ops.messenger_slots_by_user(Workspace(spark, data_dir).messages(), as_of, minutes)
+
+
 MESSENGER_USER_SLOTS_SQL = """
 WITH m AS (SELECT * FROM message_actions
            WHERE time >= TIMESTAMP '2026-03-07 00:00:00' AND time < TIMESTAMP '2026-03-08 11:00:00'),
@@ -150,67 +171,117 @@ SCORES_SCHEMA = T.StructType(
 )
 
 
-def anomaly_scores(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, since: TimeLike = SERIES_START, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5) -> DataFrame:
+def history_start(ws: Workspace, since: dt.datetime, first: dt.datetime, slots: int) -> dt.datetime:
+    """From when to read so that ``slots`` slots with both services lie before ``since``, if there are as many after ``first``."""
+    days = 1
+    while (start := since - dt.timedelta(days=days)) > first:
+        if build_product_slots(ws, since, "inner", start).count() >= slots:
+            return start
+        days *= 4
+    return min(first, since)
+
+
+def slot_scores(ws: Workspace, as_of: TimeLike, since: TimeLike, series_start: TimeLike, n: int, trees: int, seed: int, threshold: float) -> DataFrame:
+    """Scores of every metric and slot from ``since`` to ``as_of``, each against the slots before it."""
+    since = floor_to_slot(since)
+    series = anomaly.metric_series(build_product_slots(ws, as_of, "inner", history_start(ws, since, to_datetime(series_start), n - 1)))
+    return anomaly.isolation_scores(series, n, trees, threshold, seed).where(F.col("slot") >= ntz(since))
+
+
+def anomaly_scores(
+    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, since: TimeLike = SERIES_START, n: int = 20, trees: int = 10, seed: int = SEED,
+    threshold: float = 0.5, series_start: TimeLike = SERIES_START,
+) -> DataFrame:
     """Backfill isolation-forest scores and flags for every slot and metric from ``since`` to ``as_of``.
 
-    A rerun replaces the scores of the slots it covers; those of other slots stay.
+    Slots are scored against those before them, back to ``series_start``, whatever ``since`` is.
+    So a rerun replaces the scores of the slots it covers by equal or better informed ones, and
+    those of other slots stay.
     """
     ws = Workspace(spark, data_dir)
-    series = anomaly.metric_series(build_product_slots(ws, as_of, "inner", since))
-    scores = anomaly.isolation_scores(series, n, trees, threshold, seed)
+    scores = slot_scores(ws, as_of, since, series_start, n, trees, seed, threshold)
     upsert_by_slot(spark, scores, ws.out("slot_scores"), ["metric", "slot"])
     return read_partitions(spark, ws.out("slot_scores"), SCORES_SCHEMA).where(
         (F.col("slot") >= ntz(since)) & (F.col("slot") < ntz(as_of))
     )
 
 
+#: Alert thresholds compared by default, from the usual one up.
+REVIEWED_THRESHOLDS = ("0.50", "0.55", "0.60", "0.65", "0.70", "0.75", "0.80")
+
+
+def alert_threshold_review(
+    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, since: TimeLike = SERIES_START, n: int = 20, trees: int = 10, seed: int = SEED,
+    thresholds: Sequence[str] = REVIEWED_THRESHOLDS,
+) -> DataFrame:
+    """How many past slots each alert threshold would have flagged, to choose one that doesn't flood the chat."""
+    return anomaly.threshold_review(slot_scores(Workspace(spark, data_dir), as_of, since, since, n, trees, seed, 0.5), thresholds)
+
+
 def slot_deviation(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF) -> DataFrame:
     """Percent change of each slot metric from the previous slot row."""
     series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of))
     return anomaly.deviation(series).select("metric", "slot", "value", "previous_value", "deviation")
 
 
-def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5, how: str = "inner") -> DataFrame:
-    """Check the latest closed slot of six metrics; publish a message and context per flagged metric.
+def alert_parts(series: DataFrame, alerts: DataFrame, report: str, as_of: TimeLike) -> DataFrame:
+    """Outbox parts of each flagged metric: its message text, then its recent points as CSV."""
+    order = F.create_map(*[x for i, (m, _) in enumerate(anomaly.SLOT_METRICS) for x in (F.lit(m), F.lit(i))])
+    texts = anomaly.alert_messages(alerts).select(
+        F.lit(report).alias("report"), ntz(as_of).alias("as_of"), (order[F.col("metric")] * 2).alias("seq"),
+        F.lit("text").alias("kind"), F.col("metric").alias("name"), F.col("text").alias("body"),
+    )
+    points = anomaly.alert_context(series, alerts)
+    tables = csv_body(points.select("metric", "slot", "position", "value"), ["position"], ["metric"]).select(
+        F.lit(report).alias("report"), ntz(as_of).alias("as_of"), (order[F.col("metric")] * 2 + 1).alias("seq"),
+        F.lit("table").alias("kind"), F.concat(F.col("metric"), F.lit("_recent")).alias("name"), "body",
+    )
+    return texts.unionByName(tables)
 
-    The outbox partition (``alerts``, as_of) receives, for each flagged metric,
-    its message text and its recent points as CSV, and is empty when no metric
-    is flagged.  The check itself is stored per run and replaced on rerun.  With
-    ``how="outer"``, a slot that lacks one service counts as 0 there, so an outage is checked too.
+
+def check_latest_slot(
+    ws: Workspace, slots: DataFrame, report: str, checks: str, as_of: TimeLike, n: int, trees: int, seed: int, threshold: float
+) -> DataFrame:
+    """Score the latest slot of each metric, publish what is flagged, and store the check by run.
+
+    A rerun for the same ``as_of`` replaces both, also when it flags nothing.
     """
-    ws = Workspace(spark, data_dir)
-    series = anomaly.metric_series(build_product_slots(ws, as_of, how)).persist()
+    series = anomaly.metric_series(slots).persist()
     alerts = anomaly.series_alerts(series, True, n, trees, threshold, seed).persist()
     try:
-        messages = anomaly.alert_messages(alerts)
-        context = anomaly.alert_context(series, alerts)
-        order = F.create_map(*[x for i, (m, _) in enumerate(anomaly.SLOT_METRICS) for x in (F.lit(m), F.lit(i))])
-        texts = messages.select(
-            F.lit("alerts").alias("report"), ntz(as_of).alias("as_of"), (order[F.col("metric")] * 2).alias("seq"),
-            F.lit("text").alias("kind"), F.col("metric").alias("name"), F.col("text").alias("body"),
-        )
-        lines = context.groupBy("metric").agg(
-            F.concat(
-                F.lit("slot,position,value\n"),
-                F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "slot", "value"))),
-                                         lambda e: F.concat_ws(",", F.date_format(e["slot"], "yyyy-MM-dd HH:mm:ss"), e["position"].cast("string"), e["value"].cast("string"))), "\n"),
-                F.lit("\n"),
-            ).alias("body")
-        )
-        tables = lines.select(
-            F.lit("alerts").alias("report"), ntz(as_of).alias("as_of"), (order[F.col("metric")] * 2 + 1).alias("seq"),
-            F.lit("table").alias("kind"), F.concat(F.col("metric"), F.lit("_recent")).alias("name"), "body",
-        )
-        publish_run(texts.unionByName(tables), ws.out("outbox"), "alerts", as_of)
+        publish_run(alert_parts(series, alerts, report, as_of), ws.out("outbox"), report, as_of)
         run = to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
-        write_partitions(alerts.withColumn("run", F.lit(run)), ws.out("alert_checks"), ["run"])
+        write_partitions(alerts.withColumn("run", F.lit(run)), ws.out(checks), ["run"])
     finally:
         alerts.unpersist()
         series.unpersist()
-    stored = spark.read.option("basePath", ws.out("alert_checks")).parquet(ws.out("alert_checks", f"run={run}"))
+    stored = ws.spark.read.option("basePath", ws.out(checks)).parquet(ws.out(checks, f"run={run}"))
     return stored.select("metric", "slot", "value", "previous_value", "deviation", "score", "is_alert")
 
 
+def alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5, how: str = "inner") -> DataFrame:
+    """Check the latest closed slot of six metrics; publish a message and context per flagged metric.
+
+    The outbox partition (``alerts``, as_of) receives, for each flagged metric,
+    its message text and its recent points as CSV, and is empty when no metric
+    is flagged.  The check itself is stored per run and replaced on rerun.  With
+    ``how="outer"``, a slot that lacks one service counts as 0 there.
+    """
+    ws = Workspace(spark, data_dir)
+    return check_latest_slot(ws, build_product_slots(ws, as_of, how), "alerts", "alert_checks", as_of, n, trees, seed, threshold)
+
+
+def outage_alert_report(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5) -> DataFrame:
+    """Check the last closed slot even if one service or both were silent then.
+
+    Slots without activity count as 0 instead of vanishing, so an outage shows as a fall to 0.
+    Flagged metrics go to the outbox partition (``outage_alerts``, as_of).
+    """
+    ws = Workspace(spark, data_dir)
+    slots = product_ops.with_silent_slots(build_product_slots(ws, as_of, "outer"), *closed_slot_bounds(as_of))
+    return check_latest_slot(ws, slots, "outage_alerts", "outage_checks", as_of, n, trees, seed, threshold)
+
+
 def alert_messages(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF, n: int = 20, trees: int = 10, seed: int = SEED, threshold: float = 0.5, how: str = "inner") -> DataFrame:
     """Alert texts for the metrics flagged in the latest slot."""
     series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of, how))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.columns import TimeLike
+from feedlens.operators import audience
 from feedlens.operators import dashboards as dash
 from feedlens.plans.config import EVENT_SPAN, REPORT_AS_OF
 from feedlens.plans.workspace import Workspace
@@ -98,3 +99,42 @@ GROUP BY 1
 def dashboard_messenger(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1]) -> DataFrame:
     """Messenger overview per day: senders, receivers, messages and messages per sender."""
     return dash.messenger_overview(Workspace(spark, data_dir).messages(), start, end)
+
+
+RETENTION_COHORTS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, CAST(time AS DATE) AS date FROM
+             (SELECT user_id, time FROM feed_actions UNION ALL SELECT user_id, time FROM message_actions)
+           WHERE user_id <> 0 AND time >= TIMESTAMP '2026-02-02' AND time < TIMESTAMP '2026-03-09'),
+c AS (SELECT user_id, min(date) AS cohort_date FROM e GROUP BY user_id),
+s AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY cohort_date),
+g AS (SELECT cohort_date, cohort_size, unnest(range(0, DATE '2026-03-08' - cohort_date + 1)) AS day FROM s),
+a AS (SELECT cohort_date, date - cohort_date AS day, count(*) AS active FROM e JOIN c USING (user_id) GROUP BY ALL)
+SELECT g.cohort_date, CAST(g.day AS INT) AS day, CAST(cohort_size AS BIGINT) AS cohort_size, CAST(coalesce(active, 0) AS BIGINT) AS active_users,
+       coalesce(active, 0)::DOUBLE / cohort_size AS retention
+FROM g LEFT JOIN a ON g.cohort_date = a.cohort_date AND g.day = a.day
+"""
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1]) -> DataFrame:
+    """Of the users first seen on each day, the share that came back on every later day."""
+    ws = Workspace(spark, data_dir)
+    return audience.retention_cohorts(ws.feed(), ws.messages(), start, end)
+
+
+SERVICE_SESSIONS_SQL = """
+WITH e AS (SELECT * FROM (SELECT user_id, time, true AS feed FROM feed_actions UNION ALL SELECT user_id, time, false FROM message_actions)
+           WHERE user_id <> 0 AND time >= TIMESTAMP '2026-02-02' AND time < TIMESTAMP '2026-03-09'),
+b AS (SELECT *, coalesce(time - lag(time) OVER (PARTITION BY user_id ORDER BY time) > INTERVAL 30 MINUTE, true) AS starts FROM e),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY time) AS session FROM b),
+s AS (SELECT user_id, session, min(time) AS first, max(time) AS last, bool_or(feed) AS f, bool_or(NOT feed) AS m FROM n GROUP BY ALL)
+SELECT CAST(first AS DATE) AS date, CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count_if(NOT m) AS BIGINT) AS feed_only, CAST(count_if(NOT f) AS BIGINT) AS messenger_only, CAST(count_if(f AND m) AS BIGINT) AS both,
+       avg(epoch_us(last) - epoch_us(first)) / 1e6 AS mean_seconds
+FROM s GROUP BY 1
+"""
+
+
+def service_sessions(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1], gap_minutes: int = 30) -> DataFrame:
+    """Sessions per day that used the feed, the messenger or both, to see how people move between them."""
+    ws = Workspace(spark, data_dir)
+    return audience.service_sessions(ws.feed(), ws.messages(), start, end, gap_minutes)

@@ -11,9 +11,9 @@ from feedlens.functions.columns import TimeLike
 from feedlens.operators import feed as feed_ops
 from feedlens.operators import messenger as msg_ops
 from feedlens.operators import product as product_ops
-from feedlens.operators import reports
+from feedlens.operators import reports, restatement
 from feedlens.operators.periods import trailing_days
-from feedlens.plans.config import PRODUCT_REPORT_DAYS, REPORT_AS_OF
+from feedlens.plans.config import EVENT_SPAN, PRODUCT_REPORT_DAYS, REPORT_AS_OF
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.sinks import publish, read_csv, read_outbox, write_csv, write_partitions
 
@@ -339,3 +339,24 @@ def _run_key(as_of: TimeLike) -> str:
     from feedlens.functions.columns import to_datetime
 
     return to_datetime(as_of).strftime("%Y-%m-%dT%H-%M-%S")
+
+
+REPORT_RESTATEMENT_SQL = """
+WITH e AS (SELECT CAST(time AS DATE) AS date, insert_time, user_id, action = 'view' AS view, action = 'like' AS liked, false AS message FROM feed_actions
+           UNION ALL SELECT CAST(time AS DATE), insert_time, NULL, false, false, true FROM message_actions),
+r AS (SELECT *, insert_time <= date + INTERVAL 35 HOUR AS seen FROM e WHERE date BETWEEN DATE '2026-02-02' AND DATE '2026-03-08')
+SELECT date, CAST(count(DISTINCT user_id) FILTER (seen) AS BIGINT) AS dau_reported, CAST(count(DISTINCT user_id) AS BIGINT) AS dau_final,
+       CAST(count_if(view AND seen) AS BIGINT) AS views_reported, CAST(count_if(view) AS BIGINT) AS views_final,
+       CAST(count_if(liked AND seen) AS BIGINT) AS likes_reported, CAST(count_if(liked) AS BIGINT) AS likes_final,
+       count_if(liked AND seen)::DOUBLE / NULLIF(count_if(view AND seen), 0) AS ctr_reported,
+       count_if(liked)::DOUBLE / NULLIF(count_if(view), 0) AS ctr_final,
+       CAST(count_if(message AND seen) AS BIGINT) AS messages_reported, CAST(count_if(message) AS BIGINT) AS messages_final,
+       CAST(greatest(1, ceil((epoch_us(max(insert_time)) - epoch_us(date + INTERVAL 11 HOUR)) / 86400e6)) AS INT) AS settled_after
+FROM r GROUP BY date
+"""
+
+
+def report_restatement(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1], report_hour: int = 11) -> DataFrame:
+    """Each day's figures as the next morning's report saw them, beside those after all late rows arrived."""
+    ws = Workspace(spark, data_dir)
+    return restatement.report_restatement(ws.feed(), ws.messages(), start, end, report_hour)

@@ -60,6 +60,8 @@ def upsert_by_slot(spark: SparkSession, new_rows: DataFrame, path: str, keys: li
     checkpoint_root(spark)
     fresh = new_rows.withColumn("date", F.to_date("slot"))
     if _has_data(path, spark):
+        # Read by three branches below, so worked out once.
+        fresh = fresh.checkpoint(eager=True)
         dates = fresh.select("date").distinct()
         stored = spark.read.parquet(path).join(F.broadcast(dates), "date", "left_semi")
         kept = stored.join(fresh.select(*keys), keys, "left_anti").select(*fresh.columns)

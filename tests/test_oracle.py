@@ -45,6 +45,10 @@ CASES = {
     "ctr_describe": (experiments.ctr_describe, experiments.CTR_DESCRIBE_SQL),
     "linearized_likes": (experiments.linearized_likes, experiments.LINEARIZED_LIKES_SQL),
     "feed_report_backfill": (feed_reports.feed_report_backfill, feed_reports.FEED_REPORT_BACKFILL_SQL),
+    "messenger_slots_by_user": (alerts.messenger_slots_by_user, alerts.MESSENGER_SLOTS_BY_USER_SQL),
+    "retention_cohorts": (dashboards.retention_cohorts, dashboards.RETENTION_COHORTS_SQL),
+    "service_sessions": (dashboards.service_sessions, dashboards.SERVICE_SESSIONS_SQL),
+    "report_restatement": (product_reports.report_restatement, product_reports.REPORT_RESTATEMENT_SQL),
     "user_day_store_merge": (feed_reports.user_day_store_merge, feed_reports.USER_DAY_STORE_MERGE_SQL),
 }
 
