@@ -49,24 +49,3 @@ def uniform(seed: int, *keys) -> Column:
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     h = F.xxhash64(F.lit(int(seed)), *cols)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
-
-
-def _poisson_one_cdf(terms: int = 24) -> list[float]:
-    """Cumulative probabilities P(W <= k) of a Poisson(1) variable, k = 0..terms-1."""
-    import math
-
-    out, total, p = [], 0.0, math.exp(-1.0)
-    for k in range(terms):
-        if k:
-            p /= k
-        total += p
-        out.append(total)
-    return out
-
-
-def poisson_one(u: Column, terms: int = 24) -> Column:
-    """Poisson(1) draw from a uniform by inverting its distribution function."""
-    expr = None
-    for k, threshold in enumerate(_poisson_one_cdf(terms)):
-        expr = F.when(u < F.lit(threshold), F.lit(k)) if expr is None else expr.when(u < F.lit(threshold), F.lit(k))
-    return expr.otherwise(F.lit(terms)).cast("int")

@@ -21,9 +21,11 @@ WHERE time >= TIMESTAMP '2000-01-01 00:00:00' AND reciever_id IS NOT NULL
 
 
 def record_scan(ws: Workspace, table: str, result: ScanResult) -> None:
-    """Write the quarantined rows and the per-outcome counts of one scan, replacing earlier runs."""
-    replace_partition(result.quarantine, ws.out("quarantine"), source=table)
-    replace_partition(result.counts.coalesce(1), ws.out("scan_counts"), source=table)
+    """Write the quarantined rows and the rows of each outcome, from one read of the log, replacing earlier runs."""
+    quarantine, observed = result.counted_quarantine()
+    replace_partition(quarantine, ws.out("quarantine"), source=table)
+    counts = [(outcome, rows) for outcome, rows in observed.get.items() if rows]
+    replace_partition(ws.spark.createDataFrame(counts, "outcome string, rows long").coalesce(1), ws.out("scan_counts"), source=table)
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

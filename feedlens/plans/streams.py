@@ -47,6 +47,9 @@ FROM u GROUP BY slot
 """
 
 
+#: Files that a micro-batch reads from each log, so that a first run over years of logs stays bounded.
+BATCH_FILES = 500
+
 #: Raise this when a change to the streams makes stored state or sink tables unusable.
 LAYOUT_VERSION = 2
 
@@ -77,12 +80,13 @@ def stream_slots(
     lateness: str = "15 minutes",
     watermark_delay: str = "35 minutes",
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = BATCH_FILES,
 ) -> DataFrame:
     """Run the slot stream over the folder's logs and return the slot table it appended to.
 
     ``until=None`` keeps a live stream going.  ``max_files`` bounds the files that a
-    micro-batch reads from each log; use it when files landed in arrival order.
+    micro-batch reads from each log, oldest first.  Pass None if a log's files were rewritten out of
+    arrival order, as late rows would else be lost.
     """
     table, _ = start_slots(Workspace(spark, data_dir), since, until, lateness, watermark_delay, trigger, max_files, True)
     return read_slot_table(spark, table)
@@ -98,7 +102,7 @@ def start_alerts(
     seed: int = SEED,
     threshold: float = 0.5,
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = BATCH_FILES,
 ) -> tuple[str, list[StreamingQuery]]:
     """Start the slot stream and the scoring of its slots; the table of scores and both queries.
 

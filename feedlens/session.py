@@ -1,8 +1,8 @@
 """Session settings and the shared folders jobs write to.
 
-Jobs never pick machine-local folders.  Outputs go under ``spark.feedlens.output.dir``
-(falling back to the warehouse folder), and lineage is cut in the shared folder
-that ``spark.checkpoint.dir`` names.  Both are read from the session.
+Outputs go under ``spark.feedlens.output.dir`` (falling back to the warehouse folder), and lineage
+is cut in the shared folder that ``spark.checkpoint.dir`` names.  Both are read from the session.
+On a cluster, jobs refuse to fall back to a warehouse folder on one machine's disk.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Stream state grows with the users of open slots, so it lives on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -42,6 +44,11 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _set_by_user(spark: SparkSession, key: str) -> bool:
+    """Whether the application was started with ``key``, rather than left to Spark's default."""
+    return spark.sparkContext.getConf().contains(key)
+
+
 def event_date_column(spark: SparkSession) -> str | None:
     """The logs' partition column of event dates, if the session names one."""
     return _conf(spark, EVENT_DATE_KEY)
@@ -51,7 +58,10 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for tables the jobs publish (outbox, results, stores, exports)."""
     root = _conf(spark, OUTPUT_DIR_KEY)
     if not root:
-        root = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/feedlens"
+        warehouse = _conf(spark, "spark.sql.warehouse.dir")
+        if not _set_by_user(spark, "spark.sql.warehouse.dir") and warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_KEY} to a folder that all executors share")
+        root = warehouse.rstrip("/") + "/feedlens"
     return root.rstrip("/")
 
 

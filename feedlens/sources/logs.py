@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,11 +98,21 @@ EARLIEST_VALID_TIME = "2000-01-01 00:00:00"
 
 @dataclass
 class ScanResult:
-    """Valid rows, quarantined rows (with ``reason``) and a per-reason row count."""
+    """All rows with the ``reason`` of their first failed check (NULL if none), and every possible reason."""
 
-    valid: DataFrame
-    quarantine: DataFrame
-    counts: DataFrame
+    tagged: DataFrame
+    reasons: list[str]
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.tagged.where(F.col("reason").isNull()).drop("reason")
+
+    def counted_quarantine(self) -> tuple[DataFrame, Observation]:
+        """The rows that failed a check, and the rows of each outcome, counted while the first are written."""
+        observed = Observation()
+        counts = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in self.reasons]
+        rows = self.tagged.observe(observed, F.count_if(F.col("reason").isNull()).alias("valid"), *counts)
+        return rows.where(F.col("reason").isNotNull()), observed
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -114,15 +124,7 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
 
 
 def _scan(df: DataFrame, checks: list[tuple[str, Column]]) -> ScanResult:
-    reason = _first_failure(checks)
-    tagged = df.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    counts = (
-        tagged.groupBy(F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    return ScanResult(valid, quarantine, counts)
+    return ScanResult(df.withColumn("reason", _first_failure(checks)), [reason for reason, _ in checks])
 
 
 def feed_checks() -> list[tuple[str, Column]]:

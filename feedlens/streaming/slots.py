@@ -12,12 +12,14 @@ Distinct users per slot come from two chained window aggregations: first per
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import TimeLike, instant_wall_clock, is_like, is_view, ntz, wall_clock_instant
 from feedlens.sources import schemas
+from feedlens.sources.logs import check_schema
 
 SLOT_TABLE = T.StructType(
     [
@@ -33,7 +35,13 @@ SLOT_TABLE = T.StructType(
 
 
 def read_log_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A parquet file stream of a log with its declared schema."""
+    """A parquet file stream of a log with its declared schema; a log that lacks a column is refused."""
+    try:
+        check_schema(spark.read.parquet(path).schema, schema, path)
+    except AnalysisException as problem:
+        # Nothing has landed yet.
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

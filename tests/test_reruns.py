@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import experiments as exp_ops
 from feedlens.operators import anomaly
-from feedlens.plans import alerts, experiments
+from feedlens.operators import resampling as rs
+from feedlens.plans import alerts, experiments, ingest
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.sinks import publish_run, read_outbox, replace_partition
 
@@ -67,3 +68,24 @@ def test_a_fall_to_zero_raises_an_alert(spark):
     assert not any(r.is_alert for r in anomaly.detect_alerts(slots, threshold=1.0).collect())
     context = anomaly.alert_context(anomaly.metric_series(slots), anomaly.detect_alerts(slots), 3).where("metric = 'messages_sent'")
     assert [(r.position, r.value) for r in context.orderBy("position").collect()] == [(1, 53.0), (2, 50.0), (3, 0.0)]
+
+
+def test_a_scan_reads_its_log_once_and_counts_every_row(spark, sf0001):
+    ws = Workspace(spark, sf0001)
+    valid = ingest.feed_scan(spark, sf0001).count()
+    counts = {r.outcome: r.rows for r in spark.read.parquet(ws.out("scan_counts")).where("source = 'feed_actions'").collect()}
+    bad = {r.reason: r["count"] for r in spark.read.parquet(ws.out("quarantine")).where("source = 'feed_actions'").groupBy("reason").count().collect()}
+    assert counts == {"valid": valid, **bad} and sum(counts.values()) == ws.feed().count()
+
+
+def test_bootstrap_draws_equal_users_together(spark):
+    """Made-up arm of a million equal users and one other: the weights' sum has mean and variance of a million."""
+    units = spark.range(1_000_000).selectExpr("1 AS exp_group", "id AS user_id", "0L AS likes", "1L AS views")
+    other = spark.range(1).selectExpr("1 AS exp_group", "-1L AS user_id", "1000000L AS likes", "0L AS views")
+    draws = [r.ctr for r in rs.poisson_bootstrap(units.unionByName(other), replicates=4000).collect()]
+    weights = [1 / c for c in draws if c]
+    share = len(weights) / len(draws)
+    assert len(draws) == 4000 and abs(share - (1 - math.exp(-1))) < 0.03
+    ones = [w for w in weights if abs(w - 1) < 0.01]
+    mean = sum(ones) / len(ones)
+    assert abs(mean - 1) < 0.0002 and 0.0009 < math.sqrt(sum((w - mean) ** 2 for w in ones) / len(ones)) < 0.0011

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import anomaly
 from feedlens.plans.streams import STREAM_SLOTS_SQL, start_alerts
 from feedlens.sources import schemas
+from feedlens.sources.logs import SchemaMismatch
 from feedlens.streaming.alerts import run_alert_stream
 from feedlens.streaming.slots import read_slot_table, run_slot_stream
 from tests.conftest import duck_rows, rows_of
@@ -122,6 +123,25 @@ def test_a_log_that_lands_later_loses_nothing(spark, sf001, landing):
     assert rows_of(read_slot_table(spark, out)) == duck_rows(sf001, STREAM_SLOTS_SQL)[1]
 
 
+def test_a_first_run_in_several_batches_equals_the_batch_result(spark, sf001, landing):
+    base, staged, parts = landing
+    live, out = str(base / "bounded"), str(base / "bounded_slots")
+    for table in ("feed_actions", "message_actions"):
+        os.makedirs(os.path.join(live, table))
+        _move_in(staged, live, table, [f"part-{i:03d}" for i in range(parts)])
+    args = (os.path.join(live, "feed_actions"), os.path.join(live, "message_actions"), out, str(base / "bounded_cp"), "2026-02-02 00:00:00")
+    query = run_slot_stream(spark, *args, until=UNTIL, max_files_per_trigger=1)
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == parts
+    assert "rocksdb" in str(query.recentProgress[-1]["stateOperators"]).lower()
+    assert rows_of(read_slot_table(spark, out)) == duck_rows(sf001, STREAM_SLOTS_SQL)[1]
+
+
+def test_a_log_without_a_declared_column_is_refused(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/feed_actions.parquet").drop("action").write.parquet(str(tmp_path / "feed"))
+    with pytest.raises(SchemaMismatch, match="action"):
+        run_slot_stream(spark, str(tmp_path / "feed"), f"{sf0001}/message_actions.parquet", str(tmp_path / "out"), str(tmp_path / "cp"), "2026-02-02 00:00:00")
+
+
 def test_a_live_run_scores_slots_until_it_is_stopped(spark, sf0001):
     scores, queries = start_alerts(spark, sf0001, since="2026-03-07 00:00:00", trigger={"processingTime": "1 second"})
     try:
