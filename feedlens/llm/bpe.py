@@ -28,7 +28,7 @@ from feedlens.llm.common import text_blocks
 #: How byte-level vocabularies cut a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts whose pieces a task indexes together.
-INDEXED_BYTES = 12_000_000
+INDEXED_BYTES = 6_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -171,22 +171,31 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str]) -> list[np.ndarray]:
     return encoded
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def decode_ids(token_bytes: list[bytes], ids: np.ndarray) -> str:
+    """The text that ``ids`` stand for, special tokens included."""
+    return b"".join(map(token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """doc_id and ``ids``: the token ids of each text as little-endian unsigned 32-bit integers.
 
     Special tokens' strings in a text become their ids.  A NULL or empty text has no ids.
-    Rows, repeated ones and NULL ids included, map one to one.
+    Rows, repeated ones and NULL ids included, map one to one.  ``decoded`` adds a column of
+    that name with the text that the ids decode to, worked out in the same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    names = ["doc_id", "ids", "decoded"] if decoded else ["doc_id", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, _, _ in text_blocks(batches, rows=100_000, size=INDEXED_BYTES):
             ids = encode_texts(shared.value, block.column("text").to_pylist())
-            packed = pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), packed], ["doc_id", "ids"])
+            columns = [block.column("doc_id"), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+            if decoded:
+                columns.append(pa.array((decode_ids(shared.value.token_bytes, x) for x in ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, ids binary")
+    return texts.mapInArrow(run, "doc_id long, ids binary" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -197,8 +206,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 block = batch.slice(start, 500)
-                ids = (np.frombuffer(x or b"", "<u4").tolist() for x in block.column("ids").to_pylist())
-                texts = [b"".join(map(shared.value.__getitem__, x)).decode("utf-8", "replace") for x in ids]
+                texts = [decode_ids(shared.value, np.frombuffer(x or b"", "<u4")) for x in block.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*block.columns, pa.array(texts, pa.string())], [*block.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))

@@ -71,16 +71,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_tokens(docs: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, ids, and the characters that they decode to, for each of ``docs``."""
-    vocabulary = bpe.read_vocabulary(tokenizer_path())
-    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    """doc_id, n_tokens, ids, and the characters that they decode to, for each of ``docs``.
+
+    NULL texts have no ids; NULL and repeated ids keep their rows.
+    """
+    tokens = bpe.encode(docs, bpe.read_vocabulary(tokenizer_path()), decoded=True)
     return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.length("decoded").alias("n_chars"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    vocabulary = bpe.read_vocabulary(tokenizer_path())
-    tokens = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    tokens = bpe.encode(read_table(spark, data_dir, "documents"), bpe.read_vocabulary(tokenizer_path()), decoded=True)
     count, digest = (F.length("ids") / 4).cast("long"), F.sha2("decoded", 256)
     return tokens.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), digest.alias("decoded_sha256"))
 

@@ -51,4 +51,5 @@ def test_odd_rows(spark, vocabulary):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     found = decode(encode(docs, vocabulary), vocabulary).collect()
     assert sorted((r.doc_id or 0, r.decoded) for r in found) == [(0, "no id"), (1, ""), (1, ""), (2, "")]
+    assert sorted(encode(docs, vocabulary, decoded=True).collect(), key=repr) == sorted(found, key=repr)
     assert encode(docs.limit(0), vocabulary).count() == 0
