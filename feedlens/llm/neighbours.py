@@ -55,14 +55,15 @@ class Tree:
                 waiting.extend(self.children[node].tolist())
         return nodes
 
-    def visits(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves of a best-bin-first traversal."""
+    def visits(self, query: np.ndarray, count: int, held: dict[int, int], enough: int = 0) -> list[int]:
+        """The first ``count`` leaves of a best-bin-first traversal, or more until they have ``held`` enough vectors."""
         nearness = self.centres @ np.append(query / (np.linalg.norm(query) or 1), 0)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+        queue, found, total = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or total < enough):
             _, node = heapq.heappop(queue)
             if not len(self.children[node]):
                 found.append(node)
+                total += held.get(node, 0)
             for child in self.children[node].tolist():
                 heapq.heappush(queue, (-nearness[child], child))
         return found
@@ -133,6 +134,26 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
             yield chosen[first], exact[first]
 
 
+def lower_bounds(queries: np.ndarray, own: np.ndarray, opened: list[list[int]], vectors: np.ndarray, ids: np.ndarray, leaves: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th largest inner product of each query with those ``vectors`` whose leaves it opened.
+
+    The search finds these vectors, so the last of its ``k`` results is at least as near.
+    """
+    bounds = np.full(len(queries), -np.inf)
+    if len(ids) < k:
+        return bounds
+    # Less what rounding can change.
+    margin = 1e-9 * np.sqrt((vectors**2).sum(axis=1).max())
+    for at in range(0, len(queries), 200):
+        products = queries[at : at + 200] @ vectors.T
+        for row, (product, nodes) in enumerate(zip(products, opened[at : at + 200]), at):
+            is_open = np.zeros(max(leaves.max(), *nodes) + 1, bool)
+            is_open[nodes] = True
+            product[~is_open[leaves] | (ids == own[row])] = -np.inf
+            bounds[row] = -np.partition(-product, k - 1)[k - 1] - margin * np.linalg.norm(queries[row])
+    return bounds
+
+
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """vec_id and vector (doubles) of the rows that can take part: finite, not zero, and of the most common length."""
     rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull()).select(
@@ -159,8 +180,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: s
     if longest is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     drawn = F.xxhash64(F.lit(11), "vec_id")
-    sample = rows.orderBy(drawn, "vec_id").limit(SAMPLE_SIZE).select("vector").toArrow()["vector"].combine_chunks()
-    tree = rows.sparkSession.sparkContext.broadcast(fit_tree(matrix(sample), longest))
+    sample = rows.orderBy(drawn, "vec_id").limit(SAMPLE_SIZE).toArrow()
+    drawn_vectors = matrix(sample["vector"].combine_chunks())
+    tree = rows.sparkSession.sparkContext.broadcast(fit_tree(drawn_vectors, longest))
+    ids, first = np.unique(sample["vec_id"].to_numpy(), return_index=True)
+    known = rows.sparkSession.sparkContext.broadcast((drawn_vectors[first], ids, tree.value.leaves_of(drawn_vectors[first])))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,21 +196,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: s
     queries = indexed.where(is_query)
     few = queries.orderBy(F.xxhash64(F.lit(12), "vec_id"), "vec_id").limit(CALIBRATION_QUERIES).select("vec_id", "vector").toArrow()
     visits = calibrated_visits(indexed, few, tree, k) if few.num_rows else 1
+    # One row for each leaf of the tree, which a bounded sample was fitted on.
+    held = dict(indexed.groupBy("leaf").agg(F.count_distinct("vec_id")).collect())
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                opened = [tree.value.visits(q, visits) for q in matrix(batch.column("vector"))]
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(opened, pa.list_(pa.int64()))], ["vec_id", "vector", "opened"])
+                asking = matrix(batch.column("vector"))
+                opened = [tree.value.visits(q, visits, held, k + 1) for q in asking]
+                least = lower_bounds(asking, batch.column("vec_id").to_numpy(), opened, *known.value, k)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least), pa.array(opened, pa.list_(pa.int64()))], ["vec_id", "vector", "least", "opened"])
 
-    routed = queries.select("vec_id", "vector").mapInArrow(route, "vec_id long, vector array<double>, opened array<long>")
-    asked = written(routed.select("vec_id", "vector", F.explode("opened").alias("leaf")), "queries")
+    routed = queries.select("vec_id", "vector").mapInArrow(route, "vec_id long, vector array<double>, least double, opened array<long>")
+    asked = written(routed.select("vec_id", "vector", "least", F.explode("opened").alias("leaf")), "queries")
     chunks = lambda table, name: table.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias(name))
     # One row for each leaf: the tree, fitted on a bounded sample, bounds what is broadcast.
     sizes = F.broadcast(written(chunks(indexed, "held").join(chunks(asked, "sought"), "leaf"), "sizes"))
     part = lambda seed, count: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    held = indexed.join(sizes, "leaf").withColumn("a", part(1, "held")).withColumn("b", every("sought"))
+    stored = indexed.join(sizes, "leaf").withColumn("a", part(1, "held")).withColumn("b", every("sought"))
     sought = asked.join(sizes, "leaf").withColumn("b", part(2, "sought")).withColumn("a", every("held"))
     columns = ["leaf", "a", "b", "vec_id", "vector"]
 
@@ -197,10 +225,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_col: s
         ids, own = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         found = list(best(matrix(right["vector"].combine_chunks()), own, matrix(left["vector"].combine_chunks()), ids, k))
         chosen, scores = np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
-        return pa.table([np.repeat(own, [len(x) for x, _ in found]), ids[chosen], scores], names)
+        asking = np.repeat(np.arange(len(own)), [len(x) for x, _ in found])
+        # What can't be among a query's k nearest stays here.
+        near = scores >= right["least"].to_numpy()[asking]
+        return pa.table([own[asking[near]], ids[chosen[near]], scores[near]], names)
 
     keys = ["leaf", "a", "b"]
-    found = held.select(*columns).groupBy(*keys).cogroup(sought.select(*columns).groupBy(*keys)).applyInArrow(compare, result)
+    found = stored.select(*columns).groupBy(*keys).cogroup(sought.select(*columns, "least").groupBy(*keys)).applyInArrow(compare, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -225,6 +256,6 @@ def calibrated_visits(indexed: DataFrame, few: pa.Table, tree, k: int) -> int:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     near = indexed.mapInArrow(exact, "query_id long, vec_id long, leaf long, score double")
     rows = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "leaf").collect()
-    turn = {own: {leaf: n for n, leaf in enumerate(tree.value.visits(q, len(tree.value.children)), 1)} for own, q in zip(ids, vectors, strict=True)}
+    turn = {own: {leaf: n for n, leaf in enumerate(tree.value.visits(q, len(tree.value.children), {}), 1)} for own, q in zip(ids, vectors, strict=True)}
     needed = sorted(turn[row.query_id][row.leaf] for row in rows)
     return needed[int(np.ceil(WANTED_RECALL * len(needed))) - 1] if needed else 1

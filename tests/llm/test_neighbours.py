@@ -2,7 +2,7 @@ import os
 
 import numpy as np
 
-from feedlens.llm.neighbours import best, nearest_neighbours
+from feedlens.llm.neighbours import best, lower_bounds, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, leaf string, score int"
 
@@ -62,3 +62,13 @@ def test_ties_of_different_vectors_go_to_smaller_ids():
     vectors, ids = np.eye(64), np.arange(64, 0, -1)
     (chosen, scores), = best(np.ones((1, 64)), np.array([3]), vectors, ids, 5)
     assert ids[chosen].tolist() == [1, 2, 4, 5, 6] and scores.tolist() == [1.0] * 5
+
+
+def test_bounds_never_exceed_the_last_result():
+    draw = np.random.default_rng(1)
+    vectors, ids, leaves = draw.normal(size=(300, 6)), np.arange(300), np.arange(300) % 10
+    bounds = lower_bounds(vectors[:50], ids[:50], [[1, 4, 7]] * 50, vectors, ids, leaves, 20)
+    opened = np.isin(leaves, [1, 4, 7])
+    for bound, (_, scores) in zip(bounds, best(vectors[:50], ids[:50], vectors[opened], ids[opened], 20), strict=True):
+        assert scores[-1] - 1e-6 < bound <= scores[-1]
+    assert lower_bounds(vectors[:2], ids[:2], [[1]] * 2, vectors[:20], ids[:20], leaves[:20], 20).tolist() == [-np.inf] * 2
