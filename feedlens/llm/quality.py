@@ -1,7 +1,7 @@
 """Quality scores of texts by votes of the most similar labelled texts.
 
-A text becomes a latent-semantic vector: counts of three neighbouring character kinds,
-weighted by rarity and projected on the main directions of a bounded labelled sample.  The
+A text becomes a latent-semantic vector: counts of three neighbouring character kinds and of
+hashed words, weighted by rarity and projected on the main directions of a bounded labelled sample.  The
 sample's vectors and labels are broadcast, every text is compared with all of them in
 blocks, and the nearest ones vote with their cosine as weight.
 """
@@ -29,8 +29,9 @@ SHARPNESS = 8
 #: Kinds of characters; every byte of a non-ASCII letter counts as a letter, all others as "other".
 KINDS = [" ", "\n\r", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".", ",;:", "!", "?", "'\"`", "-_/", "()[]{}<>", "|", "#$%&*+=@^~\\"]
 OTHER_KIND = len(KINDS)
-#: Runs of three kinds, then one feature: characters of words that repeat the word before them.
-FEATURES = 16**3 + 1
+#: Runs of three kinds, the characters of words that repeat the word before them, and those of words in each of 1,024 hash bins.
+RUNS, WORD_BINS = 16**3, 1024
+FEATURES = RUNS + 1 + WORD_BINS
 #: Characters of an average good text added to each text, so that a few odd characters don't decide on a short one.
 BACKGROUND = 60
 
@@ -44,7 +45,7 @@ def kind_table() -> np.ndarray:
 
 
 def kind_counts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Counts of each run of three character kinds, one row for each text of the buffer."""
+    """Counts of each run of three character kinds and of hashed words, one row for each text of the buffer."""
     kinds = kind_table()[data]
     runs = np.zeros(len(data), dtype=np.uint16)
     if len(data) > 2:
@@ -57,10 +58,12 @@ def kind_counts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     start = 0
     for row, end in enumerate(ends):
         if end - start > 2:
-            counts[row] = np.bincount(runs[start : end - 2], minlength=FEATURES)
+            counts[row, :RUNS] = np.bincount(runs[start : end - 2], minlength=RUNS)
         start = end
     inside = np.searchsorted(starts[again], np.concatenate([[0], ends]))
-    counts[:, -1] = np.diff(repeated[inside])
+    counts[:, RUNS] = np.diff(repeated[inside])
+    bins = text * WORD_BINS + (fingerprints >> np.uint64(54)).astype(np.int64)
+    counts[:, RUNS + 1 :] = np.bincount(bins, stops - starts, len(ends) * WORD_BINS).reshape(len(ends), WORD_BINS)
     return counts
 
 
@@ -151,8 +154,9 @@ def score_quality(
 
     ``labels`` holds ids with label 0 or 1; other labels and NULL ids are ignored, and of
     repeated ids the larger label counts.  At most ``sample_size`` labelled texts are
-    learned from.  NULL texts count as empty.  A text under three characters, or one that
-    resembles no labelled text, scores the sample's share of label 1 (0.5 without labels).
+    learned from.  NULL texts count as empty.  Empty and very short texts score like an average
+    text of label 1, as too little speaks against them; a text that resembles no labelled one
+    scores the sample's share of label 1 (0.5 without labels).
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     given = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
