@@ -4,6 +4,9 @@ Tasks count words and word pairs and pass them on as sorted runs, so a pair is s
 in about six bytes.  The tasks that merge these runs store the counts as arrays sorted by
 hash in the shared folder.  Workers map the arrays into memory, which loads only the pages that
 they touch, and work out each probability from the counts.
+
+In a pair, 32 bits stand for each word.  With tens of millions of distinct words, a few in a
+hundred share them with another and are counted together there.
 """
 
 from __future__ import annotations
@@ -99,6 +102,8 @@ def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> Iter
 def mapped(path: str) -> np.ndarray:
     """The bytes of a file, loaded as they are touched; holds no file open, however many there are."""
     with open(path, "rb") as file:
+        if not os.fstat(file.fileno()).st_size:
+            return np.zeros(0, np.uint8)
         return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8)
 
 
@@ -138,7 +143,8 @@ class StoredCounts:
             file = f"{name}-{part}"
             path = f"{FileSystem.from_uri(self.uri)[1]}/{file}" if self.is_local else SparkFiles.get(file)
             kind, width = np.dtype(np.float32 if name == PAIRS else np.float64), COLUMNS[name]
-            data = mapped(path) if os.path.exists(path) else np.zeros(0, np.uint8)
+            # Every part has a file, so a missing one is an error.
+            data = mapped(path)
             rows = len(data) // (8 + kind.itemsize * width)
             self.opened[name, part] = data[: rows * 8].view(np.uint64), data[rows * 8 :].view(kind).reshape(rows, width)
         return self.opened[name, part]
@@ -243,14 +249,21 @@ class PairModel:
         return np.log10(np.where(total > 0, (own + follows[:, 1:] @ self.pair_cuts[1:] * lower) / np.maximum(total, 1), lower))
 
 
+def empty_runs(texts: DataFrame, parts: int, names: list[str]) -> DataFrame:
+    """A run without keys for every table and part, so that parts without words are stored too."""
+    every = texts.sparkSession.range(parts).withColumn("name", F.explode(F.array(*map(F.lit, names))))
+    nothing = F.lit(b"").cast("binary")
+    return every.select("name", F.col("id").cast("int").alias("part"), nothing.alias("keys"), nothing.alias("counts"))
+
+
 def fit_model(texts: DataFrame) -> PairModel:
     """Count all of ``texts`` and store the model in the shared folder."""
     spark = texts.sparkSession
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
     uri = scratch_path(spark, "model")
     stored = StoredCounts(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}", max(1, -(-size // PART_BYTES)))
-    merged = merge_runs(count_runs(texts, stored.parts), stored)
-    halves = merge_runs(merged.where("keys IS NOT NULL").drop("summary"), stored)
+    merged = merge_runs(count_runs(texts, stored.parts).unionByName(empty_runs(texts, stored.parts, [WORDS, PAIRS])), stored)
+    halves = merge_runs(merged.where("keys IS NOT NULL").drop("summary").unionByName(empty_runs(texts, stored.parts, [HALVES])), stored)
     if not stored.is_local:
         for row in merged.unionAll(halves).where("summary IS NOT NULL").select("name", "part").toLocalIterator():
             spark.sparkContext.addFile(f"{stored.uri}/{row.name}-{row.part}")

@@ -28,7 +28,7 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 #: Texts whose distinct words a task tokenizes together, and words given to the tokenizer at a time.
 BLOCK_BYTES = 12_000_000
 WORDS_AT_ONCE = 10_000
-#: Distinct words a worker remembers before it starts anew.
+#: Distinct words a worker remembers before it forgets the rare ones.
 WORDS_KEPT = 700_000
 
 
@@ -42,11 +42,23 @@ class WordTokens:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-        self.tokens, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.tokens, self.starts, self.lengths, self.uses = (np.zeros(0, np.int32) for _ in range(4))
+
+    def ids_of(self, words: np.ndarray) -> np.ndarray:
+        """The ids of a sequence of numbered words."""
+        sizes = self.lengths[words]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        return self.tokens[np.repeat(self.starts[words] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
+
+    def forget_rare(self) -> None:
+        """Keep only words met more than once, and at most half of what fits."""
+        kept = np.argsort(-self.uses, kind="stable")[: WORDS_KEPT // 2]
+        kept = kept[self.uses[kept] > 1]
+        names = list(self.numbers)
+        self.numbers = defaultdict(itertools.count(len(kept)).__next__, {names[word]: i for i, word in enumerate(kept.tolist())})
+        self.tokens, self.lengths, self.uses = self.ids_of(kept), self.lengths[kept], self.uses[kept]
+        self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
 
     def learn(self) -> None:
         """Tokenize the words numbered since the last call."""
@@ -58,23 +70,21 @@ class WordTokens:
         self.lengths = np.append(self.lengths, np.fromiter(map(len, ids), np.int32, len(ids)))
         self.tokens = np.append(self.tokens, np.fromiter(itertools.chain.from_iterable(ids), np.int32))
         self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+        self.uses = np.append(self.uses, np.zeros(len(ids), np.int32))
 
     def tokenize(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.numbers) > WORDS_KEPT:
-            self.forget()
+            self.forget_rare()
         unsplittable = re.compile(r" \s").search
         listed = []
         for text in texts:
             first, *rest = [text] if unsplittable(text) else text.split(" ")
             listed.append(np.fromiter(map(self.numbers.__getitem__, itertools.chain([first], map(" ".__add__, rest))), np.int32))
         self.learn()
-        found = []
-        for words in listed:
-            sizes = self.lengths[words]
-            ends = np.cumsum(sizes, dtype=np.int32)
-            found.append(self.tokens[np.repeat(self.starts[words] - ends + sizes, sizes) + np.arange(ends[-1], dtype=np.int32)])
-        return found
+        if listed:
+            self.uses += np.bincount(np.concatenate(listed), minlength=len(self.uses)).astype(np.int32)
+        return [self.ids_of(words) for words in listed]
 
 
 @functools.lru_cache(maxsize=1)

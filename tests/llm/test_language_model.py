@@ -3,11 +3,12 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm.jobs import text_probabilities
-from feedlens.llm.language_model import score_texts
+from feedlens.llm.language_model import StoredCounts, score_texts
 
 SCHEMA = "doc_id long, text string, key string, score int"
 
@@ -45,3 +46,40 @@ def test_empty_training_and_table(spark):
     found = {r.doc_id: r for r in score_texts(docs, "false").collect()}
     assert found[1].score == 0 and found[1].n_known == found[1].train_tokens == 0
     assert score_texts(docs.limit(0), "true").count() == 0
+
+
+def plain_score(texts, probe):
+    """Interpolated modified Kneser-Ney over word pairs, with dictionaries and whole words."""
+    pairs = Counter(pair for words in texts for pair in zip([None, *words], [*words, None]))
+    before = Counter(word for _, word in pairs)
+
+    def cuts(counts):
+        n = [max(sum(c == i for c in counts), 1) for i in range(1, 5)]
+        share = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3))]
+
+    pair_cuts, word_cuts = cuts(pairs.values()), cuts(before.values())
+    spare = sum(word_cuts[min(c, 3)] for c in before.values()) / len(pairs)
+    score = 0
+    for history, word in zip([None, *probe], [*probe, None]):
+        lower = (before[word] - word_cuts[min(before[word], 3)]) / len(pairs) + spare / (len(before) + 1)
+        follows = [c for (first, _), c in pairs.items() if first == history]
+        own = pairs[history, word] - pair_cuts[min(pairs[history, word], 3)]
+        p = (own + sum(pair_cuts[min(c, 3)] for c in follows) * lower) / sum(follows) if follows else lower
+        score += math.log10(p)
+    return score
+
+
+def test_scores_match_a_plain_kneser_ney_model(spark):
+    words = ["red", "blue", "green", "sea", "sky", "sun", "rain"]
+    texts = [" ".join(words[i * j * j % 7] for j in range(1, 3 + i % 9)) for i in range(60)] + ["", "red sun unseen sky", "unseen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs, "doc_id < 50").collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx(plain_score([t.split() for t in texts[:50]], text.split()), rel=1e-5)
+
+
+def test_a_missing_part_of_the_model_is_an_error(tmp_path):
+    stored = StoredCounts(f"file://{tmp_path}", 1)
+    with pytest.raises(FileNotFoundError):
+        stored.look_up("words", np.array([1], np.uint64))

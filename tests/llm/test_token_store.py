@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from feedlens.llm import token_store
 from feedlens.llm.common import scratch_path
 from feedlens.llm.jobs import tokenizer_path
 from feedlens.llm.token_store import WordTokens, checksums, read_tokens, write_tokens
@@ -17,6 +18,17 @@ def test_words_give_the_ids_of_the_whole_text():
     assert [x.tolist() for x in words.tokenize(ODD)] == [library.encode(x, add_special_tokens=False).ids for x in ODD]
 
 
+def test_common_words_are_kept_when_memory_is_full(monkeypatch):
+    library = Tokenizer.from_file(tokenizer_path())
+    words = WordTokens(library)
+    monkeypatch.setattr(token_store, "WORDS_KEPT", 20)
+    for turn in range(6):
+        texts = ["common words stay common words", *(f"rare{turn}x{i} w{i % 3}" for i in range(15))]
+        assert [x.tolist() for x in words.tokenize(texts)] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+    words.forget_rare()
+    assert " words" in words.numbers and " w1" in words.numbers and len(words.numbers) <= 10
+
+
 def test_files_hold_all_documents_in_order(spark):
     library, content = Tokenizer.from_file(tokenizer_path()), open(tokenizer_path(), encoding="utf-8").read()
     rows = [(i * 7 % 500, ODD[i % len(ODD)] if i % 3 else None, "clash") for i in range(500)]
