@@ -6,11 +6,13 @@ User 0 stands for an unknown user and is left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import TimeLike, day_literal, event_date, ratio, wall_clock_micros
-from feedlens.operators.periods import between_dates
+from feedlens.functions.columns import TimeLike, day_literal, event_date, floor_to_slot, is_like, is_view, ntz, ratio, tidy, wall_clock_micros
+from feedlens.operators.periods import between_dates, closed_slots
 
 MICROS = 1_000_000
 
@@ -74,3 +76,41 @@ def service_sessions(feed: DataFrame, messages: DataFrame, start: TimeLike, end:
         F.count_if(F.col("used_feed") & F.col("used_messenger")).alias("both"),
         (F.avg(F.col("last") - F.col("first")) / MICROS).alias("mean_seconds"),
     )
+
+
+def slot_breakdown(feed: DataFrame, messages: DataFrame, as_of: TimeLike, minutes: int = 15) -> DataFrame:
+    """Which gender, age or platform accounts for each metric's change from the slot before the last closed one.
+
+    One row per metric, dimension and segment with rows in either slot.  A user with rows in
+    several segments counts in each.  ``share_pct`` compares a segment's change with that of all rows.
+    """
+    end = floor_to_slot(as_of, minutes)
+    slot = dt.timedelta(minutes=minutes)
+    known = lambda value: F.coalesce(value, F.lit("unknown"))
+    dimensions = F.array(
+        F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("segment")),
+        F.struct(F.lit("gender").alias("dimension"), known(F.col("gender").cast("string")).alias("segment")),
+        F.struct(F.lit("age").alias("dimension"), known(F.nullif("age", F.lit(0)).cast("string")).alias("segment")),
+        F.struct(F.lit("os").alias("dimension"), known(tidy("os")).alias("segment")),
+    )
+    now = F.col("time") >= ntz(end - slot)
+
+    def counted(log: DataFrame, counts: dict[str, Column], distinct: str | None = None) -> DataFrame:
+        """Values of both slots for each segment; each user's rows are summed first."""
+        rows = closed_slots(log, as_of, minutes, end - 2 * slot)
+        sums = [F.count_if(c & when).alias(f"{name}{turn}") for name, c in counts.items() for turn, when in enumerate((now, ~now))]
+        users = rows.select("user_id", "time", *[c for c in ("action",) if c in rows.columns], F.inline(dimensions)).groupBy("dimension", "segment", "user_id").agg(
+            F.bool_or(now).alias("seen0"), F.bool_or(~now).alias("seen1"), *sums
+        )
+        names = [f"{name}{turn}" for name in counts for turn in (0, 1)]
+        people = [F.count_if(f"seen{turn}").alias(f"{distinct}{turn}") for turn in (0, 1)] if distinct else []
+        wide = users.groupBy("dimension", "segment").agg(*people, *[F.sum(c).alias(c) for c in names])
+        metrics = [*([distinct] if distinct else []), *counts]
+        return wide.select("dimension", "segment", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}0").alias("value"), F.col(f"{m}1").alias("previous_value")) for m in metrics])))
+
+    rows = counted(feed, {"views": is_view(), "likes": is_like()}, "users").unionByName(counted(messages, {"messages_sent": F.lit(True)}))
+    rows = rows.withColumn("change", F.col("value") - F.col("previous_value"))
+    # One row for each metric.
+    whole = rows.where("dimension = 'all'").select("metric", F.col("change").alias("whole"))
+    out = rows.where("dimension <> 'all'").join(F.broadcast(whole), "metric")
+    return out.select("metric", "dimension", "segment", "value", "previous_value", "change", (ratio("change", "whole") * 100).alias("share_pct"))

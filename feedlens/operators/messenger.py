@@ -7,11 +7,14 @@ never sees more than one row per (period, user).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import TimeLike, event_date, hour_minute, slot_start
-from feedlens.operators.periods import closed_slots
+from feedlens.functions.columns import TimeLike, day_literal, event_date, hour_minute, ratio, slot_start, wall_clock_micros
+from feedlens.operators.periods import between_dates, closed_slots, day_bounds
+from feedlens.operators.ranks import exact_quantiles
 
 #: Registers of a distinct-count sketch as a power of two: about 2% standard error for large sets.
 SKETCH_LOG2_SIZE = 12
@@ -188,3 +191,27 @@ def messenger_slots_by_user(messages: DataFrame, as_of: TimeLike, minutes: int =
         )
         .select("slot", F.to_date("slot").alias("date"), hour_minute("slot").alias("hm"), "users", "messages_sent", "messages_received")
     )
+
+
+def message_replies(messages: DataFrame, start: TimeLike, end: TimeLike, hours: int = 24) -> DataFrame:
+    """Per day: messages, how many were answered within ``hours``, and the median wait in minutes.
+
+    An answer is the receiver's next message to the sender; one answer may serve several
+    messages.  Rows with the same sender, receiver and time are one message.  Messages without a
+    known receiver, and those to oneself, don't count.
+    """
+    _, last = day_bounds(start, end)
+    limit = hours * 3_600_000_000
+    known = messages.where((F.col("receiver_id") != F.col("user_id")) & (F.col("user_id") != 0) & (F.col("receiver_id") != 0))
+    known = between_dates(known, start, last + dt.timedelta(hours=hours)).select("user_id", "receiver_id", "time").distinct()
+    pair = [F.least("user_id", "receiver_id").alias("low"), F.greatest("user_id", "receiver_id").alias("high")]
+    sent = known.select(*pair, (F.col("user_id") < F.col("receiver_id")).alias("up"), wall_clock_micros("time").alias("at"), event_date().alias("date"))
+    # Running backwards in time, so that each row sees the earliest later message of either direction.
+    later = Window.partitionBy("low", "high").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    answer = F.when(F.col("up"), F.min(F.when(~F.col("up"), F.col("at"))).over(later)).otherwise(F.min(F.when(F.col("up"), F.col("at"))).over(later))
+    wait = answer - F.col("at")
+    rows = sent.withColumn("wait", F.when(wait <= limit, wait / 60_000_000)).where(F.col("date") <= day_literal(end))
+    counts = rows.groupBy("date").agg(F.count(F.lit(1)).alias("messages"), F.count("wait").alias("answered"))
+    medians = exact_quantiles(rows, "wait", ["date"], {"median_minutes": 0.5}).select("date", "median_minutes")
+    out = counts.join(medians, "date", "left")
+    return out.select("date", "messages", "answered", (ratio("answered", "messages") * 100).alias("answered_pct"), "median_minutes")

@@ -107,12 +107,15 @@ def _ranked(df: DataFrame, order, k: int) -> DataFrame:
 
 
 def top_users(user_daily: DataFrame, k: int = 30) -> DataFrame:
-    """Users ranked by the mean of their daily CTRs (NULL last, ties by user ID), with summed counts."""
+    """Users ranked by the mean of their daily CTRs (NULL last, ties by user ID), with summed counts.
+
+    Means are compared to twelve places, as the order of summing changes the last ones.
+    """
     per_user = user_daily.groupBy("user_id").agg(
         *[F.sum(c).cast("long").alias(c) for c in ["views", "likes", "messages_sent", "users_received", "users_sent"]],
         F.avg("ctr").alias("ctr"),
     )
-    ranked = _ranked(per_user, [F.col("ctr").desc_nulls_last(), F.col("user_id").asc()], k)
+    ranked = _ranked(per_user, [F.round("ctr", 12).desc_nulls_last(), F.col("user_id").asc()], k)
     return ranked.select("rank", "user_id", "views", "likes", "messages_sent", "users_received", "users_sent", "ctr")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.columns import TimeLike, floor_to_slot, ntz, to_datetime
-from feedlens.operators import anomaly
+from feedlens.operators import anomaly, audience
 from feedlens.operators import feed as feed_ops
 from feedlens.operators import messenger as msg_ops
 from feedlens.operators import product as product_ops
@@ -292,3 +292,32 @@ def alert_context(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_A
     """The recent points of each flagged metric, for a chart beside the alert."""
     series = anomaly.metric_series(build_product_slots(Workspace(spark, data_dir), as_of, how))
     return anomaly.alert_context(series, anomaly.series_alerts(series, True, n, trees, threshold, seed), points)
+
+
+ALERT_BREAKDOWN_SQL = """
+WITH e AS (
+  SELECT 'users' AS metric, user_id, time, gender, age, os, true AS counts FROM feed_actions
+  UNION ALL SELECT 'views', NULL, time, gender, age, os, action = 'view' FROM feed_actions
+  UNION ALL SELECT 'likes', NULL, time, gender, age, os, action = 'like' FROM feed_actions
+  UNION ALL SELECT 'messages_sent', NULL, time, gender, age, os, true FROM message_actions),
+r AS (SELECT *, time >= TIMESTAMP '2026-03-08 10:45:00' AS now FROM e
+      WHERE time >= TIMESTAMP '2026-03-08 10:30:00' AND time < TIMESTAMP '2026-03-08 11:00:00'),
+d AS (SELECT *, 'all' AS dimension, 'all' AS segment FROM r
+      UNION ALL SELECT *, 'gender', coalesce(CAST(gender AS VARCHAR), 'unknown') FROM r
+      UNION ALL SELECT *, 'age', coalesce(CAST(NULLIF(age, 0) AS VARCHAR), 'unknown') FROM r
+      UNION ALL SELECT *, 'os', coalesce(trim(lower(os), ' '), 'unknown') FROM r),
+v AS (SELECT metric, dimension, segment,
+             CASE WHEN metric = 'users' THEN count(DISTINCT user_id) FILTER (now) ELSE count_if(counts AND now) END AS value,
+             CASE WHEN metric = 'users' THEN count(DISTINCT user_id) FILTER (NOT now) ELSE count_if(counts AND NOT now) END AS previous_value
+      FROM d GROUP BY metric, dimension, segment),
+w AS (SELECT metric, value - previous_value AS whole FROM v WHERE dimension = 'all')
+SELECT metric, dimension, segment, CAST(value AS BIGINT) AS value, CAST(previous_value AS BIGINT) AS previous_value,
+       CAST(value - previous_value AS BIGINT) AS change, 100 * (value - previous_value)::DOUBLE / NULLIF(whole, 0) AS share_pct
+FROM v JOIN w USING (metric) WHERE dimension <> 'all'
+"""
+
+
+def alert_breakdown(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_AS_OF) -> DataFrame:
+    """Which user segments account for each metric's change in the latest slot, to find an alert's cause."""
+    ws = Workspace(spark, data_dir)
+    return audience.slot_breakdown(ws.feed(), ws.messages(), as_of)

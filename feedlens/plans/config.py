@@ -7,6 +7,9 @@ keyword arguments, so a scheduler passes its own run time instead.
 # Report time of the daily runs (reports cover complete days before it).
 REPORT_AS_OF = "2026-03-08 11:00:00"
 
+# Start of the week for which returning users are forecast.
+FORECAST_AS_OF = "2026-03-02 00:00:00"
+
 # Calendar days covered by the event logs, both ends included.
 EVENT_SPAN = ("2026-02-02", "2026-03-08")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.columns import TimeLike
-from feedlens.operators import audience
+from feedlens.operators import audience, messenger
 from feedlens.operators import dashboards as dash
-from feedlens.plans.config import EVENT_SPAN, REPORT_AS_OF
+from feedlens.operators import user_history as history
+from feedlens.plans.config import EVENT_SPAN, FORECAST_AS_OF, REPORT_AS_OF
 from feedlens.plans.workspace import Workspace
 
 DASHBOARD_FEED_SQL = """
@@ -138,3 +139,52 @@ def service_sessions(spark: SparkSession, data_dir: str, start: TimeLike = EVENT
     """Sessions per day that used the feed, the messenger or both, to see how people move between them."""
     ws = Workspace(spark, data_dir)
     return audience.service_sessions(ws.feed(), ws.messages(), start, end, gap_minutes)
+
+
+MESSAGE_REPLIES_SQL = """
+WITH m AS (SELECT DISTINCT user_id AS a, reciever_id AS b, time FROM message_actions
+           WHERE reciever_id <> user_id AND user_id <> 0 AND reciever_id <> 0 AND time >= TIMESTAMP '2026-02-02'),
+r AS (SELECT m.a, m.b, m.time, min(n.time) AS answer FROM m
+      LEFT JOIN m n ON n.a = m.b AND n.b = m.a AND n.time > m.time AND n.time <= m.time + INTERVAL 24 HOUR
+      WHERE m.time < TIMESTAMP '2026-03-09' GROUP BY ALL)
+SELECT CAST(time AS DATE) AS date, CAST(count(*) AS BIGINT) AS messages, CAST(count(answer) AS BIGINT) AS answered,
+       100 * count(answer)::DOUBLE / count(*) AS answered_pct,
+       quantile_cont((epoch_us(answer) - epoch_us(time)) / 6e7, 0.5) AS median_minutes
+FROM r GROUP BY 1
+"""
+
+
+def message_replies(spark: SparkSession, data_dir: str, start: TimeLike = EVENT_SPAN[0], end: TimeLike = EVENT_SPAN[1], hours: int = 24) -> DataFrame:
+    """How many messages get an answer within a day, and how long people wait for it."""
+    return messenger.message_replies(Workspace(spark, data_dir).messages(), start, end, hours)
+
+
+USER_HISTORY_SQL = """
+WITH e AS (SELECT user_id, time, gender, age, os, exp_group FROM feed_actions
+           UNION ALL SELECT user_id, time, gender, age, os, NULL FROM message_actions),
+o AS (SELECT user_id, time, max(gender) AS gender, max(NULLIF(age, 0)) AS age, max(NULLIF(trim(lower(os), ' '), '')) AS os, max(exp_group) AS exp_group
+      FROM e WHERE user_id <> 0 AND time >= TIMESTAMP '2026-02-02' GROUP BY user_id, time),
+f AS (SELECT user_id, time,
+             coalesce(last_value(gender IGNORE NULLS) OVER w, first_value(gender IGNORE NULLS) OVER a) AS gender,
+             coalesce(last_value(age IGNORE NULLS) OVER w, first_value(age IGNORE NULLS) OVER a) AS age,
+             coalesce(last_value(os IGNORE NULLS) OVER w, first_value(os IGNORE NULLS) OVER a) AS os,
+             coalesce(last_value(exp_group IGNORE NULLS) OVER w, first_value(exp_group IGNORE NULLS) OVER a) AS exp_group
+      FROM o WINDOW w AS (PARTITION BY user_id ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    a AS (PARTITION BY user_id ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+n AS (SELECT *, concat_ws('|', coalesce(gender, -1), coalesce(age, -1), coalesce(os, ''), coalesce(exp_group, -1)) AS held FROM f),
+r AS (SELECT *, lag(held) OVER (PARTITION BY user_id ORDER BY time) AS old FROM n)
+SELECT user_id, time AS valid_from, lead(time) OVER (PARTITION BY user_id ORDER BY time) AS valid_to, gender, age, os, exp_group
+FROM r WHERE old IS NULL OR old <> held
+"""
+
+
+def user_history(spark: SparkSession, data_dir: str, since: TimeLike = EVENT_SPAN[0]) -> DataFrame:
+    """Each user's gender, age, platform and arm over time, so that reports can look up what held at a moment."""
+    ws = Workspace(spark, data_dir)
+    return history.attribute_history(ws.feed(), ws.messages(), since)
+
+
+def return_forecast(spark: SparkSession, data_dir: str, as_of: TimeLike = FORECAST_AS_OF, first: TimeLike = EVENT_SPAN[0]) -> DataFrame:
+    """How likely each user of the last weeks is to come back next week, to find those about to leave."""
+    ws = Workspace(spark, data_dir)
+    return history.return_forecast(ws.feed(), ws.messages(), first, as_of)

@@ -12,10 +12,11 @@ from feedlens.functions.columns import TimeLike, day_literal, ntz, ratio, to_day
 from feedlens.operators import feed as feed_ops
 from feedlens.operators import product as product_ops
 from feedlens.operators import reports
-from feedlens.operators.periods import between_dates
+from feedlens.operators.periods import between_dates, trailing_days, trailing_window
+from feedlens.operators.ranks import materialize
 from feedlens.plans.config import BACKFILL_DAYS, FEED_REPORT_DAYS, PRODUCT_REPORT_DAYS, REPORT_AS_OF, STORE_RUN_DAYS
 from feedlens.plans.workspace import Workspace
-from feedlens.sources.sinks import publish, read_outbox, read_partitions, write_partitions
+from feedlens.sources.sinks import publish, read_outbox, read_partitions, replace_partition, write_partitions
 
 FEED_DAY_KPIS_SQL = """
 SELECT max(CAST(time AS DATE)) AS date,
@@ -226,7 +227,7 @@ def feed_report_backfill(
     feed = ws.feed()
     first_day, last_day = to_day(first), to_day(last)
     rows = between_dates(feed, first_day - dt.timedelta(days=days), last_day - dt.timedelta(days=1))
-    daily = feed_ops.daily_kpis(rows)
+    daily = materialize(feed_ops.daily_kpis(rows))
     calendar = report_calendar(spark, first_day, last_day, days)
     table = F.broadcast(calendar).join(daily, "date", "inner").select("as_of", "date", "dau", "views", "likes", "ctr")
 
@@ -238,10 +239,11 @@ def feed_report_backfill(
     ).withColumn("ctr", ratio("likes", "views"))
     text = reports.feed_report_text(kpis)
     trend = reports.trend_series(table, reports.FEED_PANELS, ids=("as_of", "date"))
-    parts = reports.text_part(text, "feed", None, 0).unionByName(
-        reports.table_part(trend, "feed", None, 1, "table", "trend", ["panel", "series", "date"])
-    )
-    publish(parts, ws.out("outbox"))
+    tables = reports.table_part(trend, "feed", None, 1, "table", "trend", ["panel", "series", "date"])
+    # A report over days without events has an empty trend, not none.
+    empty = reports.table_part(trend.limit(0).drop("as_of"), "feed", first_day, 1, "table", "trend", ["panel", "series", "date"]).drop("as_of")
+    missing = yesterday.select("as_of").join(tables, "as_of", "left_anti").crossJoin(F.broadcast(empty))
+    publish(reports.text_part(text, "feed", None, 0).unionByName(tables).unionByName(missing), ws.out("outbox"))
     return table
 
 
@@ -258,6 +260,24 @@ STORE_SCHEMA = T.StructType(
 )
 
 
+#: Files that a date of the store is spread over at most, unless they grow too long.
+STORE_FILES = 200
+
+
+def replace_days(fresh: DataFrame, arrived: DataFrame, store_path: str, first: dt.date, last: dt.date) -> None:
+    """Replace the store's dates from ``first`` to ``last`` with ``fresh``, worked out from the events ``arrived``.
+
+    Dates that have rows are replaced in one commit.  Stored dates that have none any more are emptied after it.
+    """
+    spread = fresh.select(*STORE_SCHEMA.fieldNames()).repartition("date", F.pmod(F.xxhash64("user_id"), F.lit(STORE_FILES)))
+    write_partitions(spread, store_path, ["date"], compact=False)
+    stored = fresh.sparkSession.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("date").between(day_literal(first), day_literal(last)))
+    # At most one row for each covered date.
+    stale = stored.select("date").distinct().join(arrived.select(F.to_date("time").alias("date")).distinct(), "date", "left_anti").collect()
+    for row in stale:
+        replace_partition(fresh.limit(0), store_path, date=row.date.isoformat())
+
+
 def update_user_day_store(feed: DataFrame, store_path: str, as_of: TimeLike, days: int = PRODUCT_REPORT_DAYS) -> None:
     """One daily run: recompute the ``days`` dates before ``as_of`` from rows arrived by ``as_of``.
 
@@ -266,7 +286,7 @@ def update_user_day_store(feed: DataFrame, store_path: str, as_of: TimeLike, day
     """
     arrived = feed.where(F.col("insert_time") <= ntz(as_of))
     fresh = feed_ops.feed_user_daily(arrived, as_of, days)
-    write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"], compact=False)
+    replace_days(fresh, trailing_days(arrived, as_of, days), store_path, *trailing_window(as_of, days))
 
 
 def replay_user_day_store(feed: DataFrame, store_path: str, first: TimeLike, last: TimeLike, days: int = PRODUCT_REPORT_DAYS, at: dt.time = dt.time(11)) -> None:
@@ -285,8 +305,7 @@ def replay_user_day_store(feed: DataFrame, store_path: str, first: TimeLike, las
     cutoff = spark.createDataFrame(cutoffs, schema)
     rows = between_dates(feed, cutoffs[0][0], cutoffs[-1][0]).withColumn("date", F.to_date("time"))
     arrived = rows.join(F.broadcast(cutoff), "date").where(F.col("insert_time") <= F.col("cutoff"))
-    fresh = feed_ops.user_day_counts(arrived.drop("date"))
-    write_partitions(fresh.select(*STORE_SCHEMA.fieldNames()), store_path, ["date"], compact=False)
+    replace_days(feed_ops.user_day_counts(arrived.drop("date")), arrived, store_path, cutoffs[0][0], cutoffs[-1][0])
 
 
 USER_DAY_STORE_MERGE_SQL = """

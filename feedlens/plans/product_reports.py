@@ -186,8 +186,8 @@ WITH p AS (
          CAST(sum(users_sent) AS BIGINT) AS users_sent, avg(ctr) AS ctr
   FROM ({PRODUCT_USER_DAILY_SQL.strip()}) u GROUP BY user_id
 )
-SELECT CAST(row_number() OVER (ORDER BY ctr DESC NULLS LAST, user_id) - 1 AS INTEGER) AS rank, *
-FROM p ORDER BY ctr DESC NULLS LAST, user_id LIMIT 30
+SELECT CAST(row_number() OVER (ORDER BY round(ctr, 12) DESC NULLS LAST, user_id) - 1 AS INTEGER) AS rank, *
+FROM p ORDER BY rank LIMIT 30
 """
 
 PRODUCT_TREND_SQL = f"""

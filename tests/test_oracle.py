@@ -49,6 +49,9 @@ CASES = {
     "retention_cohorts": (dashboards.retention_cohorts, dashboards.RETENTION_COHORTS_SQL),
     "service_sessions": (dashboards.service_sessions, dashboards.SERVICE_SESSIONS_SQL),
     "report_restatement": (product_reports.report_restatement, product_reports.REPORT_RESTATEMENT_SQL),
+    "alert_breakdown": (alerts.alert_breakdown, alerts.ALERT_BREAKDOWN_SQL),
+    "message_replies": (dashboards.message_replies, dashboards.MESSAGE_REPLIES_SQL),
+    "user_history": (dashboards.user_history, dashboards.USER_HISTORY_SQL),
     "user_day_store_merge": (feed_reports.user_day_store_merge, feed_reports.USER_DAY_STORE_MERGE_SQL),
 }
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedlens.operators import experiments as exp_ops
 from feedlens.operators import anomaly
 from feedlens.operators import resampling as rs
-from feedlens.plans import alerts, experiments, ingest
+from feedlens.operators import user_history
+from feedlens.plans import alerts, dashboards, experiments, feed_reports, ingest
 from feedlens.plans.workspace import Workspace
 from feedlens.sources.sinks import publish_run, read_outbox, replace_partition
 
@@ -89,3 +90,33 @@ def test_bootstrap_draws_equal_users_together(spark):
     ones = [w for w in weights if abs(w - 1) < 0.01]
     mean = sum(ones) / len(ones)
     assert abs(mean - 1) < 0.0002 and 0.0009 < math.sqrt(sum((w - mean) ** 2 for w in ones) / len(ones)) < 0.0011
+
+
+def test_a_rerun_empties_dates_that_lost_their_rows(spark, sf0001, tmp_path):
+    feed, store = Workspace(spark, sf0001).feed(), str(tmp_path / "store")
+    feed_reports.update_user_day_store(feed, store, "2026-02-12 11:00:00")
+    day = F.to_date("time") == F.lit("2026-02-10").cast("date")
+    feed_reports.update_user_day_store(feed.where(~day), store, "2026-02-12 11:00:00")
+    dates = {str(r.date) for r in spark.read.schema(feed_reports.STORE_SCHEMA).parquet(store).select("date").distinct().collect()}
+    assert dates == {f"2026-02-{d:02d}" for d in range(4, 12) if d != 10}
+
+
+def test_a_backfill_over_silent_days_publishes_empty_trends(spark, sf0001):
+    feed_reports.feed_report_backfill(spark, sf0001, "2026-01-20", "2026-01-21")
+    for as_of in ("2026-01-20 11:00:00", "2026-01-21 11:00:00"):
+        parts = read_outbox(spark, Workspace(spark, sf0001).out("outbox"), "feed", as_of).orderBy("seq").collect()
+        assert [(p.kind, p.name) for p in parts][1] == ("table", "trend") and parts[1].body == "panel,series,date,value\n"
+
+
+def test_return_forecasts_beat_the_overall_share(spark, sf001):
+    rows = dashboards.return_forecast(spark, sf001).collect()
+    ws = Workspace(spark, sf001)
+    week = lambda log: {r.user_id for r in log.where("time >= '2026-03-02' AND time < '2026-03-09'").select("user_id").distinct().collect()}
+    back = week(ws.feed()) | week(ws.messages())
+    share = sum(r.user_id in back for r in rows) / len(rows)
+    loss = lambda chance: -sum(math.log(chance(r) if r.user_id in back else 1 - chance(r)) for r in rows)
+    assert all(0 < r.p_return < 1 for r in rows) and loss(lambda r: r.p_return) < loss(lambda r: share)
+    # Nothing that happened or arrived later may bear on the forecast.
+    early = lambda log: log.where("insert_time < '2026-03-02'")
+    again = user_history.return_forecast(early(ws.feed()), early(ws.messages()), "2026-02-02", "2026-03-02 00:00:00").collect()
+    assert sorted(again) == sorted(rows)
