@@ -95,12 +95,21 @@ class QualityModel:
 
 
 def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Square roots of relative counts times rarity: long texts don't outweigh short ones."""
-    total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    share = counts / total
-    np.sqrt(share, out=share)
-    share *= rarity
-    return share
+    """``counts``, changed to square roots of relative counts times rarity: long texts don't outweigh short ones."""
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    np.sqrt(counts, out=counts)
+    counts *= rarity
+    return counts
+
+
+def main_directions(terms: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors of ``terms``, by orthogonal iteration on a few more than needed."""
+    width = min(count + 12, *terms.shape)
+    basis = np.random.default_rng(5).normal(size=(terms.shape[1], width)).astype(np.float32)
+    for _ in range(8):
+        basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
+    turn = np.linalg.svd(terms @ basis, full_matrices=False)[2]
+    return (basis @ turn.T)[:, :count]
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -114,15 +123,10 @@ def fit_model(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
         return QualityModel(np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
     texts_with = (counts > 0).sum(axis=0)
     rarity = np.log((1 + len(counts)) / (1 + texts_with)) + 1
-    good = counts[labels == 1] if (labels == 1).any() else counts
-    background = (BACKGROUND * good.sum(axis=0) / max(good.sum(), 1)).astype(np.float32)
+    good = (labels == 1 if (labels == 1).any() else np.ones(len(labels))).astype(np.float32) @ counts
+    background = (BACKGROUND * good / max(good.sum(), 1)).astype(np.float32)
     terms = weighted(counts + background, rarity.astype(np.float32))
-    used = np.flatnonzero(texts_with)
-    seen = terms[:, used]
-    values, basis = np.linalg.eigh(seen.T @ seen)
-    directions = np.zeros((FEATURES, min(DIMENSIONS, len(values)) or 1), dtype=np.float32)
-    if len(used):
-        directions[used] = basis[:, ::-1][:, : directions.shape[1]]
+    directions = main_directions(terms, DIMENSIONS)
     return QualityModel(background, rarity.astype(np.float32), directions, unit(terms @ directions), labels.astype(np.float64), float(labels.mean()))
 
 
