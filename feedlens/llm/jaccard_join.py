@@ -34,6 +34,8 @@ BUCKET_BITS = 22
 COMMON_BUCKETS = 200_000
 #: Sets that one task joins in memory; larger regions are split.
 CHUNK = 1_000
+#: Sets or groups so common that their details are broadcast: at most this many.
+FREQUENT_KEYS = 1_000
 #: Odd factors, one for each place in a shingle.
 PLACES = mixed(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -205,6 +207,18 @@ def large_region_links(large: DataFrame, sets: DataFrame) -> DataFrame:
     return measured.where("near").select(F.col("pivot").alias("a"), F.col("class").alias("b")).unionAll(across).unionAll(beyond)
 
 
+def with_details(rows: DataFrame, details: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` with the columns of ``details``, which holds each key once and, as ``count``, how many rows have it.
+
+    Keys that a large share of all rows have are broadcast, so no task gets all rows of one.
+    As each takes up that share, there are at most ``FREQUENT_KEYS`` of them.
+    """
+    total = details.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(details.where(F.col(count) * FREQUENT_KEYS >= total))
+    others = rows.join(frequent.select(key), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(details, key))
+
+
 def document_name(doc_id: Column, text: Column) -> Column:
     """What tells documents apart: the id, or a digest of the text where the id is NULL."""
     return F.coalesce(doc_id.cast("long").cast("string"), F.md5(F.coalesce(text, F.lit(""))))
@@ -270,7 +284,9 @@ def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     possible = written(whole.join(sketches, "class").groupBy("pivot").applyInArrow(filter_region, "pivot long, class long"), "possible")
 
     involved = possible.select("class").unionAll(large.select("class")).unionAll(large.select("pivot")).distinct()
-    owners = summary.join(involved, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    copies = [F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("digest").alias("digest")]
+    classes = written(summary.where("class IS NOT NULL").groupBy("class").agg(*copies), "classes")
+    owners = classes.join(involved, "class", "left_semi").select("class", "doc_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, ends in text_blocks(batches):
@@ -286,9 +302,14 @@ def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         links = links.unionAll(large_region_links(large, sets))
 
     groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
-    grouped = written(summary.drop("sketch").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped")
-    names = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min("digest").alias("least_digest"))
-    return grouped.join(names, "group", "left").select("doc_id", "digest", "n_shingles", "component_id", "least_digest")
+    grouped = written(classes.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class")), "grouped")
+    least = [F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("component_id"), F.min("digest").alias("least_digest")]
+    names = written(grouped.groupBy("group").agg(*least), "names")
+    named = written(with_details(grouped.select("class", "n", "group"), names, "group", "members").drop("group", "members"), "named")
+    found = with_details(summary.drop("sketch").where("class IS NOT NULL"), named, "class", "n")
+    blank = summary.where("class IS NULL").withColumns({"component_id": F.lit(None).cast("long"), "least_digest": F.lit(None).cast("string")})
+    columns = ["doc_id", "digest", "n_shingles", "component_id", "least_digest"]
+    return found.select(*columns).unionAll(blank.select(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

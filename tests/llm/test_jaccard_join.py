@@ -113,3 +113,12 @@ def test_one_text_without_id_stays_when_its_group_has_none(spark):
     docs = spark.createDataFrame([(None, " ".join(words)), (None, " ".join(words[1:])), (None, "alone"), (None, None)], "doc_id long, text string")
     kept = [r.text for r in drop_near_duplicates(docs).collect()]
     assert len(kept) == 3 and "alone" in kept and None in kept
+
+
+def test_details_reach_common_and_rare_keys(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENT_KEYS", 3)
+    keys = [1] * 20 + [2] * 12 + [3, 4, 5, 5]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key long, place int")
+    details = spark.createDataFrame([(k, keys.count(k), f"name {k}") for k in set(keys)], "key long, n long, name string")
+    found = jaccard_join.with_details(rows, details, "key", "n").orderBy("place").collect()
+    assert [(r.key, r.name) for r in found] == [(k, f"name {k}") for k in keys]
