@@ -1,11 +1,12 @@
-"""Log probabilities of texts under an interpolated modified Kneser-Ney model of word pairs.
+"""Log probabilities of texts under an interpolated modified Kneser-Ney model of word pairs or triples.
 
-Tasks count words and word pairs and pass them on as sorted runs, so a pair is shuffled once,
-in about six bytes.  The tasks that merge these runs store the counts as arrays sorted by
+Tasks count words and n-grams and pass them on as sorted runs, so a pair is shuffled once,
+in about six bytes.  Triples are dealt by their last two words, so the task that merges them also
+knows how many different words stand before each pair.  The tasks that merge these runs store the counts as arrays sorted by
 hash in the shared folder.  Workers map the arrays into memory, which loads only the pages that
 they touch, and work out each probability from the counts.
 
-In a pair, 32 bits stand for each word.  With tens of millions of distinct words, a few in a
+In an n-gram, 32 bits stand for each word.  With tens of millions of distinct words, a few in a
 hundred share them with another and are counted together there.
 """
 
@@ -33,10 +34,13 @@ RUN_TOKENS = 3_000_000
 BLOCK_BYTES = 1_000_000
 END_WORD = mixed(np.array([2**40 + 1], np.uint64))[0]
 
-#: The stored tables and their columns.  HALVES has, for the 32 bits that stand for a word in a pair: different
-#: words before it; words after it; different words that come after it once, twice and more often.
-WORDS, PAIRS, HALVES = "words", "pairs", "halves"
-COLUMNS = {WORDS: 1, PAIRS: 1, HALVES: 5}
+#: The stored tables and their columns.  HALVES has, for the 32 bits that stand for a word in an n-gram: different
+#: words before it; words after it; different words that come after it once, twice and more often.  CONTEXTS has the
+#: last four for pairs.  In a model of triples, PAIRS counts the different words before a pair, but all occurrences of one that starts a text.
+WORDS, PAIRS, TRIPLES, HALVES, CONTEXTS = "words", "pairs", "triples", "halves", "contexts"
+COLUMNS = {WORDS: 1, PAIRS: 1, TRIPLES: 1, HALVES: 5, CONTEXTS: 4}
+#: Tables with many rows, whose counts take half the room.
+SHORT = {PAIRS, TRIPLES, CONTEXTS}
 HALF_BITS = np.uint64(32)
 #: An odd factor spreads keys over all parts; its inverse brings them back.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,6 +68,11 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return ((before >> HALF_BITS << HALF_BITS) | (tokens >> HALF_BITS)) * SPREAD
 
 
+def triple_keys(pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Keys of triples from those of their last two words and the 32 bits of the first; both lie in the same part."""
+    return (pairs >> HALF_BITS << HALF_BITS) | (mixed(pairs ^ mixed(first + np.uint64(1))) >> HALF_BITS)
+
+
 def half_keys(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> HALF_BITS) * SPREAD
 
@@ -107,13 +116,25 @@ def mapped(path: str) -> np.ndarray:
         return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8)
 
 
+def followers(place: np.ndarray, times: np.ndarray, rows: int) -> list[np.ndarray]:
+    """For each context: what comes after it in all, and the n-grams that come once, twice and more often."""
+    return [np.bincount(place, weights, rows).astype(np.int64) for weights in (times, times == 1, times == 2, times > 2)]
+
+
 def half_counts(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What HALVES holds for the words of distinct pairs, from how often each pair occurs."""
     both = pairs * GATHER
     halves, place = np.unique(np.concatenate([both << HALF_BITS >> HALF_BITS, both >> HALF_BITS]) * SPREAD, return_inverse=True)
     after, before = place[: len(both)], place[len(both) :]
-    columns = [(after, None), (before, times), (before, times == 1), (before, times == 2), (before, times > 2)]
-    return halves, np.stack([np.bincount(at, weights, len(halves)).astype(np.int64) for at, weights in columns], axis=1)
+    return halves, np.stack([np.bincount(after, minlength=len(halves)), *followers(before, times, len(halves))], axis=1)
+
+
+def triple_counts(pairs: np.ndarray, first: np.ndarray, times: np.ndarray) -> tuple[tuple, tuple]:
+    """What PAIRS and CONTEXTS hold, from distinct triples (see ``triple_keys``) and how often each occurs."""
+    middle = pairs * GATHER >> HALF_BITS
+    contexts, place = np.unique((first << HALF_BITS | middle) * SPREAD, return_inverse=True)
+    weights = np.where(middle == END_WORD >> HALF_BITS, times, 1)
+    return summed(pairs, weights[:, None]), (contexts, np.stack(followers(place, times, len(contexts)), axis=1))
 
 
 @dataclass
@@ -135,14 +156,14 @@ class StoredCounts:
         system.create_dir(folder)
         with system.open_output_stream(attempt) as file:
             file.write(keys.tobytes())
-            file.write(counts.astype(np.float32 if name == PAIRS else np.float64).tobytes())
+            file.write(counts.astype(np.float32 if name in SHORT else np.float64).tobytes())
         system.move(attempt, f"{folder}/{name}-{part}")
 
     def open(self, name: str, part: int) -> tuple[np.ndarray, np.ndarray]:
         if (name, part) not in self.opened:
             file = f"{name}-{part}"
             path = f"{FileSystem.from_uri(self.uri)[1]}/{file}" if self.is_local else SparkFiles.get(file)
-            kind, width = np.dtype(np.float32 if name == PAIRS else np.float64), COLUMNS[name]
+            kind, width = np.dtype(np.float32 if name in SHORT else np.float64), COLUMNS[name]
             # Every part has a file, so a missing one is an error.
             data = mapped(path)
             rows = len(data) // (8 + kind.itemsize * width)
@@ -163,21 +184,29 @@ class StoredCounts:
         return found[place]
 
 
-def count_runs(texts: DataFrame, parts: int) -> DataFrame:
-    """Words and word pairs of all texts, counted within tasks."""
+def count_runs(texts: DataFrame, parts: int, order: int) -> DataFrame:
+    """Words and n-grams of all texts, counted within tasks.  Runs of triples hold their last two words, and the first one beside the count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for name, column in ((WORDS, 0), (PAIRS, 1)):
-                keys, counts = np.unique(np.concatenate([x[column] for x in held]), return_counts=True)
-                for row in as_runs(name, keys, counts, parts):
+            tokens, pairs, first = (np.concatenate(x) for x in zip(*held, strict=True))
+            runs = [(WORDS, *np.unique(tokens, return_counts=True))]
+            if order == 2:
+                runs.append((PAIRS, *np.unique(pairs, return_counts=True)))
+            else:
+                _, one, counts = np.unique(triple_keys(pairs, first), return_index=True, return_counts=True)
+                runs.append((TRIPLES, pairs[one], np.stack([counts, first[one].astype(np.int64)], axis=1)))
+            for run in runs:
+                for row in as_runs(*run, parts):
                     yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], RUN_FIELDS).cast(RUN_SCHEMA)
 
         for _, data, ends in text_blocks(batches, size=BLOCK_BYTES):
             tokens, starts = word_keys(data, ends)
-            held.append((tokens, pair_keys(word_before(tokens, starts), tokens)))
+            before = word_before(tokens, starts)
+            first = word_before(before, starts) >> HALF_BITS if order == 3 else tokens[:0]
+            held.append((tokens, pair_keys(before, tokens), first))
             size += len(tokens)
             if size >= RUN_TOKENS:
                 yield from counted()
@@ -194,17 +223,31 @@ SUMMARY = ["n", "total", "n1", "n2", "n3", "n4"]
 
 
 def merge_runs(runs: DataFrame, stored: StoredCounts) -> DataFrame:
-    """Store the sums of all runs.  Returns a summary of each part (keys NULL), and runs of HALVES from pairs."""
+    """Store the sums of all runs.  Returns a summary of each part (keys NULL), and runs of HALVES and CONTEXTS from n-grams."""
 
     def merge(table: pa.Table) -> pa.Table:
         name, part = table["name"][0].as_py(), table["part"][0].as_py()
         keys = np.concatenate([np.cumsum(unpacked(x, np.uint64, 1)[:, 0], dtype=np.uint64) for x in table["keys"]])
-        keys, counts = summed(keys, np.concatenate([unpacked(x, np.int64, COLUMNS[name]) for x in table["counts"]]))
-        stored.save(name, part, keys, counts)
-        first = counts[:, 0]
-        rows = [(name, part, None, None, [len(keys), int(first.sum()), *(int((first == i).sum()) for i in range(1, 5))])]
-        if name == PAIRS:
-            rows += [(*run, None) for run in as_runs(HALVES, *half_counts(keys, first), stored.parts)]
+        counts = np.concatenate([unpacked(x, np.int64, 2 if name == TRIPLES else COLUMNS[name]) for x in table["counts"]])
+        rows = []
+
+        def store(name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+            stored.save(name, part, keys, counts)
+            first = counts[:, 0]
+            rows.append((name, part, None, None, [len(keys), int(first.sum()), *(int((first == i).sum()) for i in range(1, 5))]))
+            if name == PAIRS:
+                rows.extend((*run, None) for run in as_runs(HALVES, *half_counts(keys, first), stored.parts))
+
+        if name == TRIPLES:
+            first, triples = counts[:, 1].astype(np.uint64), triple_keys(keys, counts[:, 1].astype(np.uint64))
+            one = np.unique(triples, return_index=True)[1]
+            triples, times = summed(triples, counts[:, :1])
+            pairs, contexts = triple_counts(keys[one], first[one], times[:, 0])
+            store(TRIPLES, triples, times)
+            store(PAIRS, *pairs)
+            rows += [(*run, None) for run in as_runs(CONTEXTS, *contexts, stored.parts)]
+        else:
+            store(name, *summed(keys, counts))
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), out, strict=True)], schema=out)
 
     out = RUN_SCHEMA.append(pa.field("summary", pa.list_(pa.int64())))
@@ -225,8 +268,8 @@ def discounts(seen: dict[str, int]) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
-    """Probability of a word after another: discounted pair counts, then different words before it, then all words alike."""
+class WordModel:
+    """Probability of a word after others: discounted counts of triples (if kept) and pairs, then different words before it, then all words alike."""
 
     stored: StoredCounts
     tokens: int
@@ -235,6 +278,7 @@ class PairModel:
     half_cuts: np.ndarray
     pairs: int
     left_over: float
+    triple_cuts: np.ndarray | None = None
 
     def log_probabilities(self, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
         before = word_before(tokens, starts)
@@ -243,10 +287,19 @@ class PairModel:
         follows[starts] = halves[-1, 1:]
         cut = self.half_cuts[np.minimum(contexts, 3).astype(np.int64)]
         lower = (contexts - cut) / max(self.pairs, 1) + self.left_over / (self.distinct + 1)
-        count = self.stored.look_up(PAIRS, pair_keys(before, tokens))[:, 0]
-        own = count - self.pair_cuts[np.minimum(count, 3).astype(np.int64)]
-        total = follows[:, 0]
-        return np.log10(np.where(total > 0, (own + follows[:, 1:] @ self.pair_cuts[1:] * lower) / np.maximum(total, 1), lower))
+        pairs = pair_keys(before, tokens)
+        likely = interpolated(self.stored.look_up(PAIRS, pairs)[:, 0], follows, self.pair_cuts, lower)
+        if self.triple_cuts is not None:
+            first = word_before(before, starts)
+            count = self.stored.look_up(TRIPLES, triple_keys(pairs, first >> HALF_BITS))[:, 0]
+            likely = interpolated(count, self.stored.look_up(CONTEXTS, pair_keys(first, before)), self.triple_cuts, likely)
+        return np.log10(likely)
+
+
+def interpolated(count: np.ndarray, follows: np.ndarray, cuts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of n-grams in what follows their contexts; what the discounts leave is dealt by ``lower``."""
+    own, total = count - cuts[np.minimum(count, 3).astype(np.int64)], follows[:, 0]
+    return np.where(total > 0, (own + follows[:, 1:] @ cuts[1:] * lower) / np.maximum(total, 1), lower)
 
 
 def empty_runs(texts: DataFrame, parts: int, names: list[str]) -> DataFrame:
@@ -256,14 +309,17 @@ def empty_runs(texts: DataFrame, parts: int, names: list[str]) -> DataFrame:
     return every.select("name", F.col("id").cast("int").alias("part"), nothing.alias("keys"), nothing.alias("counts"))
 
 
-def fit_model(texts: DataFrame) -> PairModel:
-    """Count all of ``texts`` and store the model in the shared folder."""
+def fit_model(texts: DataFrame, order: int = 2) -> WordModel:
+    """Count all of ``texts`` and store the model of pairs (``order`` 2) or triples (3) in the shared folder."""
+    if order not in (2, 3):
+        raise ValueError(f"order must be 2 or 3, not {order}")
+    grams, derived = (PAIRS, [HALVES]) if order == 2 else (TRIPLES, [HALVES, CONTEXTS])
     spark = texts.sparkSession
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()[0]
     uri = scratch_path(spark, "model")
     stored = StoredCounts(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}", max(1, -(-size // PART_BYTES)))
-    merged = merge_runs(count_runs(texts, stored.parts).unionByName(empty_runs(texts, stored.parts, [WORDS, PAIRS])), stored)
-    halves = merge_runs(merged.where("keys IS NOT NULL").drop("summary").unionByName(empty_runs(texts, stored.parts, [HALVES])), stored)
+    merged = merge_runs(count_runs(texts, stored.parts, order).unionByName(empty_runs(texts, stored.parts, [WORDS, grams])), stored)
+    halves = merge_runs(merged.where("keys IS NOT NULL").drop("summary").unionByName(empty_runs(texts, stored.parts, derived)), stored)
     if not stored.is_local:
         for row in merged.unionAll(halves).where("summary IS NOT NULL").select("name", "part").toLocalIterator():
             spark.sparkContext.addFile(f"{stored.uri}/{row.name}-{row.part}")
@@ -272,20 +328,22 @@ def fit_model(texts: DataFrame) -> PairModel:
     # Every word of a training text comes after another or an end, so each has a word before it.
     taken = cuts[1] * seen["n1"] + cuts[2] * seen["n2"] + cuts[3] * (seen["n"] - seen["n1"] - seen["n2"])
     left_over = taken / seen["total"] if seen["total"] else 1.0
-    return PairModel(stored, all_words["total"], all_words["n"], discounts(all_pairs), cuts, seen["total"], left_over)
+    triple_cuts = discounts(summary(merged, TRIPLES)) if order == 3 else None
+    return WordModel(stored, all_words["total"], all_words["n"], discounts(all_pairs), cuts, seen["total"], left_over, triple_cuts)
 
 
-def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train_on: str, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
     """Word counts and log10 probabilities of every row of ``docs``, learnt from those that meet ``train_on``.
 
     ``train_on`` is a SQL condition on doc_id.  Returns doc_id, n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (smoothed word frequencies) and
-    score (the pair model).  NULL texts count as empty and hold just the end.  Repeated rows
+    score (the n-gram model).  ``order`` 2 counts pairs of words; 3 counts triples, which predict
+    better and take about twice the disk.  NULL texts count as empty and hold just the end.  Repeated rows
     count each time.  All words unseen in training share one probability.  Without training
     texts there is no other word, so every score is 0.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    model = fit_model(texts.where(train_on))
+    model = fit_model(texts.where(train_on), order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, ends in text_blocks(batches, size=BLOCK_BYTES):

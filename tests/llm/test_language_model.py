@@ -48,35 +48,56 @@ def test_empty_training_and_table(spark):
     assert score_texts(docs.limit(0), "true").count() == 0
 
 
-def plain_score(texts, probe):
-    """Interpolated modified Kneser-Ney over word pairs, with dictionaries and whole words."""
-    pairs = Counter(pair for words in texts for pair in zip([None, *words], [*words, None]))
-    before = Counter(word for _, word in pairs)
+def plain_score(texts, probe, order):
+    """Interpolated modified Kneser-Ney over whole words, with dictionaries of n-grams."""
+
+    def grams(words, n):
+        padded = [*[None] * (n - 1), *words, None]
+        return [tuple(padded[i : i + n]) for i in range(len(words) + 1)]
+
+    counts = {order: Counter(gram for words in texts for gram in grams(words, order))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter()
+        for gram, count in counts[n + 1].items():
+            # Nothing comes before a text, so pairs that start one keep their count.
+            counts[n][gram[1:]] += count if n == 2 and gram[1] is None else 1
 
     def cuts(counts):
         n = [max(sum(c == i for c in counts), 1) for i in range(1, 5)]
         share = n[0] / (n[0] + 2 * n[1])
         return [0, *(min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3))]
 
-    pair_cuts, word_cuts = cuts(pairs.values()), cuts(before.values())
-    spare = sum(word_cuts[min(c, 3)] for c in before.values()) / len(pairs)
-    score = 0
-    for history, word in zip([None, *probe], [*probe, None]):
-        lower = (before[word] - word_cuts[min(before[word], 3)]) / len(pairs) + spare / (len(before) + 1)
-        follows = [c for (first, _), c in pairs.items() if first == history]
-        own = pairs[history, word] - pair_cuts[min(pairs[history, word], 3)]
-        p = (own + sum(pair_cuts[min(c, 3)] for c in follows) * lower) / sum(follows) if follows else lower
-        score += math.log10(p)
-    return score
+    cut = {n: cuts(counts[n].values()) for n in counts}
+
+    def likely(gram):
+        n = len(gram)
+        lower = likely(gram[1:]) if n > 1 else 1 / (len(counts[1]) + 1)
+        follows = [c for other, c in counts[n].items() if other[:-1] == gram[:-1]]
+        own = counts[n][gram] - cut[n][min(counts[n][gram], 3)]
+        return (own + sum(cut[n][min(c, 3)] for c in follows) * lower) / sum(follows) if follows else lower
+
+    return sum(math.log10(likely(gram)) for gram in grams(probe, order))
 
 
-def test_scores_match_a_plain_kneser_ney_model(spark):
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_match_a_plain_kneser_ney_model(spark, order):
     words = ["red", "blue", "green", "sea", "sky", "sun", "rain"]
     texts = [" ".join(words[i * j * j % 7] for j in range(1, 3 + i % 9)) for i in range(60)] + ["", "red sun unseen sky", "unseen"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.score for r in score_texts(docs, "doc_id < 50").collect()}
+    found = {r.doc_id: r.score for r in score_texts(docs, "doc_id < 50", order=order).collect()}
     for i, text in enumerate(texts):
-        assert found[i] == pytest.approx(plain_score([t.split() for t in texts[:50]], text.split()), rel=1e-5)
+        assert found[i] == pytest.approx(plain_score([t.split() for t in texts[:50]], text.split(), order), rel=1e-5)
+
+
+def test_odd_texts_under_triples(spark):
+    rows = [(1, "x " * 90_000), (2, None), (None, "x y"), (2, "")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    found = score_texts(docs, "doc_id = 1", order=3).collect()
+    assert [r.n_tokens for r in found] == [90_001, 1, 3, 1] and all(math.isfinite(r.score) and r.score <= 0 for r in found)
+    assert [r.score for r in score_texts(docs, "false", order=3).collect()] == [0] * 4
+    assert score_texts(docs.limit(0), "true", order=3).count() == 0
+    with pytest.raises(ValueError):
+        score_texts(docs, "true", order=4)
 
 
 def test_a_missing_part_of_the_model_is_an_error(tmp_path):
