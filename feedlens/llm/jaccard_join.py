@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import fresh, mixed, text_blocks, words, written
@@ -272,8 +272,9 @@ def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     summary = written(texts.mapInArrow(summarize, "doc_id long, digest string, n_shingles long, class long, sketch binary"), "summary")
     tokens = texts.mapInArrow(prefixes, "token long, class long")
-    pivots = tokens.groupBy("token").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).where("pivot < last").drop("last")
-    members = written(tokens.join(pivots, "token").where("class <> pivot").select("pivot", "class").distinct(), "members")
+    # A window moves each shingle once; a join with the pivots would move it twice and cut the texts again.
+    pivots = tokens.withColumn("pivot", F.min("class").over(Window.partitionBy("token")))
+    members = written(pivots.where("class <> pivot").select("pivot", "class").distinct(), "members")
 
     sizes = members.groupBy("pivot").agg((F.count(F.lit(1)) >= CHUNK).alias("is_large"))
     sized = written(members.join(sizes, "pivot"), "regions")

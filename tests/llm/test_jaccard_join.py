@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from feedlens.llm import jaccard_join
+from feedlens.llm.common import written
 from feedlens.llm.jaccard_join import drop_near_duplicates, near_duplicates, parity_sketch, possible_partners
 
 SCHEMA = "doc_id long, text string, class string, dropped int"
@@ -122,3 +123,17 @@ def test_details_reach_common_and_rare_keys(spark, monkeypatch):
     details = spark.createDataFrame([(k, keys.count(k), f"name {k}") for k in set(keys)], "key long, n long, name string")
     found = jaccard_join.with_details(rows, details, "key", "n").orderBy("place").collect()
     assert [(r.key, r.name) for r in found] == [(k, f"name {k}") for k in keys]
+
+
+def test_candidate_pairs_move_each_shingle_once(spark, monkeypatch):
+    plans = {}
+
+    def spy(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(jaccard_join, "written", spy)
+    rows = [(1, "a b c d e f g h i j k l"), (2, "a b c d e f g h i j k l m"), (3, "n o p q r s")]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert plans["members"].count("MapInArrow") == 1
