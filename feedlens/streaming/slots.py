@@ -6,8 +6,9 @@ slower one closes slots, so a log that lands later than the other loses nothing;
 slots wait until both logs have moved on.  A row counts only if it arrived (``insert_time``)
 no later than ``lateness`` after its slot ended; that rule is applied to each
 row, so the result does not depend on how arrivals are cut into micro-batches.
-Distinct users per slot come from two chained window aggregations: first per
-(slot, user), then per slot; both hold state only for slots still open.
+Distinct users per slot come from two chained window aggregations: first the sets of users
+of each slot and part of all users, then their sizes per slot; both hold state only for slots
+still open.  A set takes a few bytes of state for each user, where a row would take hundreds.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from feedlens.functions.columns import TimeLike, instant_wall_clock, is_like, is
 from feedlens.sources import schemas
 from feedlens.sources.logs import check_schema
 
+#: Parts that a slot's users are dealt into, so that no task holds all users of a slot.
+USER_PARTS = 64
+
 SLOT_TABLE = T.StructType(
     [
         T.StructField("slot", T.TimestampNTZType()),
@@ -101,19 +105,22 @@ def slot_stream(
     if until is not None:
         slotted = slotted.where(F.col("w.end") <= wall_clock_instant(ntz(until)))
     counted = slotted.where(F.col("arrived") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
-    per_user = counted.groupBy("w", "uid").agg(
-        F.max("on_feed").alias("on_feed"),
+    seen = lambda flag: F.collect_set(F.when(F.col(flag) == 1, F.col("uid")))
+    per_part = counted.groupBy("w", F.pmod(F.xxhash64("uid"), F.lit(USER_PARTS)).alias("part")).agg(
+        seen("on_feed").alias("feed_ids"),
+        # A set leaves out NULL, which counts as one user.
+        F.max(F.when(F.col("uid").isNull(), F.col("on_feed")).otherwise(0)).alias("unnamed"),
         F.sum("views").alias("views"),
         F.sum("likes").alias("likes"),
-        F.max("on_messenger").alias("on_messenger"),
+        seen("on_messenger").alias("messenger_ids"),
         F.sum("sent").alias("sent"),
         F.sum("received").alias("received"),
     )
-    per_slot = per_user.groupBy("w").agg(
-        F.sum("on_feed").cast("long").alias("feed_users"),
+    per_slot = per_part.groupBy("w").agg(
+        F.sum(F.size("feed_ids") + F.col("unnamed")).cast("long").alias("feed_users"),
         F.sum("views").cast("long").alias("views"),
         F.sum("likes").cast("long").alias("likes"),
-        F.sum("on_messenger").cast("long").alias("messenger_users"),
+        F.sum(F.size("messenger_ids")).cast("long").alias("messenger_users"),
         F.sum("sent").cast("long").alias("messages_sent"),
         F.sum("received").cast("long").alias("messages_received"),
     )

@@ -33,11 +33,17 @@ def _land(spark, src, dest, table, cuts):
 
 
 def _move_in(src_root, dest_root, table, names):
-    """Let periods arrive: copy each period's single parquet file into the watched folder."""
+    """Let periods arrive: copy each period's single parquet file into the watched folder.
+
+    Files get ages a minute apart, as streams read the oldest first and copies made at once may have equal ones.
+    """
     for name in names:
         folder = os.path.join(src_root, table, name)
         (part,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
-        shutil.copyfile(os.path.join(folder, part), os.path.join(dest_root, table, f"{name}.parquet"))
+        landed = os.path.join(dest_root, table, f"{name}.parquet")
+        shutil.copyfile(os.path.join(folder, part), landed)
+        age = time.time() - 3600 + 60 * int(name.removeprefix("part-"))
+        os.utime(landed, (age, age))
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +159,20 @@ def test_a_live_run_scores_slots_until_it_is_stopped(spark, sf0001):
     finally:
         for query in queries:
             query.stop()
+
+
+def test_stream_state_does_not_hold_a_row_for_each_user(spark, tmp_path):
+    at = F.lit("2026-03-01 10:05:00").cast("timestamp_ntz")
+    users = spark.range(3000).select((F.col("id") % 1500).alias("user_id"), at.alias("time"), at.alias("insert_time"), F.lit("view").alias("action"))
+    for name, schema in (("feed", schemas.FEED_LOG), ("messages", schemas.MESSAGE_LOG)):
+        columns = [(F.col(f.name) if f.name in users.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        users.select(columns).coalesce(1).write.parquet(str(tmp_path / name))
+    out = str(tmp_path / "slots")
+    query = run_slot_stream(spark, str(tmp_path / "feed"), str(tmp_path / "messages"), out, str(tmp_path / "cp"), "2026-03-01 00:00:00")
+    assert 0 < max(state["numRowsTotal"] for p in query.recentProgress for state in p["stateOperators"]) <= 64
+    more = F.lit("2026-03-01 12:00:00").cast("timestamp_ntz")
+    for name in ("feed", "messages"):
+        later = spark.read.parquet(str(tmp_path / name)).limit(1).withColumns({"time": more, "insert_time": more})
+        later.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+    run_slot_stream(spark, str(tmp_path / "feed"), str(tmp_path / "messages"), out, str(tmp_path / "cp"), "2026-03-01 00:00:00")
+    assert [tuple(r)[1:] for r in read_slot_table(spark, out).collect()] == [(1500, 3000, 0, 1500, 3000, 0)]
