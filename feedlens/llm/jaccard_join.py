@@ -5,6 +5,7 @@ The Jaccard distance obeys the triangle inequality, which drives the join:
 1. Texts without a common shingle are all at distance 1, where pivots can't separate them.  So
    the space is first cut exactly: two sets at or above the threshold share one of their
    first shingles in any fixed order, and each such shingle's smallest set is a pivot.
+   Where no set is small enough to link with the next larger ones, those get a pivot of their own.
 2. A pivot's region holds every set that shares such a shingle with it.  Small sketches, whose
    distance is never above the true one, first leave out sets that can't link there.  Sets near the pivot
    are linked through it.  A set beyond the threshold can only link to near sets in a window
@@ -36,6 +37,8 @@ COMMON_BUCKETS = 200_000
 CHUNK = 1_000
 #: Sets or groups so common that their details are broadcast: at most this many.
 FREQUENT_KEYS = 1_000
+#: Bits of the filter that tells which rows can have a key of a small table.
+FILTER_BITS = 25
 #: Odd factors, one for each place in a shingle.
 PLACES = mixed(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
@@ -219,6 +222,20 @@ def with_details(rows: DataFrame, details: DataFrame, key: str, count: str) -> D
     return rows.join(frequent, key).unionByName(others.join(details, key))
 
 
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be one of ``keys`` (one column of the same type), and those where it surely isn't.
+
+    The filter behind this is broadcast and of bounded size, so large rows that match nothing need no shuffle.
+    """
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(1 << FILTER_BITS))
+    placed, word, bits = (fresh(rows, name) for name in ("place", "word", "bits"))
+    words = keys.select(place(F.col(keys.columns[0])).alias("at")).groupBy(F.expr("at div 64").alias(word))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 AS int)))").alias(bits))
+    checked = rows.withColumn(placed, place(key)).withColumn(word, F.expr(f"{placed} div 64")).join(F.broadcast(words), word, "left")
+    possible = F.expr(f"coalesce(shiftright({bits}, cast({placed} % 64 AS int)) & 1L, 0L) = 1")
+    return checked.where(possible).drop(placed, word, bits), checked.where(~possible).drop(placed, word, bits)
+
+
 def document_name(doc_id: Column, text: Column) -> Column:
     """What tells documents apart: the id, or a digest of the text where the id is NULL."""
     return F.coalesce(doc_id.cast("long").cast("string"), F.md5(F.coalesce(text, F.lit(""))))
@@ -257,7 +274,7 @@ def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_common = np.unpackbits(common.value).astype(bool)
         for _, data, ends in text_blocks(batches):
-            tokens, classes, seen = [], [], set()
+            tokens, classes, sizes, leads, seen = [], [], [], [], set()
             for shingles in shingle_sets(data, ends):
                 name = class_of(shingles) if len(shingles) else None
                 if name is None or name in seen:
@@ -267,13 +284,21 @@ def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 length = len(shingles) + (-THRESHOLD * len(shingles)) // 100 + 1
                 tokens.append(np.concatenate([shingles[~late], shingles[late]])[:length])
                 classes.append(np.full(length, name))
+                sizes.append(np.full(length, len(shingles), np.int32))
+                # The smaller of two linked sets has their first common shingle even earlier.
+                leads.append(np.arange(length) <= len(shingles) + (-2 * THRESHOLD * len(shingles)) // (100 + THRESHOLD))
             if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(classes))], ["token", "class"])
+                columns = [np.concatenate(tokens).view(np.int64), *map(np.concatenate, (classes, sizes, leads))]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["token", "class", "size", "leads"])
 
     summary = written(texts.mapInArrow(summarize, "doc_id long, digest string, n_shingles long, class long, sketch binary"), "summary")
-    tokens = texts.mapInArrow(prefixes, "token long, class long")
+    tokens = texts.mapInArrow(prefixes, "token long, class long, size int, leads boolean")
     # A window moves each shingle once; a join with the pivots would move it twice and cut the texts again.
-    pivots = tokens.withColumn("pivot", F.min("class").over(Window.partitionBy("token")))
+    by_size = Window.partitionBy("token").orderBy("size", "class")
+    smaller = F.last(F.when(F.col("leads"), F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(100 * smaller.cast("long") < THRESHOLD * F.col("size").cast("long"), F.lit(True))
+    first = F.last(F.when(F.col("apart"), F.col("class")), ignorenulls=True)
+    pivots = tokens.withColumn("apart", apart).withColumn("pivot", first.over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     members = written(pivots.where("class <> pivot").select("pivot", "class").distinct(), "members")
 
     sizes = members.groupBy("pivot").agg((F.count(F.lit(1)) >= CHUNK).alias("is_large"))
@@ -287,16 +312,15 @@ def text_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     involved = possible.select("class").unionAll(large.select("class")).unionAll(large.select("pivot")).distinct()
     copies = [F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("digest").alias("digest")]
     classes = written(summary.where("class IS NOT NULL").groupBy("class").agg(*copies), "classes")
-    owners = classes.join(involved, "class", "left_semi").select("class", "doc_id")
+    owners = classes.join(involved, "class", "left_semi").select(F.coalesce(F.col("doc_id").cast("string"), "digest"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, ends in text_blocks(batches):
             sets = [x for x in shingle_sets(data, ends) if len(x)]
             yield pa.RecordBatch.from_arrays([pa.array(list(map(class_of, sets)), pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["class", "shingles"])
 
-    packed = texts.join(owners.select("doc_id"), "doc_id", "left_semi").mapInArrow(pack, "class long, shingles binary")
-    unnamed = texts.where("doc_id IS NULL").mapInArrow(pack, "class long, shingles binary")
-    packed = packed.unionAll(unnamed.join(owners.where("doc_id IS NULL"), "class", "left_semi"))
+    wanted, _ = split_by_keys(texts, F.coalesce(F.col("doc_id").cast("string"), "digest"), written(owners, "owners"))
+    packed = wanted.mapInArrow(pack, "class long, shingles binary")
     sets = written(packed.dropDuplicates(["class"]), "sets")
     links = possible.join(sets, "class").groupBy("pivot").applyInArrow(join_region, "a long, b long")
     if not large.isEmpty():
@@ -322,4 +346,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     is_copy = "doc_id <> component_id OR (doc_id IS NULL AND (component_id IS NOT NULL OR digest <> least_digest))"
     name = F.coalesce(F.col("doc_id").cast("string"), "digest")
     dropped = text_groups(docs, id_col, text_col).where(is_copy).select(name.alias(other)).distinct()
-    return docs.join(dropped, document_name(docs[id_col], docs[text_col]) == dropped[other], "left_anti")
+    dropped, name = written(dropped, "dropped"), document_name(F.col(id_col), F.col(text_col))
+    suspects, others = split_by_keys(docs, name, dropped)
+    return others.unionAll(suspects.join(dropped, name == F.col(other), "left_anti"))

@@ -137,3 +137,46 @@ def test_candidate_pairs_move_each_shingle_once(spark, monkeypatch):
     found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
     assert plans["members"].count("MapInArrow") == 1
+
+
+def test_texts_of_very_different_size_never_meet(spark, monkeypatch):
+    met = []
+
+    def spy(df, name):
+        out = written(df, name)
+        met.extend(out.collect() if name == "members" else [])
+        return out
+
+    monkeypatch.setattr(jaccard_join, "written", spy)
+    # Each short text is one of the long text's shingles.
+    words = "a b c d e f g h i j".split()
+    rows = [(0, " ".join(words)), *((i + 1, " ".join(words[i : i + 5])) for i in range(6))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i) for i in range(7)]
+    assert met == []
+
+
+def test_texts_are_not_shuffled_to_find_those_with_partners(spark, monkeypatch):
+    plans = {}
+
+    def spy(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(jaccard_join, "written", spy)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, "d")], "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3)]
+    assert "SortMergeJoin" not in plans["sets"]
+
+
+def test_split_by_keys_loses_no_row(spark):
+    rows = spark.range(5_000).selectExpr("if(id % 100 = 0, NULL, id) AS word", "id AS place")
+    possible, others = jaccard_join.split_by_keys(rows, rows["word"], spark.range(0, 5_000, 7))
+    assert possible.columns == others.columns == rows.columns
+    assert sorted(r.place for r in possible.unionAll(others).collect()) == list(range(5_000))
+    assert others.where("word % 7 = 0").isEmpty() and others.count() > 4_000
