@@ -51,7 +51,7 @@ FROM u GROUP BY slot
 BATCH_FILES = 500
 
 #: Raise this when a change to the streams makes stored state or sink tables unusable.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def stream_layout(*parts: object) -> str:

@@ -106,7 +106,9 @@ def slot_stream(
         slotted = slotted.where(F.col("w.end") <= wall_clock_instant(ntz(until)))
     counted = slotted.where(F.col("arrived") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
     seen = lambda flag: F.collect_set(F.when(F.col(flag) == 1, F.col("uid")))
-    per_part = counted.groupBy("w", F.pmod(F.xxhash64("uid"), F.lit(USER_PARTS)).alias("part")).agg(
+    # Rows are sorted by these keys; one number that tells slots and parts apart is much faster to compare than a window.
+    part = F.unix_micros("w.start") + F.pmod(F.xxhash64("uid"), F.lit(USER_PARTS))
+    per_part = counted.groupBy(part.alias("part"), "w").agg(
         seen("on_feed").alias("feed_ids"),
         # A set leaves out NULL, which counts as one user.
         F.max(F.when(F.col("uid").isNull(), F.col("on_feed")).otherwise(0)).alias("unnamed"),

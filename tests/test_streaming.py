@@ -1,6 +1,7 @@
 """Streams equal their batch form, and a restart neither repeats nor loses slots or scores."""
 
 import os
+import re
 import shutil
 import time
 
@@ -176,3 +177,13 @@ def test_stream_state_does_not_hold_a_row_for_each_user(spark, tmp_path):
         later.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
     run_slot_stream(spark, str(tmp_path / "feed"), str(tmp_path / "messages"), out, str(tmp_path / "cp"), "2026-03-01 00:00:00")
     assert [tuple(r)[1:] for r in read_slot_table(spark, out).collect()] == [(1500, 3000, 0, 1500, 3000, 0)]
+
+
+def test_slots_are_sorted_by_a_number_before_their_window(spark, sf0001):
+    from feedlens.sources.logs import read_declared
+    from feedlens.streaming.slots import slot_stream
+
+    logs = [read_declared(spark, f"{sf0001}/{name}.parquet", schema) for name, schema in (("feed_actions", schemas.FEED_LOG), ("message_actions", schemas.MESSAGE_LOG))]
+    plan = slot_stream(*logs, "2026-02-02 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"ObjectHashAggregate\(keys=\[([^,\]]+), ", plan)
+    assert keys and all(re.fullmatch(r"\w+#\d+L", key) for key in keys)
