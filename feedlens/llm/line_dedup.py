@@ -5,8 +5,9 @@ A line has one segment more than the edits allowed, so at least one segment is w
 reach.  More exactly, one is whole with no more edits before it than segments before it, and no more
 edits after it than segments after it.  So every line is indexed by its segments, the first
 half placed from its start and the rest from its end, and probes the few places where such a segment
-of a line as long as it or shorter can lie.  Pairs that meet there and have similar sketches
-are compared with the banded edit distance that Spark has built in.
+of a line as long as it or shorter can lie.  Lines with room for longer segments need fewer keys:
+both lines of a pair pick a piece of each segment by what it says, so it matters little how far edits shift it.  Pairs that meet there and have similar sketches are compared with the banded edit distance
+that Spark has built in.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import written
+from feedlens.llm.common import shuffles_freed, written
 
 #: Edits that still count as the same line, by the least characters of the shorter line; still shorter ones must be equal.
 THRESHOLDS = {20: 2, 40: 4, 60: 8}
 LEAST_CHARS = min(THRESHOLDS)
 #: Lengths at which segments grow, so that those of long lines are rarely equal by chance.
-LONGER_SEGMENTS = (100, 200, 400)
+LONGER_SEGMENTS = (72, 90, 100, 140, 200, 280, 400)
+#: Characters that a piece picked from a segment has at least, so that few lines share it by chance.
+LEAST_PIECE = 9
 #: Classes of lines under this length have short segments, and need sketches to leave out chance meetings.
 SKETCHED_CHARS = 200
 
@@ -35,17 +38,53 @@ def length_classes(thresholds: Mapping[int, int]) -> list[tuple[int, int | None,
     return list(zip(starts, [*starts[1:], None], edits, strict=True))
 
 
-def segment_keys(least: int, edits: int) -> tuple[list[Column], list[Column]]:
-    """Keys under which a line of a class is indexed, and keys that find lines of the class as long as it or shorter."""
-    size, length = least // (edits + 1), F.length("line")
-    key = lambda number, start: F.xxhash64(F.lit(least), F.lit(number), F.substring("line", start, F.lit(size)))
+def placed_keys(lines: DataFrame, places: list[tuple[int, int]], least: int, size: int) -> DataFrame:
+    """``lines`` with a row for each place (segment number and start, from the end if not positive) and the ``key`` of its ``size`` characters."""
+    every = F.array(*(F.struct(F.lit(number).alias("number"), F.lit(start).alias("start")) for number, start in places))
+    start = F.when(F.col("place.start") > 0, F.col("place.start")).otherwise(F.col("chars") + F.col("place.start"))
+    text = F.substring("line", start, F.lit(size))
+    return lines.withColumn("place", F.explode(every)).withColumn("key", F.xxhash64(F.lit(least), "place.number", text))
+
+
+def segment_places(least: int, edits: int) -> tuple[int, list[tuple[int, int]], list[tuple[int, int]]]:
+    """Size of a class's segments, where a line is indexed, and where it may hold segments of a line of the class as long as it or shorter."""
+    size = least // (edits + 1)
     indexed, probes = [], []
     for number in range(edits + 1):
         after = edits - number
-        start, reach = (F.lit(number * size + 1), number) if number <= after else (length - (after + 1) * size + 1, after)
-        indexed.append(key(number, start))
-        probes += [key(number, start + shift) for shift in range(-reach, reach + 1)]
-    return indexed, probes
+        start, reach = (number * size + 1, number) if number <= after else (1 - (after + 1) * size, after)
+        indexed.append((number, start))
+        probes += [(number, start + shift) for shift in range(-reach, reach + 1)]
+    return size, indexed, probes
+
+
+def window_size(least: int, edits: int) -> int:
+    """Characters of a segment that are left when edits shift it as far as they can."""
+    return (least - sum(min(number, edits - number) for number in range(edits + 1))) // (edits + 1)
+
+
+def picked_keys(lines: DataFrame, least: int, edits: int) -> DataFrame:
+    """``lines`` with a row for each ``key`` of a class; lines of the class within reach of each other share at least one.
+
+    A segment that is whole in both lines is shifted by at most ``reach``.  Each line looks at the ``reach`` + 1 windows of
+    its segment, so one window of each says the same.  A window's piece starts after its first space if that is near,
+    so most windows of a segment share their piece.
+    """
+    reaches = [min(number, edits - number) for number in range(edits + 1)]
+    window = window_size(least, edits)
+    spare = max(0, min(window // 3, window - LEAST_PIECE))
+    segments = []
+    for number, reach in enumerate(reaches):
+        before, after = (sum(x) + len(x) * window for x in (reaches[:number], reaches[number:]))
+        segments.append(F.struct(F.lit(number).alias("number"), F.lit(reach).alias("reach"), F.lit(before + 1 if number <= edits - number else 1 - after).alias("start")))
+    start = F.when(F.col("segment.start") > 0, F.col("segment.start")).otherwise(F.col("chars") + F.col("segment.start"))
+    cut = lines.withColumn("segment", F.explode(F.array(*segments))).withColumn("text", F.substring("line", start, F.col("segment.reach") + window))
+    shifted = cut.withColumn("shift", F.explode(F.sequence(F.lit(1), F.col("segment.reach") + 1)))
+    space = lambda shift: F.instr(F.substring("text", shift, F.lit(spare)), " ")
+    # A window whose piece is that of the window before it adds no key.
+    new = shifted.where((F.col("shift") == 1) | (space(F.col("shift") - 1) - 1 != space(F.col("shift"))))
+    piece = F.substring("text", F.col("shift") + space(F.col("shift")), F.lit(window - spare))
+    return new.withColumn("key", F.xxhash64(F.lit(least), "segment.number", piece))
 
 
 def sketched(lines: DataFrame, below: int) -> DataFrame:
@@ -60,23 +99,33 @@ def sketched(lines: DataFrame, below: int) -> DataFrame:
 
 
 def near_pairs(lines: DataFrame, thresholds: Mapping[int, int]) -> DataFrame:
-    """a, b and the edits allowed for pairs of sketched ``lines`` that may be within reach; none that is gets lost."""
+    """a, b and the edits allowed for pairs of sketched ``lines`` that may be within reach; none that is gets lost.
+
+    Short, sketched and long lines take turns, so that the disk holds the keys of one kind at a time.
+    """
     lines = lines.withColumn("chars", F.length("line"))
-    held, sought = [], []
+    turns: dict[tuple[bool, bool], list[tuple[DataFrame, DataFrame]]] = {}
     for least, end, edits in length_classes(thresholds):
-        indexed, probes = segment_keys(least, edits)
         own = F.col("chars") >= least
-        bits = [F.col(c) if least < SKETCHED_CHARS else F.lit(0).cast("long").alias(c) for c in ("low", "high")]
         within = own if end is None else own & (F.col("chars") < end)
-        reached = own if end is None else own & (F.col("chars") < end + edits)
-        held.append(lines.where(within).select(F.explode(F.array(*indexed)).alias("key"), F.lit(edits).alias("allowed"), "line_id", "chars", *bits))
-        others = [F.col("line_id").alias("other_id"), F.col("chars").alias("other_chars"), *(bit.alias(f"other_{c}") for bit, c in zip(bits, ("low", "high"), strict=True))]
-        sought.append(lines.where(reached).select(F.explode(F.array(*probes)).alias("key"), *others))
-    meeting = reduce(DataFrame.unionAll, held).join(reduce(DataFrame.unionAll, sought), "key").where(
-        "other_chars - chars BETWEEN 0 AND allowed AND (chars < other_chars OR line_id < other_id)"
-        " AND bit_count(low ^ other_low) + bit_count(high ^ other_high) <= 4 * allowed"
-    )
-    return meeting.select(F.col("line_id").alias("a"), F.col("other_id").alias("b"), "allowed").distinct()
+        reached = lines.where(own if end is None else own & (F.col("chars") < end + edits))
+        picked, bits = window_size(least, edits) >= LEAST_PIECE, ["low", "high"] if least < SKETCHED_CHARS else []
+        if picked:
+            held, sought = picked_keys(lines.where(within), least, edits), picked_keys(reached, least, edits)
+        else:
+            size, indexed, probes = segment_places(least, edits)
+            held, sought = placed_keys(lines.where(within), indexed, least, size), placed_keys(reached, probes, least, size)
+        held = held.select("key", F.lit(edits).alias("allowed"), "line_id", "chars", *bits)
+        others = sought.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "chars", *bits)))
+        turns.setdefault((picked, bool(bits)), []).append((held, others))
+    pairs = []
+    for (_, has_sketch), sides in turns.items():
+        held, others = (reduce(DataFrame.unionAll, side) for side in zip(*sides, strict=True))
+        met = held.join(others, "key").where("other_chars - chars BETWEEN 0 AND allowed AND (chars < other_chars OR line_id < other_line_id)")
+        if has_sketch:
+            met = met.where("bit_count(low ^ other_low) + bit_count(high ^ other_high) <= 4 * allowed")
+        pairs.append(written(met.select(F.col("line_id").alias("a"), F.col("other_line_id").alias("b"), "allowed").distinct(), "pairs"))
+    return reduce(DataFrame.unionAll, pairs)
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -100,19 +149,21 @@ def repeated_lines(docs: DataFrame, threshold: int | Mapping[int, int] = THRESHO
     long_line = F.when(F.length("line") >= min(thresholds), F.col("line"))
     distinct = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value(long_line).alias("line"))
     distinct = sketched(distinct.withColumn("line_id", F.monotonically_increasing_id()), SKETCHED_CHARS + max(thresholds.values()))
-    distinct = written(distinct, "lines")
-    long_lines, first = distinct.where("line IS NOT NULL"), distinct.select("digest", "first", "n")
-    pairs = written(near_pairs(long_lines, thresholds), "pairs")
-    wanted = pairs.select(F.col("a").alias("line_id")).unionAll(pairs.select("b")).distinct()
-    texts = written(long_lines.join(wanted, "line_id", "left_semi"), "texts")
-    side = lambda name: texts.select(F.col("line_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("digest", "line", "first")))
-    near = (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .withColumn("edits", F.expr("CASE {} END".format(" ".join(f"WHEN allowed = {n} THEN levenshtein(a_line, b_line, {n})" for n in sorted(set(thresholds.values()))))))
-        .where("edits >= 0")
-        .select(F.when(F.expr("a_first < b_first"), F.col("b_digest")).otherwise(F.col("a_digest")).alias("digest"), F.struct(F.least("a_first", "b_first").alias("first"), "edits").alias("near"))
-        .groupBy("digest").agg(F.min("near").alias("near"))
-    )
+    with shuffles_freed(docs.sparkSession):
+        distinct = written(distinct, "lines")
+        long_lines, first = distinct.where("line IS NOT NULL"), distinct.select("digest", "first", "n")
+        pairs = near_pairs(long_lines, thresholds)
+        wanted = pairs.select(F.col("a").alias("line_id")).unionAll(pairs.select("b")).distinct()
+        texts = written(long_lines.join(wanted, "line_id", "left_semi"), "texts")
+        side = lambda name: texts.select(F.col("line_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("digest", "line", "first")))
+        near = (
+            pairs.join(side("a"), "a").join(side("b"), "b")
+            .withColumn("edits", F.expr("CASE {} END".format(" ".join(f"WHEN allowed = {n} THEN levenshtein(a_line, b_line, {n})" for n in sorted(set(thresholds.values()))))))
+            .where("edits >= 0")
+            .select(F.when(F.expr("a_first < b_first"), F.col("b_digest")).otherwise(F.col("a_digest")).alias("digest"), F.struct(F.least("a_first", "b_first").alias("first"), "edits").alias("near"))
+            .groupBy("digest").agg(F.min("near").alias("near"))
+        )
+        near = written(near, "near")
     repeats = first.join(near, "digest", "left").where("n > 1 OR near IS NOT NULL")
     found = lines.select("doc_id", "line_no", "digest").join(repeats, "digest")
     is_first = F.expr("doc_id <=> first.doc_id AND line_no = first.line_no")

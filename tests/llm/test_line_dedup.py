@@ -1,8 +1,12 @@
 import random
+import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedlens.llm.line_dedup import repeated_lines
+from feedlens.llm.common import shuffles_freed
+from feedlens.llm.line_dedup import picked_keys, repeated_lines
 
 
 def distance(a, b):
@@ -82,3 +86,38 @@ def test_changed_words(spark):
     found = {r.line_no: (r.keep_line_no, r.edits) for r in repeated_lines(docs).collect()}
     assert found == expected
     assert max(edits for _, edits in found.values()) == 8
+
+
+@pytest.mark.parametrize("least", [100, 140, 200, 400])
+def test_long_lines_share_one_of_few_keys(spark, least):
+    # Made-up lines of short words; every second one is the line before it with 8 edits, and is never shorter.
+    draw = random.Random(least)
+    lines = []
+    for _ in range(150):
+        line = "".join(draw.choice("abcdefgh  ") for _ in range(least + draw.randrange(20)))
+        chars = list(line)
+        for _ in range(8):
+            at = draw.randrange(len(chars))
+            chars[at : at + draw.randrange(2)] = "x"
+        lines += [line, "".join(chars)]
+    rows = spark.createDataFrame([(n // 2, n % 2, line, len(line)) for n, line in enumerate(lines)], "pair long, side int, line string, chars int")
+    keys = picked_keys(rows, least, 8).select("pair", "side", "key").collect()
+    sides = [{(r.pair, r.key) for r in keys if r.side == side} for side in (0, 1)]
+    assert {pair for pair, _ in sides[0] & sides[1]} == set(range(150))
+    assert len(keys) <= 25 * len(lines)
+    assert least < 200 or len(keys) <= 16 * len(lines)
+
+
+def test_shuffles_leave_the_disk(spark, tmp_path):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    stored = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", blocks.getAllFiles().mkString(" ")))
+    held = stored()
+    with shuffles_freed(spark):
+        spark.range(1000).groupBy(F.col("id") % 7).count().write.parquet(str(tmp_path / "counts"))
+    until = time.monotonic() + 20
+    while stored() - held and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not stored() - held
+    assert spark.conf.get(key) == before
