@@ -91,13 +91,26 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers with all first bytes first, then all second ones: small numbers then compress well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    """Rows of 64-bit numbers with all first bytes first, then all second ones; bytes that are 0 in every row are left out.
+
+    Small numbers then take little memory wherever runs are sorted and merged.  The first eight bytes tell which are there.
+    """
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T
+    used = planes.any(axis=1)
+    used[0] = True
+    return np.packbits(used, bitorder="little").tobytes().ljust(8, b"\0") + planes[used].tobytes()
 
 
 def unpacked(data: pa.Scalar, kind: type, width: int) -> np.ndarray:
     """The rows that went into ``packed``."""
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8 * width, -1).T).view(kind)
+    stored = np.frombuffer(data.as_buffer(), np.uint8)
+    if not len(stored):
+        return np.zeros((0, width), kind)
+    used = np.unpackbits(stored[:8], bitorder="little")[: 8 * width].astype(bool)
+    planes = stored[8:].reshape(used.sum(), -1)
+    rows = np.zeros((planes.shape[1], 8 * width), np.uint8)
+    rows[:, used] = planes.T
+    return rows.view(kind)
 
 
 def as_runs(name: str, keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple]:

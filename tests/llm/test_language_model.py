@@ -4,11 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm.jobs import text_probabilities
-from feedlens.llm.language_model import StoredCounts, score_texts
+from feedlens.llm.language_model import StoredCounts, packed, score_texts, unpacked
 
 SCHEMA = "doc_id long, text string, key string, score int"
 
@@ -104,3 +105,12 @@ def test_a_missing_part_of_the_model_is_an_error(tmp_path):
     stored = StoredCounts(f"file://{tmp_path}", 1)
     with pytest.raises(FileNotFoundError):
         stored.look_up("words", np.array([1], np.uint64))
+
+
+def test_runs_take_no_room_for_small_numbers():
+    draw = np.random.default_rng(3)
+    for kind, rows in ((np.int64, draw.integers(0, 200, (5000, 2))), (np.uint64, draw.integers(0, 2**63, (7, 1))), (np.uint64, np.zeros((1, 1))), (np.int64, np.full((3, 5), 2**40))):
+        rows = rows.astype(kind)
+        assert (unpacked(pa.scalar(packed(rows)), kind, rows.shape[1]) == rows).all()
+    assert len(packed(draw.integers(0, 200, (5000, 2)))) == 8 + 2 * 5000
+    assert unpacked(pa.scalar(b""), np.int64, 5).shape == (0, 5)
