@@ -25,15 +25,16 @@ from tokenizers import Tokenizer
 from feedlens.llm.common import text_blocks
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "1000", "compression": "zstd"}
-#: Texts whose distinct words a task tokenizes together, and words given to the tokenizer at a time.
+#: Texts whose distinct words a task tokenizes together, words joined to one text for the tokenizer, and such texts given to it at a time.
 BLOCK_BYTES = 12_000_000
-WORDS_AT_ONCE = 10_000
+WORDS_JOINED = 500
+TEXTS_AT_ONCE = 100
 #: Distinct words a worker remembers before it forgets the rare ones.
 WORDS_KEPT = 700_000
 
 
 class WordTokens:
-    """The ids of every distinct word met so far, from one call of the tokenizer for each.
+    """The ids of every distinct word met so far; the tokenizer sees each once, many joined to one text.
 
     Byte-level vocabularies always start a new piece at a space between two words, so words
     cut there, each with its space, give the ids of the whole text.  A text with a space
@@ -42,6 +43,9 @@ class WordTokens:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
         self.numbers: dict[str, int] = defaultdict(itertools.count().__next__)
         self.tokens, self.starts, self.lengths, self.uses = (np.zeros(0, np.int32) for _ in range(4))
 
@@ -60,17 +64,40 @@ class WordTokens:
         self.tokens, self.lengths, self.uses = self.ids_of(kept), self.lengths[kept], self.uses[kept]
         self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
 
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The tokenizer's ids of each text."""
+        return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def learn(self) -> None:
         """Tokenize the words numbered since the last call."""
-        words = list(itertools.islice(self.numbers, len(self.lengths), None))
-        encoded = itertools.chain.from_iterable(
-            self.tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False) for at in range(0, len(words), WORDS_AT_ONCE)
-        )
-        ids = [x.ids for x in encoded]
-        self.lengths = np.append(self.lengths, np.fromiter(map(len, ids), np.int32, len(ids)))
-        self.tokens = np.append(self.tokens, np.fromiter(itertools.chain.from_iterable(ids), np.int32))
+        groups: list[list[str]] = []
+        room = 0
+        for word in itertools.islice(self.numbers, len(self.lengths), None):
+            space = word.rfind(" ")
+            # Only a word whose one space leads it can follow others.
+            if space != 0 or not room:
+                groups.append([])
+                room = WORDS_JOINED if space <= 0 else 1
+            groups[-1].append(word)
+            room -= 1
+        tokens, lengths = [self.tokens], [self.lengths]
+        for at in range(0, len(groups), TEXTS_AT_ONCE):
+            joined = groups[at : at + TEXTS_AT_ONCE]
+            for group, ids in zip(joined, self.encode(["".join(group) for group in joined]), strict=True):
+                starts = np.flatnonzero(self.opens[ids]) if len(group) > 1 else np.zeros(1, np.int64)
+                if len(group) > 1 and not group[0].startswith(" "):
+                    starts = np.append(0, starts)
+                if len(starts) == len(group):
+                    tokens.append(ids)
+                    lengths.append(np.diff(np.append(starts, len(ids))).astype(np.int32))
+                else:
+                    # The vocabulary marks the starts of these words in another way.
+                    each = self.encode(group)
+                    tokens += each
+                    lengths.append(np.array([len(x) for x in each], np.int32))
+        self.tokens, self.lengths = np.concatenate(tokens), np.concatenate(lengths)
         self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
-        self.uses = np.append(self.uses, np.zeros(len(ids), np.int32))
+        self.uses = np.append(self.uses, np.zeros(len(self.lengths) - len(self.uses), np.int32))
 
     def tokenize(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""

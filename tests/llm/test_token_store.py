@@ -18,6 +18,23 @@ def test_words_give_the_ids_of_the_whole_text():
     assert [x.tolist() for x in words.tokenize(ODD)] == [library.encode(x, add_special_tokens=False).ids for x in ODD]
 
 
+def test_new_words_reach_the_tokenizer_joined():
+    library = Tokenizer.from_file(tokenizer_path())
+    given = []
+
+    class Counting:
+        get_vocab = library.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    # Made-up words, with odd texts between them.
+    texts = [" ".join(f"w{n}x{i}é," for i in range(400)) for n in range(5)] + ODD
+    assert [x.tolist() for x in WordTokens(Counting()).tokenize(texts)] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+    assert len(given) < 40
+
+
 def test_common_words_are_kept_when_memory_is_full(monkeypatch):
     library = Tokenizer.from_file(tokenizer_path())
     words = WordTokens(library)
