@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import shuffles_freed, written
@@ -29,6 +29,8 @@ LONGER_SEGMENTS = (72, 90, 100, 140, 200, 280, 400)
 LEAST_PIECE = 9
 #: Classes of lines under this length have short segments, and need sketches to leave out chance meetings.
 SKETCHED_CHARS = 200
+#: Columns that hold a sketch.
+SKETCH = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def length_classes(thresholds: Mapping[int, int]) -> list[tuple[int, int | None, int]]:
@@ -88,43 +90,59 @@ def picked_keys(lines: DataFrame, least: int, edits: int) -> DataFrame:
 
 
 def sketched(lines: DataFrame, below: int) -> DataFrame:
-    """``lines`` with the parities of their character pairs in 128 bins, as ``low`` and ``high``.
+    """``lines`` with the parities of their character pairs in 256 bins, as ``SKETCH``.
 
-    Both are 0 for lines of ``below`` characters or more.  An edit replaces at most two pairs by two others, so it changes at most four bits.
+    All are 0 for lines of ``below`` characters or more.  An edit replaces at most two pairs by two others, so it changes at most four bits.
     """
-    bins = F.expr("transform(sequence(1, length(line) - 1), i -> xxhash64(substring(line, i, 2)) & 127)")
-    half = lambda test: F.expr(f"aggregate(filter(bins, x -> x {test}), 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 AS int)))")
+    # Short chunks, as finding a character takes longer the further it is from the start.
+    chunks = "transform(sequence(1, length(line) - 1, 32), i -> substring(line, i, 33))"
+    bins = F.expr(f"flatten(transform({chunks}, x -> transform(sequence(1, length(x) - 1), i -> xxhash64(substring(x, i, 2)) & 255)))")
+    part = lambda n: F.expr(f"aggregate(filter(bins, x -> shiftright(x, 6) = {n}), 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 AS int)))")
     binned = lines.withColumn("bins", F.when(F.length("line") < below, bins).otherwise(F.array().cast("array<bigint>")))
-    return binned.withColumns({"low": half("< 64"), "high": half(">= 64")}).drop("bins")
+    return binned.withColumns({name: part(n) for n, name in enumerate(SKETCH)}).drop("bins")
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose key another line has too, if the key's class holds one of them."""
+    group = Window.partitionBy("key")
+    marked = keys.withColumns({"first_id": F.min("line_id").over(group), "last_id": F.max("line_id").over(group), "any_held": F.max("held").over(group)})
+    return marked.where("first_id < last_id AND any_held").select(keys.columns)
+
+
+def close_pairs(held: DataFrame, others: DataFrame) -> DataFrame:
+    """a, b and the edits allowed for lines of both sides that share a key, with similar lengths and, if there, sketches."""
+    sketch = [c for c in SKETCH if c in held.columns]
+    others = others.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "chars", *sketch)))
+    met = held.join(others, "key").where("other_chars - chars BETWEEN 0 AND allowed AND (chars < other_chars OR line_id < other_line_id)")
+    if sketch:
+        met = met.where(" + ".join(f"bit_count({c} ^ other_{c})" for c in sketch) + " <= 4 * allowed")
+    return written(met.select(F.col("line_id").alias("a"), F.col("other_line_id").alias("b"), "allowed").distinct(), "pairs")
 
 
 def near_pairs(lines: DataFrame, thresholds: Mapping[int, int]) -> DataFrame:
     """a, b and the edits allowed for pairs of sketched ``lines`` that may be within reach; none that is gets lost.
 
-    Short, sketched and long lines take turns, so that the disk holds the keys of one kind at a time.
+    Lines with short segments share most keys by chance, so their keys carry sketches from the start.  Most keys of other
+    lines are their own, and go before any sketch is added.  Classes take turns, so that the disk holds few keys at a time.
     """
     lines = lines.withColumn("chars", F.length("line"))
-    turns: dict[tuple[bool, bool], list[tuple[DataFrame, DataFrame]]] = {}
+    pairs, turns = [], {}
     for least, end, edits in length_classes(thresholds):
         own = F.col("chars") >= least
         within = own if end is None else own & (F.col("chars") < end)
         reached = lines.where(own if end is None else own & (F.col("chars") < end + edits))
-        picked, bits = window_size(least, edits) >= LEAST_PIECE, ["low", "high"] if least < SKETCHED_CHARS else []
-        if picked:
-            held, sought = picked_keys(lines.where(within), least, edits), picked_keys(reached, least, edits)
+        if window_size(least, edits) >= LEAST_PIECE:
+            keys = picked_keys(reached, least, edits).select("key", "line_id", "chars", F.lit(edits).alias("allowed"), within.alias("held"))
+            turns.setdefault(least < SKETCHED_CHARS, []).append(keys)
         else:
             size, indexed, probes = segment_places(least, edits)
-            held, sought = placed_keys(lines.where(within), indexed, least, size), placed_keys(reached, probes, least, size)
-        held = held.select("key", F.lit(edits).alias("allowed"), "line_id", "chars", *bits)
-        others = sought.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_id", "chars", *bits)))
-        turns.setdefault((picked, bool(bits)), []).append((held, others))
-    pairs = []
-    for (_, has_sketch), sides in turns.items():
-        held, others = (reduce(DataFrame.unionAll, side) for side in zip(*sides, strict=True))
-        met = held.join(others, "key").where("other_chars - chars BETWEEN 0 AND allowed AND (chars < other_chars OR line_id < other_line_id)")
+            held = placed_keys(lines.where(within), indexed, least, size).select("key", F.lit(edits).alias("allowed"), "line_id", "chars", *SKETCH)
+            pairs.append(close_pairs(held, placed_keys(reached, probes, least, size)))
+    for has_sketch, classes in turns.items():
+        keys = written(shared_keys(reduce(DataFrame.unionAll, classes)), "keys")
         if has_sketch:
-            met = met.where("bit_count(low ^ other_low) + bit_count(high ^ other_high) <= 4 * allowed")
-        pairs.append(written(met.select(F.col("line_id").alias("a"), F.col("other_line_id").alias("b"), "allowed").distinct(), "pairs"))
+            keys = keys.join(lines.select("line_id", *SKETCH), "line_id")
+        pairs.append(close_pairs(keys.where("held"), keys))
     return reduce(DataFrame.unionAll, pairs)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import shuffles_freed
-from feedlens.llm.line_dedup import picked_keys, repeated_lines
+from feedlens.llm.line_dedup import THRESHOLDS, near_pairs, picked_keys, repeated_lines, sketched
 
 
 def distance(a, b):
@@ -108,6 +108,15 @@ def test_long_lines_share_one_of_few_keys(spark, least):
     assert least < 200 or len(keys) <= 16 * len(lines)
 
 
+def test_unrelated_short_lines_are_rarely_compared(spark):
+    # Made-up lines that share a phrase in the middle and nothing else.
+    draw = random.Random(3)
+    text = lambda n: "".join(draw.choice("eeettaaooiinnsshhrrdlucmfwyg   ") for _ in range(n))
+    lines = [text(26) + " according to " + text(24) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert near_pairs(sketched(rows, 208), THRESHOLDS).count() == 0
+
+
 def test_shuffles_leave_the_disk(spark, tmp_path):
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key)
